@@ -68,3 +68,33 @@ def missing_required(table: str) -> Column:
     for c in S.REQUIRED[table]:
         cond = cond | F.col(c).isNull()
     return cond
+
+
+def load_payroll_inputs(
+    spark: SparkSession, path: str, quarantine_path: str | None = None
+) -> tuple[Inputs, DataFrame]:
+    """Read the twelve tables, set aside rows lacking identifying columns.
+
+    Returns the clean tables and one row per table with ``rows_read`` (all
+    rows, repeats included) and ``rows_rejected``. When ``quarantine_path``
+    is given, rejected rows are written unchanged to
+    ``<quarantine_path>/<table>``.
+    """
+    clean: dict[str, DataFrame] = {}
+    counts: list[DataFrame] = []
+    for table in S.PAYROLL_TABLES:
+        df = read_table(spark, path, table)
+        bad = missing_required(table)
+        clean[table] = df.where(~bad)
+        if quarantine_path is not None:
+            df.where(bad).write.mode("overwrite").parquet(os.path.join(quarantine_path, table))
+        counts.append(
+            df.agg(
+                F.count(F.lit(1)).alias("rows_read"),
+                F.count(F.when(bad, 1)).alias("rows_rejected"),
+            ).select(F.lit(table).alias("table_name"), "rows_read", "rows_rejected")
+        )
+    report = counts[0]
+    for c in counts[1:]:
+        report = report.unionByName(c)
+    return Inputs(**clean), report
