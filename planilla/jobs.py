@@ -22,7 +22,6 @@ from planilla.operators import layout as LY
 from planilla.operators import lines as L
 from planilla.operators import requests as R
 from planilla.operators import slots as SL
-from planilla.operators import numbering as NB
 from planilla.operators.numbering import ensure_checkpoint_dir
 from planilla.operators.numbering import order_report as sort_report
 from planilla.plans import analytics as AN
@@ -313,13 +312,8 @@ def project_layout(spark: SparkSession, path: str) -> DataFrame:
 
 
 def number_lines(spark: SparkSession, path: str) -> DataFrame:
-    inp = _inputs(spark, path)
-    kept = D.plan_declaration(inp).kept
-    return number_lines_of(kept)
-
-
-def number_lines_of(kept: DataFrame) -> DataFrame:
-    return NB.number_lines(kept).select(
+    """Every identified line numbered per batch (failed batches included)."""
+    return D.plan_declaration(_inputs(spark, path)).numbered.select(
         "bpronro", "num_linea", "empleado", "pronro", "orden", "fechadesde", "fechahasta",
         "cliqnro", "nrodoc",
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,13 +56,19 @@ def number_within(
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     order = [F.col(group).asc_nulls_first(), *_ordering(keys)]
-    placed = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_task", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    # The range partitioner samples its input before the shuffle; keeping the
+    # input for the checkpoint avoids computing it a second time.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        placed = (
+            source.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .withColumn("_task", F.spark_partition_id())
+            .withColumn("_pos", F.monotonically_increasing_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        source.unpersist()
     # At most (#groups + #tasks) rows: range partitioning keeps each group's
     # rows contiguous, so only one group can straddle each task boundary.
     counts = placed.groupBy(group, "_task").agg(

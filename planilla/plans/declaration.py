@@ -55,12 +55,18 @@ def selected_requests(inputs: Inputs, batch_ids: Iterable[int] | None = None) ->
 
 @dataclass(frozen=True)
 class Declaration:
-    """The pieces of a declaration build; every member is a lazy DataFrame."""
+    """The pieces of a declaration build; every member is a DataFrame.
+
+    ``numbered`` is checkpointed: the lines after the identity joins, numbered
+    per batch. ``kept`` is ``numbered`` without the failed batches; since a
+    failure withholds a whole batch, the numbers of the other batches stay
+    gapless.
+    """
 
     requests: DataFrame
     payslips: DataFrame
     lines: DataFrame
-    identified: DataFrame
+    numbered: DataFrame
     failed: DataFrame
     kept: DataFrame
 
@@ -74,10 +80,15 @@ def _hyphen_failures(identified: DataFrame) -> DataFrame:
     )
 
 
+def withhold(lines: DataFrame, failed: DataFrame) -> DataFrame:
+    """Lines of batches not listed in ``failed`` (a list bounded by the requests)."""
+    return lines.join(F.broadcast(failed.select("bpronro").distinct()), "bpronro", "left_anti")
+
+
 def plan_declaration(
     inputs: Inputs, batch_ids: Iterable[int] | None = None, options: Options = Options()
 ) -> Declaration:
-    """Lines of the declaration up to the identity joins, with failed batches.
+    """Numbered declaration lines up to the identity joins, with failed batches.
 
     A batch fails when one of its lines carries a national id without a
     hyphen; its lines are withheld and it is listed in ``failed``.
@@ -88,10 +99,9 @@ def plan_declaration(
         payslips, inputs.proceso, inputs.fases, inputs.emp_lic, options.full_overlap_leave
     )
     identified = I.attach_identity(lines, inputs.proceso, inputs.tercero, inputs.ter_doc)
-    failed = _hyphen_failures(identified)
-    # Failed batches are bounded by the request catalogue.
-    kept = identified.join(F.broadcast(failed.select("bpronro")), "bpronro", "left_anti")
-    return Declaration(requests, payslips, lines, identified, failed, kept)
+    numbered = number_lines(identified)
+    failed = _hyphen_failures(numbered)
+    return Declaration(requests, payslips, lines, numbered, failed, withhold(numbered, failed))
 
 
 def declaration_lines(
@@ -99,10 +109,9 @@ def declaration_lines(
 ) -> DataFrame:
     """The numbered row set of the declaration with its identity columns."""
     plan = plan_declaration(inputs, batch_ids, options)
-    numbered = number_lines(plan.kept)
     doc = F.col("nrodoc")
     primary = [0, 1] if options.hire_is_primary else [0]
-    return numbered.select(
+    return plan.kept.select(
         "bpronro", F.col("empleado").alias("ternro"), "num_linea", "cliqnro", "pronro",
         "empnro", C.national_id_body(doc).alias("rut"), C.national_id_check(doc).alias("DV"),
         F.when(F.col("orden").isin(primary), 0).otherwise(1).cast("int").alias("TipoDeLinea"),
@@ -126,10 +135,10 @@ def employee_slots(inputs: Inputs, requests: DataFrame, payslips: DataFrame) ->
     """Every batch employee's amount and code slot columns (one aggregation)."""
     rules = layout_rules(inputs.confrep, requests)
     amount_rows = SL.slot_amount_rows(payslips, inputs.detliq, inputs.acu_liq, rules)
-    code_rows = SL.slot_code_rows(
-        payslips, requests, rules, inputs.his_estructura, inputs.estr_cod
+    structure_rows = SL.structure_codes_as_of(
+        payslips, requests, rules, inputs.his_estructura, inputs.estr_cod, distinct=False
     )
-    return SL.widen_slots(payslips, amount_rows, code_rows)
+    return SL.widen_slots(payslips, amount_rows, structure_rows, rules)
 
 
 def build_report(
@@ -142,12 +151,11 @@ def build_report(
     code fails as a whole, like one with a malformed national id.
     """
     plan = plan_declaration(inputs, batch_ids, options)
-    slots = employee_slots(inputs, plan.requests, plan.payslips)
-    bad_fund = (
-        slots.where(pension_fund_code_error()).select("bpronro").distinct()
-    )
-    kept = plan.kept.join(F.broadcast(bad_fund), "bpronro", "left_anti")
-    numbered = number_lines(kept)
+    # Read twice below (failure check and join): checkpointed once to the
+    # session's checkpoint folder, which also cuts the lineage of the fact path.
+    slots = employee_slots(inputs, plan.requests, plan.payslips).checkpoint(eager=True)
+    bad_fund = slots.where(pension_fund_code_error()).select("bpronro")
+    numbered = withhold(plan.kept, bad_fund)
     header = valid_requests(plan.requests).select("bpronro", "titulo", "tipo_nomina").join(
         period_labels(plan.requests, options.pad_period), "bpronro"
     )
