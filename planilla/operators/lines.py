@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planilla import schemas as S
-from planilla.operators.requests import valid_requests
+from planilla.operators.requests import REQUESTS_SQL_CTE, valid_requests
 
 _TOKEN = r"^-?[0-9]+$"
 
@@ -146,3 +146,35 @@ def movement_lines(
         mark_hires(payslips, proceso, fases),
         leave_segments(payslips, proceso, emp_lic, full_overlap),
     )
+
+
+# Reference SQL (DuckDB): payslips whose run id, as text, is one of the tokens.
+SELECT_PAYSLIPS_SQL = REQUESTS_SQL_CTE + """
+SELECT bpronro, cliqnro, pronro, empleado FROM pay
+"""
+
+# Reference SQL (DuckDB): the earliest spell start inside the run period.
+MARK_HIRES_SQL = REQUESTS_SQL_CTE + """
+SELECT p.bpronro, p.cliqnro, p.pronro, p.empleado,
+    CAST(CASE WHEN min(f.altfec) IS NULL THEN 0 ELSE 1 END AS INTEGER) AS orden,
+    min(f.altfec) AS fechadesde
+FROM pay p
+LEFT JOIN proceso pr ON pr.pronro = p.pronro
+LEFT JOIN fases f ON f.empleado = p.empleado
+    AND f.altfec BETWEEN pr.profecini AND pr.profecfin
+GROUP BY p.bpronro, p.cliqnro, p.pronro, p.empleado
+"""
+
+# Reference SQL (DuckDB): leaves starting or ending inside the run period, clipped.
+LEAVE_SEGMENTS_SQL = REQUESTS_SQL_CTE + """
+SELECT p.bpronro, p.cliqnro, l.emp_licnro, p.pronro, p.empleado, CAST(3 AS INTEGER) AS orden,
+    CASE WHEN l.elfechadesde > pr.profecini THEN l.elfechadesde ELSE pr.profecini END
+        AS fechadesde,
+    CASE WHEN l.elfechahasta < pr.profecfin THEN l.elfechahasta ELSE pr.profecfin END
+        AS fechahasta
+FROM pay p
+JOIN proceso pr ON pr.pronro = p.pronro
+JOIN emp_lic l ON l.empleado = p.empleado
+    AND (l.elfechadesde BETWEEN pr.profecini AND pr.profecfin
+         OR l.elfechahasta BETWEEN pr.profecini AND pr.profecfin)
+"""

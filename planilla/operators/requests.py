@@ -121,3 +121,66 @@ def lookup_doc_type(ter_doc: DataFrame, abbr: str = "FUN") -> DataFrame:
         .select("tidnro")
         .distinct()
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the
+# valid requests with their run list, dates and layout, then the (batch, run
+# token) pairs. Shared by the reference SQL of the operators built on it.
+REQUESTS_SQL_CTE = """
+WITH fields AS (
+    SELECT bpronro, bprcparam2 AS txt, string_split(bprcparam2, '@') AS f
+    FROM batch_proceso
+),
+typed AS (
+    SELECT bpronro, txt, f,
+        CASE WHEN trim(f[3]) = '' THEN 0
+             WHEN regexp_full_match(trim(f[3]), '[+-]?[0-9]+') THEN try_cast(trim(f[3]) AS INTEGER)
+        END AS empresa,
+        CASE WHEN regexp_full_match(f[4], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+             THEN try_strptime(f[4], '%d/%m/%Y') END AS fecha_desde,
+        CASE WHEN regexp_full_match(f[5], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+             THEN try_strptime(f[5], '%d/%m/%Y') END AS fecha_hasta,
+        CASE WHEN trim(f[6]) = '' THEN 0
+             WHEN regexp_full_match(trim(f[6]), '[+-]?[0-9]+') THEN try_cast(trim(f[6]) AS INTEGER)
+        END AS tipo_nomina
+    FROM fields
+    WHERE txt IS NOT NULL AND len(f) = 6
+),
+valid AS (
+    SELECT bpronro, f[1] AS titulo, f[2] AS run_list, empresa, fecha_desde, fecha_hasta,
+        tipo_nomina,
+        CASE tipo_nomina WHEN 2 THEN 256 WHEN 3 THEN 257 ELSE 186 END AS repnro
+    FROM typed
+    WHERE empresa IS NOT NULL AND fecha_desde IS NOT NULL AND fecha_hasta IS NOT NULL
+      AND tipo_nomina IS NOT NULL
+),
+tokens AS (
+    SELECT DISTINCT v.bpronro, t.tok
+    FROM valid v, unnest(string_split(v.run_list, ',')) AS t(tok)
+),
+pay AS (
+    SELECT t.bpronro, c.cliqnro, c.pronro, c.empleado
+    FROM cabliq c JOIN tokens t ON CAST(c.pronro AS VARCHAR) = t.tok
+),
+rules AS (
+    SELECT v.bpronro, r.repnro, r.confnrocol, upper(rtrim(r.conftipo)) AS kind,
+        r.confval, r.confval2
+    FROM valid v JOIN confrep r ON r.repnro = v.repnro
+)
+"""
+
+ROUTE_LAYOUT_SQL = REQUESTS_SQL_CTE + """
+SELECT bpronro, tipo_nomina, repnro FROM valid
+"""
+
+PERIOD_LABELS_SQL = REQUESTS_SQL_CTE + """
+SELECT bpronro,
+    CAST(month(fecha_desde) AS VARCHAR) || CAST(year(fecha_desde) AS VARCHAR) AS Periodo_desde,
+    CAST(month(fecha_hasta) AS VARCHAR) || CAST(year(fecha_hasta) AS VARCHAR) AS Periodo_hasta
+FROM valid
+"""
+
+LAYOUT_RULES_SQL = REQUESTS_SQL_CTE + """
+SELECT bpronro, repnro, confnrocol, kind AS conftipo, confval, confval2
+FROM rules WHERE kind IN ('CO', 'PCO', 'CCO', 'AC', 'TE', 'CTE')
+"""

@@ -255,3 +255,13 @@ def sampled_payslip_audit(payslips: DataFrame, k: int = 20, seed: int = 7) -> Da
         keyed, "bpronro", [F.col("_key").asc(), F.col("cliqnro").asc()], k, "cliqnro"
     )
     return ranked.select("bpronro", "cliqnro", "empleado")
+
+
+# Reference SQL (DuckDB): per run, payslips, late ones and the largest lag in days.
+LATE_PAYSLIPS_SQL = """
+SELECT c.pronro, count(*) AS payslips,
+    count(*) FILTER (WHERE c.cliqfec > p.profecfin + INTERVAL 30 DAY) AS late,
+    CAST(floor(max(epoch(c.cliqfec) - epoch(p.profecfin)) / 86400) AS BIGINT) AS max_lag_days
+FROM cabliq c JOIN proceso p ON p.pronro = c.pronro
+GROUP BY c.pronro
+"""

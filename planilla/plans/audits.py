@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from planilla import schemas as S
 from planilla.functions import columns as C
 from planilla.operators import identity as I
-from planilla.operators.requests import valid_requests
+from planilla.operators.requests import REQUESTS_SQL_CTE, valid_requests
 
 
 def dropped_payslips_audit(
@@ -253,3 +253,27 @@ __all__ = [
     "spanning_leaves_missed",
     "unmapped_pay_items",
 ]
+
+
+# Reference SQL (DuckDB): selected payslips without a declaration line, first reason.
+DROPPED_PAYSLIPS_AUDIT_SQL = REQUESTS_SQL_CTE + """
+SELECT p.bpronro, p.cliqnro, p.empleado,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM proceso pr WHERE pr.pronro = p.pronro) THEN 'no_run'
+         WHEN NOT EXISTS (SELECT 1 FROM tercero t WHERE t.ternro = p.empleado) THEN 'no_person'
+         ELSE 'no_national_id' END AS reason
+FROM pay p
+WHERE NOT EXISTS (SELECT 1 FROM proceso pr WHERE pr.pronro = p.pronro)
+   OR NOT EXISTS (SELECT 1 FROM tercero t WHERE t.ternro = p.empleado)
+   OR NOT EXISTS (SELECT 1 FROM ter_doc d WHERE d.ternro = p.empleado AND d.tidnro = 1)
+"""
+
+# Reference SQL (DuckDB): fact rows occurring more than once, NULLs equal.
+DUPLICATE_FACT_ROWS_SQL = """
+SELECT 'detliq' AS source, cliqnro, concnro AS item, conccod AS code, dlimonto AS amount,
+    dlicant AS quantity, count(*) AS copies
+FROM detliq GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT 'acu_liq', cliqnro, acunro, CAST(NULL AS VARCHAR), almonto, CAST(NULL AS DECIMAL(19, 4)),
+    count(*)
+FROM acu_liq GROUP BY ALL HAVING count(*) > 1
+"""

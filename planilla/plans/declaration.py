@@ -32,6 +32,7 @@ from planilla.operators.layout import (
 )
 from planilla.operators.numbering import number_lines
 from planilla.operators.requests import (
+    REQUESTS_SQL_CTE,
     decode_requests,
     layout_rules,
     period_labels,
@@ -176,3 +177,53 @@ def build_corrected_report(
 ) -> DataFrame:
     """The declaration with all five corrections on."""
     return build_report(inputs, batch_ids, Options.corrected())
+
+
+# Reference SQL (DuckDB): movement lines through the identity joins, batches
+# with a hyphen-less national id withheld, numbered per batch.
+DECLARATION_LINES_SQL = REQUESTS_SQL_CTE + """
+, lines AS (
+    SELECT p.bpronro, p.cliqnro, p.pronro, p.empleado,
+        CASE WHEN min(f.altfec) IS NULL THEN 0 ELSE 1 END AS orden,
+        min(f.altfec) AS fechadesde, CAST(NULL AS TIMESTAMP) AS fechahasta
+    FROM pay p
+    LEFT JOIN proceso pr ON pr.pronro = p.pronro
+    LEFT JOIN fases f ON f.empleado = p.empleado
+        AND f.altfec BETWEEN pr.profecini AND pr.profecfin
+    GROUP BY p.bpronro, p.cliqnro, p.pronro, p.empleado
+    UNION ALL
+    SELECT p.bpronro, p.cliqnro, p.pronro, p.empleado, 3,
+        CASE WHEN l.elfechadesde > pr.profecini THEN l.elfechadesde ELSE pr.profecini END,
+        CASE WHEN l.elfechahasta < pr.profecfin THEN l.elfechahasta ELSE pr.profecfin END
+    FROM pay p
+    JOIN proceso pr ON pr.pronro = p.pronro
+    JOIN emp_lic l ON l.empleado = p.empleado
+        AND (l.elfechadesde BETWEEN pr.profecini AND pr.profecfin
+             OR l.elfechahasta BETWEEN pr.profecini AND pr.profecfin)
+),
+identified AS (
+    SELECT ln.*, pr.empnro, d.nrodoc
+    FROM lines ln
+    JOIN proceso pr ON pr.pronro = ln.pronro
+    JOIN tercero t ON t.ternro = ln.empleado
+    JOIN ter_doc d ON d.ternro = ln.empleado AND d.tidnro = 1
+),
+failed AS (
+    SELECT DISTINCT bpronro FROM identified
+    WHERE nrodoc IS NOT NULL AND strpos(nrodoc, '-') = 0
+)
+SELECT bpronro, empleado AS ternro,
+    row_number() OVER (
+        PARTITION BY bpronro
+        ORDER BY empleado NULLS FIRST, pronro NULLS FIRST, orden NULLS FIRST,
+                 fechadesde NULLS FIRST, fechahasta NULLS FIRST, cliqnro NULLS FIRST,
+                 nrodoc NULLS FIRST
+    ) AS num_linea,
+    cliqnro, pronro, empnro,
+    CASE WHEN strpos(nrodoc, '-') > 0 THEN split_part(nrodoc, '-', 1) END AS rut,
+    right(nrodoc, 1) AS DV,
+    CAST(CASE WHEN orden = 0 THEN 0 ELSE 1 END AS INTEGER) AS TipoDeLinea,
+    CAST(orden AS INTEGER) AS CodmovPer, fechadesde, fechahasta
+FROM identified
+WHERE bpronro NOT IN (SELECT bpronro FROM failed)
+"""
