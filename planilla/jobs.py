@@ -97,6 +97,12 @@ def declaration_lines(spark: SparkSession, path: str) -> DataFrame:
     return D.declaration_lines(_inputs(spark, path))
 
 
+def failed_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Requests that give no declaration, with the reason: a decoding error, or a
+    national id without a hyphen on one of the batch's lines."""
+    return D.failed_batches(_inputs(spark, path))
+
+
 def load_payroll_inputs(spark: SparkSession, path: str) -> DataFrame:
     """Row and rejection counts per table; rejected rows go to a quarantine folder."""
     _, counts = IN.load_payroll_inputs(spark, path, work_folder(spark, "quarantine"))

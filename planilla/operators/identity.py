@@ -44,10 +44,6 @@ def attach_nationality(tercero: DataFrame) -> DataFrame:
     )
 
 
-class AmbiguousDocumentType(ValueError):
-    """More than one document type carries the health-contract abbreviation."""
-
-
 def health_contract_numbers(ter_doc: DataFrame, abbr: str = "FUN") -> DataFrame:
     """Per person, the greatest number of their health-contract documents.
 
@@ -74,8 +70,8 @@ def attach_health_contract(
 ) -> DataFrame:
     """The health-contract number each person's declaration prints.
 
-    By default it is '0' for everyone: the declaration's original lookup never
-    matches. With ``join_fun_document`` it is the person's own greatest
+    By default it is '0' for everyone, as the declaration layout has always
+    printed it. With ``join_fun_document`` it is the person's own greatest
     health-contract document number, or '0' without one.
     """
     people = tercero.select("ternro")

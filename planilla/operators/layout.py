@@ -36,10 +36,6 @@ def allowance_tranche_column() -> Column:
     return C.tranche_letter(A(18)).alias("TramoAsigFam")
 
 
-class InvalidPensionFundCode(ValueError):
-    """A pension-fund code that is not a number."""
-
-
 def pension_fund_code_value() -> Column:
     """Amount slot 26, else code slot 26 read as a number, else 0.
 
@@ -149,7 +145,7 @@ def plain_amount_exprs(indemnity_from_slot_33: bool = False) -> dict[str, Column
 
 @dataclass(frozen=True)
 class Options:
-    """Corrections of the original declaration's known defects, all off by default.
+    """Optional corrections of known defects of the declaration layout, all off by default.
 
     * ``join_fun_document`` -- print each person's own health-contract number
       instead of '0'.

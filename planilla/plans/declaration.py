@@ -41,10 +41,6 @@ from planilla.operators.requests import (
 from planilla.sources.inputs import Inputs
 
 
-class InvalidRequest(ValueError):
-    """A selected request could not be decoded."""
-
-
 def selected_requests(inputs: Inputs, batch_ids: Iterable[int] | None = None) -> DataFrame:
     """Decoded requests, restricted to ``batch_ids`` when given."""
     requests = decode_requests(inputs.batch_proceso)
@@ -167,7 +163,7 @@ def build_report(
         fun = I.attach_health_contract(inputs.tercero, inputs.ter_doc, True)
         wide = wide.join(fun.withColumnRenamed("ternro", "empleado"), "empleado", "left")
     else:
-        # The original lookup never matches, so every line prints '0'.
+        # Without the correction every line prints '0' as its contract number.
         wide = wide.withColumn("NumFun", F.lit("0"))
     return wide.select(*layout_columns(options))
 

@@ -1,7 +1,7 @@
 """Writing declaration rows to a table folder partitioned by batch id.
 
 * ``append`` adds rows, so writing the same batches twice doubles them, as a
-  rerun of the original procedure does.
+  plain rerun of a declaration always has.
 * ``replace_batches`` replaces exactly the partitions of the listed batches:
   batches with rows by dynamic partition overwrite, listed batches without
   rows by a static overwrite of their partition with no rows. Other batches
