@@ -107,3 +107,32 @@ def attach_identity(
         .join(docs, "empleado")
         .select(*lines.columns, *IDENTITY_COLUMNS)
     )
+
+
+# Reference SQL (DuckDB): national ids split at the first hyphen.
+SPLIT_NATIONAL_ID_SQL = """
+SELECT ternro, nrodoc,
+    CASE WHEN position('-' IN nrodoc) > 0
+         THEN substr(nrodoc, 1, position('-' IN nrodoc) - 1) END AS rut,
+    substr(nrodoc, length(nrodoc), 1) AS DV
+FROM ter_doc WHERE tidnro = 1
+"""
+
+# Reference SQL (DuckDB): sex letter and foreign-national flag.
+PERSON_FLAGS_SQL = """
+SELECT ternro, CASE tersex WHEN -1 THEN 'M' ELSE 'F' END AS sexo,
+    CAST(CASE nacionaldefault WHEN -1 THEN 0 ELSE 1 END AS INTEGER) AS nacionalidad
+FROM tercero
+"""
+
+# Reference SQL (DuckDB): nationality and its flag for everyone.
+ATTACH_NATIONALITY_SQL = """
+SELECT ternro, nacionalnro,
+    CAST(CASE nacionaldefault WHEN -1 THEN 0 ELSE 1 END AS INTEGER) AS nacionalidad
+FROM tercero
+"""
+
+# Reference SQL (DuckDB): the printed health-contract number.
+ATTACH_HEALTH_CONTRACT_SQL = """
+SELECT ternro, '0' AS NumFun FROM tercero
+"""

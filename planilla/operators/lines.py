@@ -178,3 +178,31 @@ JOIN emp_lic l ON l.empleado = p.empleado
     AND (l.elfechadesde BETWEEN pr.profecini AND pr.profecfin
          OR l.elfechahasta BETWEEN pr.profecini AND pr.profecfin)
 """
+
+# Reference SQL (DuckDB): payslip lines followed by leave lines, with line type.
+CLASSIFY_LINES_SQL = REQUESTS_SQL_CTE + """
+, marked AS (
+    SELECT p.bpronro, p.cliqnro, p.pronro, p.empleado,
+        CAST(CASE WHEN min(f.altfec) IS NULL THEN 0 ELSE 1 END AS INTEGER) AS orden,
+        min(f.altfec) AS fechadesde, CAST(NULL AS TIMESTAMP) AS fechahasta
+    FROM pay p
+    LEFT JOIN proceso pr ON pr.pronro = p.pronro
+    LEFT JOIN fases f ON f.empleado = p.empleado
+        AND f.altfec BETWEEN pr.profecini AND pr.profecfin
+    GROUP BY p.bpronro, p.cliqnro, p.pronro, p.empleado
+),
+leaves AS (
+    SELECT p.bpronro, p.cliqnro, p.pronro, p.empleado, CAST(3 AS INTEGER) AS orden,
+        greatest(l.elfechadesde, pr.profecini) AS fechadesde,
+        coalesce(least(l.elfechahasta, pr.profecfin), pr.profecfin) AS fechahasta
+    FROM pay p
+    JOIN proceso pr ON pr.pronro = p.pronro
+    JOIN emp_lic l ON l.empleado = p.empleado
+        AND (l.elfechadesde BETWEEN pr.profecini AND pr.profecfin
+             OR l.elfechahasta BETWEEN pr.profecini AND pr.profecfin)
+),
+all_lines AS (SELECT * FROM marked UNION ALL SELECT * FROM leaves)
+SELECT *, CAST(CASE WHEN orden = 0 THEN 0 ELSE 1 END AS INTEGER) AS TipoDeLinea,
+    orden AS CodmovPer
+FROM all_lines
+"""

@@ -184,3 +184,8 @@ LAYOUT_RULES_SQL = REQUESTS_SQL_CTE + """
 SELECT bpronro, repnro, confnrocol, kind AS conftipo, confval, confval2
 FROM rules WHERE kind IN ('CO', 'PCO', 'CCO', 'AC', 'TE', 'CTE')
 """
+
+# Reference SQL (DuckDB): document types abbreviated FUN in any case.
+LOOKUP_DOC_TYPE_SQL = """
+SELECT DISTINCT tidnro FROM ter_doc WHERE upper(tidsigla) = 'FUN'
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from planilla import schemas as S
 from planilla.operators import layout as LY
-from planilla.operators.requests import valid_requests
+from planilla.operators.requests import REQUESTS_SQL_CTE, valid_requests
+from planilla.operators.slots import SUM_SLOT_AMOUNTS_SQL
 
 
 def slot_of(amounts: DataFrame, slot: int) -> DataFrame:
@@ -265,3 +266,46 @@ SELECT c.pronro, count(*) AS payslips,
 FROM cabliq c JOIN proceso p ON p.pronro = c.pronro
 GROUP BY c.pronro
 """
+
+# Reference SQL (DuckDB): per batch and slot, total and employees with a value.
+BATCH_SLOT_TOTALS_SQL = (
+    "SELECT bpronro, confnrocol, CAST(sum(valor) AS DECIMAL(29, 4)) AS total, "
+    "count(valor) AS employees FROM (" + SUM_SLOT_AMOUNTS_SQL + ") GROUP BY bpronro, confnrocol"
+)
+
+# Reference SQL (DuckDB): the ten highest slot-10 totals per batch.
+TOP_EARNERS_PER_BATCH_SQL = (
+    "SELECT bpronro, CAST(rank AS INTEGER) AS rank, empleado, valor FROM ("
+    "SELECT bpronro, empleado, valor, row_number() OVER ("
+    "PARTITION BY bpronro ORDER BY valor DESC, empleado ASC) AS rank FROM ("
+    + SUM_SLOT_AMOUNTS_SQL + ") WHERE confnrocol = 10 AND valor IS NOT NULL) WHERE rank <= 10"
+)
+
+# Reference SQL (DuckDB): valid batches selecting payslips calculated after 2025-01-01.
+BATCHES_TO_RERUN_SQL = REQUESTS_SQL_CTE + """
+SELECT p.bpronro, count(*) AS recalculated
+FROM pay p JOIN cabliq c ON c.cliqnro = p.cliqnro
+WHERE c.cliqfec > TIMESTAMP '2025-01-01 00:00:00'
+GROUP BY p.bpronro
+"""
+
+# Reference SQL (DuckDB): monthly income accumulator per employee and its change.
+EMPLOYEE_INCOME_HISTORY_SQL = """
+WITH slips AS (
+    SELECT c.cliqnro, c.empleado, CAST(date_trunc('month', p.profecini) AS DATE) AS month
+    FROM cabliq c JOIN proceso p ON p.pronro = c.pronro
+    WHERE c.empleado IS NOT NULL AND p.profecini IS NOT NULL
+),
+monthly AS (
+    SELECT s.empleado, s.month,
+        CAST(sum(a.almonto) AS DECIMAL(29, 4)) AS income
+    FROM slips s LEFT JOIN acu_liq a ON a.cliqnro = s.cliqnro AND a.acunro = 1
+    GROUP BY s.empleado, s.month
+)
+SELECT m.empleado, m.month, m.income, prev.income AS prev_income,
+    CASE WHEN prev.income IS NOT NULL AND prev.income <> 0
+         THEN CAST(m.income AS DOUBLE) / CAST(prev.income AS DOUBLE) - 1 END AS change
+FROM monthly m
+LEFT JOIN monthly prev ON prev.empleado = m.empleado
+    AND prev.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""

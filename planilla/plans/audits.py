@@ -277,3 +277,85 @@ SELECT 'acu_liq', cliqnro, acunro, CAST(NULL AS VARCHAR), almonto, CAST(NULL AS
     count(*)
 FROM acu_liq GROUP BY ALL HAVING count(*) > 1
 """
+
+# Reference SQL (DuckDB): batch employees with more than one selected payslip.
+MULTI_PAYSLIP_EMPLOYEES_SQL = REQUESTS_SQL_CTE + """
+SELECT bpronro, empleado, count(*) AS payslips, count(DISTINCT pronro) AS runs
+FROM pay GROUP BY bpronro, empleado HAVING count(*) > 1
+"""
+
+# Reference SQL (DuckDB): run ids named by two or more valid batches.
+REQUEST_RUN_OVERLAP_SQL = REQUESTS_SQL_CTE + """
+, named AS (
+    SELECT DISTINCT bpronro, CAST(tok AS BIGINT) AS pronro FROM tokens
+    WHERE regexp_full_match(tok, '-?[0-9]+')
+      AND CAST(try_cast(tok AS BIGINT) AS VARCHAR) = tok
+)
+SELECT pronro, count(*) AS batches, list(bpronro ORDER BY bpronro) AS batch_ids
+FROM named GROUP BY pronro HAVING count(*) >= 2
+"""
+
+# Reference SQL (DuckDB): selected runs whose company differs from the request's.
+COMPANY_MISMATCH_SQL = REQUESTS_SQL_CTE + """
+SELECT DISTINCT p.bpronro, p.pronro, v.empresa, pr.empnro
+FROM pay p JOIN proceso pr ON pr.pronro = p.pronro JOIN valid v ON v.bpronro = p.bpronro
+WHERE pr.empnro IS NULL OR pr.empnro <> v.empresa
+"""
+
+# Reference SQL (DuckDB): leaves covering the whole run period from outside.
+SPANNING_LEAVES_MISSED_SQL = REQUESTS_SQL_CTE + """
+SELECT p.bpronro, p.cliqnro, l.emp_licnro
+FROM pay p
+JOIN proceso pr ON pr.pronro = p.pronro
+JOIN emp_lic l ON l.empleado = p.empleado
+WHERE l.elfechadesde < pr.profecini AND (l.elfechahasta IS NULL OR l.elfechahasta > pr.profecfin)
+"""
+
+# Reference SQL (DuckDB): pay items no item rule of any layout reads.
+UNMAPPED_PAY_ITEMS_SQL = """
+WITH items AS (
+    SELECT concnro, conccod, count(*) AS fact_rows,
+        CASE WHEN trim(conccod) = '' THEN 0
+             WHEN regexp_full_match(trim(conccod), '[+-]?[0-9]+')
+                 THEN try_cast(trim(conccod) AS INTEGER) END AS code
+    FROM detliq GROUP BY concnro, conccod
+)
+SELECT concnro, conccod, code IS NOT NULL AS numeric, fact_rows
+FROM items i
+WHERE NOT EXISTS (
+    SELECT 1 FROM confrep r
+    WHERE upper(rtrim(r.conftipo)) IN ('CO', 'PCO', 'CCO') AND r.confval = i.code
+)
+"""
+
+# Reference SQL (DuckDB): fact rows each amount rule matches.
+LAYOUT_RULE_COVERAGE_SQL = """
+WITH rules AS (
+    SELECT repnro, confnrocol, upper(rtrim(conftipo)) AS kind, confval, count(*) AS rules
+    FROM confrep WHERE upper(rtrim(conftipo)) IN ('CO', 'PCO', 'CCO', 'AC')
+    GROUP BY ALL
+)
+SELECT r.repnro, r.confnrocol, r.kind, r.confval, r.rules,
+    CASE WHEN r.kind = 'AC' THEN
+        (SELECT count(*) FROM acu_liq a WHERE a.acunro = r.confval)
+    ELSE
+        (SELECT count(*) FROM detliq d WHERE r.confval = CASE
+            WHEN trim(d.conccod) = '' THEN 0
+            WHEN regexp_full_match(trim(d.conccod), '[+-]?[0-9]+')
+                THEN try_cast(trim(d.conccod) AS INTEGER) END)
+    END AS facts
+FROM rules r
+"""
+
+# Reference SQL (DuckDB): people with several national ids, numbers held by several people.
+DUPLICATE_NATIONAL_IDS_SQL = """
+WITH docs AS (
+    SELECT ternro, replace(upper(trim(nrodoc)), '.', '') AS number
+    FROM ter_doc WHERE tidnro = 1 AND nrodoc IS NOT NULL
+)
+SELECT 'person' AS kind, CAST(ternro AS VARCHAR) AS value, count(*) AS n
+FROM docs GROUP BY ternro HAVING count(*) > 1
+UNION ALL
+SELECT 'number', number, count(DISTINCT ternro)
+FROM docs GROUP BY number HAVING count(DISTINCT ternro) > 1
+"""
