@@ -62,9 +62,12 @@ def mark_hires(payslips: DataFrame, proceso: DataFrame, fases: DataFrame) -> Dat
     ``orden`` is 1 and ``fechadesde`` the earliest such hire date, both period
     ends included to the microsecond; otherwise ``orden`` is 0 and
     ``fechadesde`` NULL. No rows are added or removed.
+
+    Payslips without an employee cannot match a spell; they bypass the join so
+    that a large share of them never lands in a single task.
     """
     spells = fases.select("empleado", "altfec").where(F.col("empleado").isNotNull())
-    p = _with_period(payslips, proceso)
+    p = _with_period(payslips.where(F.col("empleado").isNotNull()), proceso)
     joined = p.join(
         spells,
         (p["empleado"] == spells["empleado"])
@@ -75,7 +78,10 @@ def mark_hires(payslips: DataFrame, proceso: DataFrame, fases: DataFrame) -> Dat
         joined.groupBy(p["empleado"], p["bpronro"], p["cliqnro"], p["pronro"])
         .agg(F.min(spells["altfec"]).alias("fechadesde"))
     )
-    return first_hire.select(
+    unknown = payslips.where(F.col("empleado").isNull()).select(
+        "empleado", "bpronro", "cliqnro", "pronro", F.lit(None).cast(S.TS).alias("fechadesde")
+    )
+    return first_hire.unionByName(unknown).select(
         "bpronro", "cliqnro", "pronro", "empleado",
         F.when(F.col("fechadesde").isNotNull(), F.lit(S.HIRE))
         .otherwise(F.lit(S.NORMAL)).cast("int").alias("orden"),

@@ -29,10 +29,16 @@ def dropped_payslips_audit(
         I.national_ids(ter_doc).select(F.col("ternro").alias("empleado"))
         .distinct().withColumn("_doc", F.lit(True))
     )
+    with_run = payslips.join(runs, "pronro", "left")
+    # Payslips without an employee match no person; they skip the person joins.
+    known = with_run.where(F.col("empleado").isNotNull())
+    unknown = with_run.where(F.col("empleado").isNull()).select(
+        "*", F.lit(None).cast("boolean").alias("_person"), F.lit(None).cast("boolean").alias("_doc")
+    )
     p = (
-        payslips.join(runs, "pronro", "left")
-        .join(people.distinct(), "empleado", "left")
+        known.join(people.distinct(), "empleado", "left")
         .join(docs, "empleado", "left")
+        .unionByName(unknown)
     )
     reason = (
         F.when(F.col("_run").isNull(), F.lit("no_run"))
