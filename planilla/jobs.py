@@ -73,7 +73,7 @@ def _line_slots(inp: IN.Inputs) -> DataFrame:
     """Movement lines with their batch employee's slot columns."""
     req = _requests(inp)
     slots = D.employee_slots(inp, req, _payslips(inp))
-    return _lines(inp).join(slots, ["bpronro", "empleado"], "left")
+    return SL.join_employee_slots(_lines(inp), slots)
 
 
 # Declaration

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from planilla import schemas as S
 from planilla.operators import layout as LY
-from planilla.operators.requests import REQUESTS_SQL_CTE, valid_requests
-from planilla.operators.slots import SUM_SLOT_AMOUNTS_SQL
+from planilla.operators.lines import SELECT_PAYSLIPS_SQL
+from planilla.operators.requests import ROUTE_LAYOUT_SQL, REQUESTS_SQL_CTE, valid_requests
+from planilla.operators.slots import SUM_SLOT_AMOUNTS_SQL, WIDEN_AMOUNTS_SQL, WIDEN_CODES_SQL
+from planilla.plans.audits import DROPPED_PAYSLIPS_AUDIT_SQL
+from planilla.plans.declaration import DECLARATION_LINES_SQL
 
 
 def slot_of(amounts: DataFrame, slot: int) -> DataFrame:
@@ -309,3 +312,69 @@ FROM monthly m
 LEFT JOIN monthly prev ON prev.empleado = m.empleado
     AND prev.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
 """
+
+# Reference SQL (DuckDB): slot 27 per employee of the lowest valid batch.
+TAXABLE_PENSION_INCOME_SQL = (
+    "SELECT s.empleado, s.valor FROM (" + SUM_SLOT_AMOUNTS_SQL + ") s"
+    " WHERE s.confnrocol = 27 AND s.bpronro = (SELECT min(bpronro) FROM ("
+    + ROUTE_LAYOUT_SQL + "))"
+)
+
+# Reference SQL (DuckDB): per declared person, batches and lines.
+EMPLOYEE_DECLARATION_HISTORY_SQL = (
+    "SELECT ternro, count(DISTINCT bpronro) AS batches, count(*) AS lines,"
+    " count(*) FILTER (WHERE CodmovPer = 3) AS leave_lines, min(bpronro) AS first_batch,"
+    " max(bpronro) AS last_batch FROM (" + DECLARATION_LINES_SQL + ") GROUP BY ternro"
+)
+
+# Reference SQL (DuckDB): per valid batch, payslips, employees, lines and drops.
+BATCH_SUMMARY_SQL = (
+    "SELECT v.bpronro,"
+    " (SELECT count(*) FROM (" + SELECT_PAYSLIPS_SQL + ") p WHERE p.bpronro = v.bpronro)"
+    " AS payslips,"
+    " (SELECT count(DISTINCT empleado) FROM (" + SELECT_PAYSLIPS_SQL + ") p"
+    " WHERE p.bpronro = v.bpronro) AS employees,"
+    " coalesce(d.lines, 0) AS lines, coalesce(d.normal_lines, 0) AS normal_lines,"
+    " coalesce(d.hire_lines, 0) AS hire_lines, coalesce(d.leave_lines, 0) AS leave_lines,"
+    " (SELECT count(*) FROM (" + DROPPED_PAYSLIPS_AUDIT_SQL + ") x WHERE x.bpronro = v.bpronro)"
+    " AS dropped"
+    " FROM (" + ROUTE_LAYOUT_SQL + ") v LEFT JOIN (SELECT bpronro, count(*) AS lines,"
+    " count(*) FILTER (WHERE CodmovPer = 0) AS normal_lines,"
+    " count(*) FILTER (WHERE CodmovPer = 1) AS hire_lines,"
+    " count(*) FILTER (WHERE CodmovPer = 3) AS leave_lines"
+    " FROM (" + DECLARATION_LINES_SQL + ") GROUP BY bpronro) d ON d.bpronro = v.bpronro"
+)
+
+_DECLARED_SLOTS_SQL = (
+    " FROM (" + DECLARATION_LINES_SQL + ") l"
+    " LEFT JOIN (" + WIDEN_AMOUNTS_SQL + ") a ON a.bpronro = l.bpronro AND a.empleado = l.ternro"
+    " LEFT JOIN (" + WIDEN_CODES_SQL + ") c ON c.bpronro = l.bpronro AND c.empleado = l.ternro"
+)
+
+# Reference SQL (DuckDB): per batch and pension-fund code, lines and pension amounts.
+PENSION_FUND_TOTALS_SQL = (
+    "SELECT bpronro, CodAFP, count(*) AS lines,"
+    " CAST(sum(RentaImponibleAFP) AS DECIMAL(29, 4)) AS RentaImponibleAFP,"
+    " CAST(sum(CotizObligAFP) AS DECIMAL(29, 4)) AS CotizObligAFP,"
+    " CAST(sum(AporteSIS) AS DECIMAL(29, 4)) AS AporteSIS FROM ("
+    " SELECT l.bpronro,"
+    " CAST(coalesce(a.amount_26, TRY_CAST(trim(c.code_26) AS DECIMAL(19, 4)), 0) AS DECIMAL(19, 4))"
+    " AS CodAFP,"
+    " coalesce(CASE WHEN l.CodmovPer = 3 THEN a.amount_2027 ELSE a.amount_27 END, 0)"
+    " AS RentaImponibleAFP,"
+    " CASE WHEN l.CodmovPer = 0 THEN coalesce(a.amount_28, 0) ELSE 0 END AS CotizObligAFP,"
+    " coalesce(CASE WHEN l.CodmovPer = 3 THEN a.amount_2029 ELSE a.amount_29 END, 0)"
+    " AS AporteSIS" + _DECLARED_SLOTS_SQL + ") GROUP BY bpronro, CodAFP"
+)
+
+# Reference SQL (DuckDB): per batch and health institution, lines and health amounts.
+HEALTH_INSTITUTION_TOTALS_SQL = (
+    "SELECT bpronro, CodInstSal, count(*) AS lines,"
+    " CAST(sum(CotizFonasa) AS DECIMAL(29, 4)) AS CotizFonasa,"
+    " CAST(sum(RentaImpIsapre) AS DECIMAL(29, 4)) AS RentaImpIsapre,"
+    " CAST(sum(CotizObligIsapre) AS DECIMAL(29, 4)) AS CotizObligIsapre FROM ("
+    " SELECT l.bpronro, coalesce(c.code_75, '0') AS CodInstSal,"
+    " CASE WHEN l.CodmovPer = 0 THEN coalesce(a.amount_70, 0) ELSE 0 END AS CotizFonasa,"
+    " coalesce(a.amount_77, 0) AS RentaImpIsapre, coalesce(a.amount_80, 0) AS CotizObligIsapre"
+    + _DECLARED_SLOTS_SQL + ") GROUP BY bpronro, CodInstSal"
+)

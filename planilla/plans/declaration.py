@@ -25,6 +25,7 @@ from planilla.functions import columns as C
 from planilla.operators import identity as I
 from planilla.operators import lines as L
 from planilla.operators import slots as SL
+from planilla.operators.lines import CLASSIFY_LINES_SQL
 from planilla.operators.layout import (
     Options,
     layout_columns,
@@ -223,3 +224,39 @@ SELECT bpronro, empleado AS ternro,
 FROM identified
 WHERE bpronro NOT IN (SELECT bpronro FROM failed)
 """
+
+# Reference SQL (DuckDB): lines per batch, as written to and read back from the table.
+WRITE_REPORT_SQL = (
+    "SELECT bpronro, count(*) AS lines FROM (" + DECLARATION_LINES_SQL + ") GROUP BY bpronro"
+)
+
+# Reference SQL (DuckDB): declaration lines in reading order.
+ORDER_REPORT_SQL = (
+    "SELECT bpronro, num_linea, ternro, CodmovPer FROM (" + DECLARATION_LINES_SQL + ")"
+    " ORDER BY bpronro, num_linea"
+)
+
+# Reference SQL (DuckDB): lines joined to run, person and national id.
+ATTACH_IDENTITY_SQL = (
+    "SELECT l.bpronro, l.cliqnro, l.pronro, l.empleado, l.orden, l.fechadesde, l.fechahasta,"
+    " pr.empnro, t.terape, t.terape2, t.ternom, t.tersex, t.nacionaldefault, d.nrodoc"
+    " FROM (" + CLASSIFY_LINES_SQL + ") l"
+    " JOIN proceso pr ON pr.pronro = l.pronro"
+    " JOIN tercero t ON t.ternro = l.empleado"
+    " JOIN ter_doc d ON d.ternro = l.empleado AND d.tidnro = 1"
+)
+
+# Reference SQL (DuckDB): every identified line numbered per batch.
+NUMBER_LINES_SQL = (
+    "SELECT bpronro, row_number() OVER (PARTITION BY bpronro ORDER BY empleado NULLS FIRST,"
+    " pronro NULLS FIRST, orden NULLS FIRST, fechadesde NULLS FIRST, fechahasta NULLS FIRST,"
+    " cliqnro NULLS FIRST, nrodoc NULLS FIRST) AS num_linea,"
+    " empleado, pronro, orden, fechadesde, fechahasta, cliqnro, nrodoc"
+    " FROM (" + ATTACH_IDENTITY_SQL + ")"
+)
+
+# Reference SQL (DuckDB): lines stacked, payslip lines first.
+APPEND_LEAVE_LINES_SQL = (
+    "SELECT bpronro, cliqnro, pronro, empleado, orden, fechadesde, fechahasta"
+    " FROM (" + CLASSIFY_LINES_SQL + ")"
+)
