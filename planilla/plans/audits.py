@@ -374,3 +374,41 @@ AMBIGUOUS_STRUCTURE_CODES_SQL = (
     + ") UNION ALL SELECT * FROM (" + CONSTANT_CODES_SQL + ")"
     + ") GROUP BY bpronro, empleado, confnrocol HAVING count(DISTINCT valor) > 1"
 )
+
+# Reference SQL (DuckDB): national ids checked by modulus 11 with list arithmetic.
+NATIONAL_ID_CHECK_DIGITS_SQL = """
+WITH n AS (
+    SELECT ternro, nrodoc, replace(upper(trim(nrodoc)), '.', '') AS norm FROM ter_doc
+    WHERE tidnro = 1
+),
+parts AS (
+    SELECT *, coalesce(regexp_full_match(norm, '[0-9]{1,9}-[0-9K]'), false) AS ok,
+        regexp_extract(norm, '^([0-9]{1,9})-([0-9K])$', 1) AS digits,
+        regexp_extract(norm, '^([0-9]{1,9})-([0-9K])$', 2) AS given
+    FROM n
+),
+checked AS (
+    SELECT *, 11 - list_sum(list_transform(range(length(digits)),
+        lambda i: CAST(substr(digits, length(digits) - i, 1) AS INTEGER) * (2 + i % 6))) % 11 AS r
+    FROM parts WHERE ok
+)
+SELECT ternro, nrodoc, 'malformed' AS status FROM parts WHERE NOT ok
+UNION ALL
+SELECT ternro, nrodoc,
+    CASE WHEN given = CASE r WHEN 11 THEN '0' WHEN 10 THEN 'K' ELSE CAST(r AS VARCHAR) END
+         THEN 'valid' ELSE 'invalid' END
+FROM checked
+"""
+
+# Reference SQL (DuckDB): history rows sharing an instant with another row (self-join).
+OVERLAPPING_STRUCTURE_HISTORY_SQL = """
+WITH h AS (
+    SELECT ternro, tenro, htetdesde AS s, coalesce(htethasta, TIMESTAMP '9999-12-31') AS e,
+        row_number() OVER () AS id
+    FROM his_estructura
+)
+SELECT a.ternro, a.tenro, count(DISTINCT a.id) AS overlapping_rows
+FROM h a JOIN h b ON a.ternro = b.ternro AND a.tenro = b.tenro AND a.id <> b.id
+    AND a.e >= a.s AND b.e >= b.s AND a.s <= b.e AND b.s <= a.e
+GROUP BY a.ternro, a.tenro
+"""

@@ -98,3 +98,12 @@ def load_payroll_inputs(
     for c in counts[1:]:
         report = report.unionByName(c)
     return Inputs(**clean), report
+
+
+# Reference SQL (DuckDB): rows read and rows lacking identifying columns, per table.
+LOAD_PAYROLL_INPUTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, count(*) AS rows_read, "
+    f"count(*) FILTER (WHERE {' OR '.join(c + ' IS NULL' for c in cols)}) AS rows_rejected "
+    f"FROM {table}"
+    for table, cols in S.REQUIRED.items()
+)
