@@ -189,3 +189,44 @@ FROM rules WHERE kind IN ('CO', 'PCO', 'CCO', 'AC', 'TE', 'CTE')
 LOOKUP_DOC_TYPE_SQL = """
 SELECT DISTINCT tidnro FROM ter_doc WHERE upper(tidsigla) = 'FUN'
 """
+
+# Reference SQL (DuckDB): every request decoded, with the first problem as its error.
+DECODE_REQUESTS_SQL = """
+WITH fields AS (
+    SELECT bpronro, bprcparam2 AS txt, string_split(bprcparam2, '@') AS f,
+        len(string_split(bprcparam2, '@')) AS n
+    FROM batch_proceso
+),
+typed AS (
+    SELECT *,
+        CASE WHEN trim(f[3]) = '' THEN 0
+             WHEN regexp_full_match(trim(f[3]), '[+-]?[0-9]+') THEN try_cast(trim(f[3]) AS INTEGER)
+        END AS emp,
+        CASE WHEN regexp_full_match(f[4], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+             THEN try_strptime(f[4], '%d/%m/%Y') END AS d0,
+        CASE WHEN regexp_full_match(f[5], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+             THEN try_strptime(f[5], '%d/%m/%Y') END AS d1,
+        CASE WHEN trim(f[6]) = '' THEN 0
+             WHEN regexp_full_match(trim(f[6]), '[+-]?[0-9]+') THEN try_cast(trim(f[6]) AS INTEGER)
+        END AS tipo
+    FROM fields
+)
+SELECT bpronro,
+    CASE WHEN txt IS NOT NULL THEN f[1] END AS titulo,
+    CASE WHEN n = 6 THEN CASE WHEN f[2] = '' THEN CAST([] AS VARCHAR[])
+                              ELSE string_split(f[2], ',') END END AS procesos,
+    CASE WHEN n = 6 THEN emp END AS empresa,
+    CASE WHEN n = 6 THEN d0 END AS fecha_desde,
+    CASE WHEN n = 6 THEN d1 END AS fecha_hasta,
+    CASE WHEN n = 6 THEN tipo END AS tipo_nomina,
+    CASE WHEN n = 6 AND tipo IS NOT NULL
+         THEN CASE tipo WHEN 2 THEN 256 WHEN 3 THEN 257 ELSE 186 END END AS repnro,
+    CASE WHEN txt IS NULL THEN NULL
+         WHEN n <> 6 THEN 'expected 6 fields, found ' || CAST(n AS VARCHAR)
+         WHEN emp IS NULL THEN 'company is not an integer'
+         WHEN d0 IS NULL THEN 'from date is not a valid d/M/yyyy date'
+         WHEN d1 IS NULL THEN 'to date is not a valid d/M/yyyy date'
+         WHEN tipo IS NULL THEN 'payroll type is not an integer'
+    END AS error
+FROM typed
+"""

@@ -33,6 +33,7 @@ from planilla.operators.layout import (
 )
 from planilla.operators.numbering import number_lines
 from planilla.operators.requests import (
+    DECODE_REQUESTS_SQL,
     REQUESTS_SQL_CTE,
     decode_requests,
     layout_rules,
@@ -260,3 +261,10 @@ APPEND_LEAVE_LINES_SQL = (
     "SELECT bpronro, cliqnro, pronro, empleado, orden, fechadesde, fechahasta"
     " FROM (" + CLASSIFY_LINES_SQL + ")"
 )
+
+# Reference SQL (DuckDB): undecodable requests and batches with a hyphen-less national id.
+FAILED_BATCHES_SQL = (
+    "SELECT bpronro, error AS reason FROM (" + DECODE_REQUESTS_SQL + ") WHERE error IS NOT NULL"
+    " UNION ALL SELECT DISTINCT bpronro, 'national id without hyphen' FROM ("
+    + ATTACH_IDENTITY_SQL + ") WHERE nrodoc IS NOT NULL AND strpos(nrodoc, '-') = 0"
+)
