@@ -223,9 +223,18 @@ def widen_amounts(spark: SparkSession, path: str) -> DataFrame:
     return SL.widen_amounts(pay, SL.slot_amount_rows(pay, inp.detliq, inp.acu_liq, rules))
 
 
+def _chosen_codes(inp: IN.Inputs) -> DataFrame:
+    req = _requests(inp)
+    rules = R.layout_rules(inp.confrep, req)
+    pay = _payslips(inp)
+    structure = SL.structure_codes_as_of(
+        pay, req, rules, inp.his_estructura, inp.estr_cod, distinct=False
+    )
+    return SL.widen_chosen_codes(pay, structure, rules)
+
+
 def widen_codes(spark: SparkSession, path: str) -> DataFrame:
-    inp = _inputs(spark, path)
-    return SL.widen_codes(_payslips(inp), _code_rows(inp))
+    return _chosen_codes(_inputs(spark, path))
 
 
 # Identity
@@ -296,8 +305,7 @@ def unemployment_insurance(spark: SparkSession, path: str) -> DataFrame:
 
 
 def code_columns(spark: SparkSession, path: str) -> DataFrame:
-    inp = _inputs(spark, path)
-    wide = SL.widen_codes(_payslips(inp), _code_rows(inp))
+    wide = _chosen_codes(_inputs(spark, path))
     return wide.select(
         "bpronro", "empleado", *[c.alias(n) for n, c in LY.code_columns_exprs().items()]
     )
@@ -354,7 +362,7 @@ def top_earners_per_batch(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _decl_and_slots(inp: IN.Inputs) -> tuple[DataFrame, DataFrame]:
-    lines = D.declaration_lines(inp)
+    lines = D.declared_lines(inp)
     req = _requests(inp)
     return lines, D.employee_slots(inp, req, _payslips(inp))
 
@@ -374,12 +382,12 @@ def _dropped(inp: IN.Inputs) -> DataFrame:
 def batch_summary(spark: SparkSession, path: str) -> DataFrame:
     inp = _inputs(spark, path)
     return AN.batch_summary(
-        _requests(inp), _payslips(inp), D.declaration_lines(inp), _dropped(inp)
+        _requests(inp), _payslips(inp), D.declared_lines(inp), _dropped(inp)
     )
 
 
 def employee_declaration_history(spark: SparkSession, path: str) -> DataFrame:
-    return AN.employee_declaration_history(D.declaration_lines(_inputs(spark, path)))
+    return AN.employee_declaration_history(D.declared_lines(_inputs(spark, path)))
 
 
 def employee_income_history(spark: SparkSession, path: str) -> DataFrame:

@@ -118,6 +118,29 @@ def declaration_lines(
     )
 
 
+def declared_lines(
+    inputs: Inputs, batch_ids: Iterable[int] | None = None, options: Options = Options()
+) -> DataFrame:
+    """The declaration's row set without line numbers, for totals and summaries.
+
+    Same rows as :func:`declaration_lines` minus ``num_linea``; skipping the
+    numbering saves its range partitioning and checkpoint.
+    """
+    requests = selected_requests(inputs, batch_ids)
+    payslips = L.select_payslips(inputs.cabliq, requests)
+    lines = L.movement_lines(
+        payslips, inputs.proceso, inputs.fases, inputs.emp_lic, options.full_overlap_leave
+    )
+    identified = I.attach_identity(lines, inputs.proceso, inputs.tercero, inputs.ter_doc)
+    kept = withhold(identified, _hyphen_failures(identified))
+    primary = [0, 1] if options.hire_is_primary else [0]
+    return kept.select(
+        "bpronro", F.col("empleado").alias("ternro"), "cliqnro", "pronro", "empnro",
+        F.when(F.col("orden").isin(primary), 0).otherwise(1).cast("int").alias("TipoDeLinea"),
+        F.col("orden").cast("int").alias("CodmovPer"), "fechadesde", "fechahasta",
+    )
+
+
 def failed_batches(inputs: Inputs, batch_ids: Iterable[int] | None = None) -> DataFrame:
     """Selected batches that give no declaration, with the reason.
 
