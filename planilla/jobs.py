@@ -361,18 +361,22 @@ def top_earners_per_batch(spark: SparkSession, path: str) -> DataFrame:
     return AN.top_earners_per_batch(_amounts(_inputs(spark, path)))
 
 
-def _decl_and_slots(inp: IN.Inputs) -> tuple[DataFrame, DataFrame]:
+def _decl_and_slots(inp: IN.Inputs, amounts, codes) -> tuple[DataFrame, DataFrame]:
     lines = D.declared_lines(inp)
     req = _requests(inp)
-    return lines, D.employee_slots(inp, req, _payslips(inp))
+    return lines, D.employee_slots(inp, req, _payslips(inp), amounts, codes)
 
 
 def pension_fund_totals(spark: SparkSession, path: str) -> DataFrame:
-    return AN.pension_fund_totals(*_decl_and_slots(_inputs(spark, path)))
+    return AN.pension_fund_totals(
+        *_decl_and_slots(_inputs(spark, path), AN.PENSION_FUND_AMOUNT_SLOTS, (26,))
+    )
 
 
 def health_institution_totals(spark: SparkSession, path: str) -> DataFrame:
-    return AN.health_institution_totals(*_decl_and_slots(_inputs(spark, path)))
+    return AN.health_institution_totals(
+        *_decl_and_slots(_inputs(spark, path), AN.HEALTH_AMOUNT_SLOTS, (75,))
+    )
 
 
 def _dropped(inp: IN.Inputs) -> DataFrame:

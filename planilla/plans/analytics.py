@@ -81,6 +81,11 @@ def line_values(lines: DataFrame, slots: DataFrame, hire_is_primary: bool = Fals
     ).join(slots, ["bpronro", "empleado"], "left")
 
 
+# Slots the pension-fund and health totals read (normal and leave-line slots).
+PENSION_FUND_AMOUNT_SLOTS = (26, 27, 28, 29, 2027, 2029)
+HEALTH_AMOUNT_SLOTS = (70, 77, 80)
+
+
 def pension_fund_totals(lines: DataFrame, slots: DataFrame) -> DataFrame:
     """Per batch and pension-fund code: lines and declared pension amounts."""
     leave = LY.leave_line_columns()

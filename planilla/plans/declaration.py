@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planilla import schemas as S
 from planilla.functions import columns as C
 from planilla.operators import identity as I
 from planilla.operators import lines as L
@@ -153,14 +154,20 @@ def failed_batches(inputs: Inputs, batch_ids: Iterable[int] | None = None) -> Da
     return undecoded.unionByName(plan.failed)
 
 
-def employee_slots(inputs: Inputs, requests: DataFrame, payslips: DataFrame) -> DataFrame:
-    """Every batch employee's amount and code slot columns (one aggregation)."""
+def employee_slots(
+    inputs: Inputs,
+    requests: DataFrame,
+    payslips: DataFrame,
+    amount_slots: Iterable[int] = S.AMOUNT_SLOTS,
+    code_slots: Iterable[int] = S.CODE_SLOTS,
+) -> DataFrame:
+    """Every batch employee's amount and code slot columns (or the given slots)."""
     rules = layout_rules(inputs.confrep, requests)
     amount_rows = SL.slot_amount_rows(payslips, inputs.detliq, inputs.acu_liq, rules)
     structure_rows = SL.structure_codes_as_of(
         payslips, requests, rules, inputs.his_estructura, inputs.estr_cod, distinct=False
     )
-    return SL.widen_slots(payslips, amount_rows, structure_rows, rules)
+    return SL.widen_slots(payslips, amount_rows, structure_rows, rules, amount_slots, code_slots)
 
 
 def build_report(
