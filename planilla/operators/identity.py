@@ -102,7 +102,7 @@ def attach_identity(
     )
     docs = national_ids(ter_doc).select(F.col("ternro").alias("empleado"), "nrodoc")
     return (
-        lines.join(proceso.select("pronro", "empnro"), "pronro")
+        lines.join(F.broadcast(proceso.select("pronro", "empnro")), "pronro")
         .join(people, "empleado")
         .join(docs, "empleado")
         .select(*lines.columns, *IDENTITY_COLUMNS)

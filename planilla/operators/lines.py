@@ -44,16 +44,17 @@ def select_payslips(cabliq: DataFrame, requests: DataFrame) -> DataFrame:
     that the planner can broadcast and that benefits from partition pruning
     when ``cabliq`` is partitioned by run.
     """
-    runs = requested_runs(requests)
+    # (batch, run) pairs are bounded by the request catalogue.
+    runs = F.broadcast(requested_runs(requests))
     return cabliq.select("cliqnro", "pronro", "empleado").join(runs, "pronro").select(
         "bpronro", "cliqnro", "pronro", "empleado"
     )
 
 
 def _with_period(payslips: DataFrame, proceso: DataFrame) -> DataFrame:
-    return payslips.join(
-        proceso.select("pronro", "profecini", "profecfin"), "pronro", "left"
-    )
+    # The run table is a catalogue: one row per run, not per payslip.
+    periods = F.broadcast(proceso.select("pronro", "profecini", "profecfin"))
+    return payslips.join(periods, "pronro", "left")
 
 
 def mark_hires(payslips: DataFrame, proceso: DataFrame, fases: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def layout_rules(
         "confval", "confval2",
     ).where(F.col("conftipo").isin(kinds))
     batches = valid_requests(requests).select("bpronro", "repnro")
-    return batches.join(rules, "repnro").select(
+    return batches.join(F.broadcast(rules), "repnro").select(
         "bpronro", "repnro", "confnrocol", "conftipo", "confval", "confval2"
     )
 
