@@ -87,7 +87,10 @@ def load_payroll_inputs(
         bad = missing_required(table)
         clean[table] = df.where(~bad)
         if quarantine_path is not None:
-            df.where(bad).write.mode("overwrite").parquet(os.path.join(quarantine_path, table))
+            # A fresh folder is expected; existing output is never replaced.
+            df.where(bad).write.mode("errorifexists").parquet(
+                os.path.join(quarantine_path, table)
+            )
         counts.append(
             df.agg(
                 F.count(F.lit(1)).alias("rows_read"),

@@ -7,11 +7,13 @@ aggregates in its state store; the checkpoint folder makes a restart resume
 without losing or double-counting files.
 
 Results are written in ``update`` mode through ``foreachBatch``: each
-micro-batch writes only the keys it changed into its own ``epoch=N`` folder
-(overwritten if the epoch is replayed after a failure), and readers take each
-key's value from its latest epoch. Facts of any age are accepted: there is no
-watermark, so state keeps every key (use the RocksDB state store provider on
-a cluster).
+micro-batch appends only the keys it changed to its own ``epoch=N`` folder,
+and readers take each key's value from its latest epoch. A micro-batch
+replayed after a failure recomputes the same values from the same state and
+files, so a second copy in its epoch folder changes nothing that readers see.
+Facts of any age are accepted: there is no watermark, so state keeps every
+key (use the RocksDB state store provider on a cluster). Readers scan all
+epochs; a long-running stream would periodically fold old epochs into one.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ ARRIVAL_KEY = ("pronro", "arrival_date")
 
 def _epoch_writer(out_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_path, f"epoch={epoch_id}"))
+        batch.write.mode("append").parquet(os.path.join(out_path, f"epoch={epoch_id}"))
 
     return write
 
