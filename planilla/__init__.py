@@ -16,5 +16,3 @@ Sub-packages:
 * :mod:`planilla.plans` -- whole jobs: the declaration, audits, analytics.
 * :mod:`planilla.streaming` -- incremental versions over arriving files.
 """
-
-__all__ = ["schemas"]

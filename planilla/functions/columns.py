@@ -30,11 +30,6 @@ def int_or_blank_zero(text: Column) -> Column:
     return F.when(t == F.lit(""), F.lit(0)).otherwise(strict_int(t))
 
 
-def is_int_or_blank(text: Column) -> Column:
-    """True when :func:`int_or_blank_zero` can read the field."""
-    return int_or_blank_zero(text).isNotNull()
-
-
 def day_first_date(text: Column) -> Column:
     """A ``d/M/yyyy`` date (one or two digit day and month) at midnight.
 
@@ -54,11 +49,6 @@ def item_code_value(code: Column) -> Column:
     return int_or_blank_zero(code)
 
 
-def plain_decimal_text(value: Column) -> Column:
-    """An integer written as plain decimal text, as a run id is listed."""
-    return value.cast("string")
-
-
 def month_year_label(ts: Column, pad: bool = False) -> Column:
     """Month number then four-digit year: ``32024``, or ``032024`` with padding."""
     return F.date_format(ts, "MMyyyy" if pad else "Myyyy")

@@ -311,9 +311,6 @@ def layout_columns(options: Options = Options()) -> list[Column]:
     return [c.alias(n) for n, c in cols]
 
 
-LAYOUT_WIDTH = 114
-
-
 def project_layout(df: DataFrame, options: Options = Options()) -> DataFrame:
     """Emit the 114 declaration columns in their fixed order."""
     return df.select(*layout_columns(options))

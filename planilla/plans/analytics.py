@@ -74,7 +74,7 @@ def top_earners_per_batch(amounts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("bpronro", F.col("rank").cast("int"), "empleado", "valor")
 
 
-def line_values(lines: DataFrame, slots: DataFrame, hire_is_primary: bool = False) -> DataFrame:
+def line_values(lines: DataFrame, slots: DataFrame) -> DataFrame:
     """Declaration rows joined with their batch employee's slot columns."""
     return lines.withColumnRenamed("ternro", "empleado").withColumn(
         "orden", F.col("CodmovPer")

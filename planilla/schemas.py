@@ -79,7 +79,8 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 PAYROLL_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
 # Catalogue tables hold configuration and do not grow with the number of
-# employees; every other table does.
+# employees; every other table does. Joins broadcast only catalogue-bounded
+# sides.
 CATALOGUES: tuple[str, ...] = ("batch_proceso", "proceso", "confrep", "estr_cod")
 
 

@@ -91,16 +91,9 @@ EXPECTED = [
 ]
 
 
-def _as_expected(row):
-    out = []
-    for v in row:
-        out.append(money(v) if isinstance(v, int) and not isinstance(v, bool) else v)
-    return tuple(out)
-
-
 def _rows(report, columns=COLUMNS):
-    rows = report.orderBy("num_linea").select(*columns).collect()
-    return [tuple(r) for r in rows]
+    # Decimal amounts compare equal to the integers written above.
+    return [tuple(r) for r in report.orderBy("num_linea").select(*columns).collect()]
 
 
 @pytest.fixture(scope="module")
@@ -108,16 +101,10 @@ def golden(spark):
     return golden_inputs(spark)
 
 
-def _normalise(rows):
-    return [tuple(money(v) if isinstance(v, (int,)) and not isinstance(v, bool) else
-                  (money(v) if v.__class__.__name__ == "Decimal" else v) for v in r)
-            for r in rows]
-
-
 def test_default_report(golden):
     report = build_report(golden)
     assert len(report.columns) == 114
-    assert _normalise(_rows(report)) == [_as_expected(r) for r in EXPECTED]
+    assert _rows(report) == EXPECTED
     common = report.select(
         "bpronro", "Titulo", "empnro", "tipo_pago", "Periodo_desde", "Periodo_hasta",
         "CodInstSal", "CodMut", "NumFun",

@@ -1,4 +1,7 @@
-"""Appending and replacing batch partitions of a declaration table folder."""
+"""Appending and replacing batch partitions of a declaration table folder.
+
+The rows are made up for the tests.
+"""
 
 from __future__ import annotations
 
