@@ -120,23 +120,28 @@ def write_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def decode_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Every request decoded into title, run tokens, company, dates, payroll type and layout, with its error."""
     return _requests(_inputs(spark, path))
 
 
 def route_layout(spark: SparkSession, path: str) -> DataFrame:
+    """Each valid request's payroll type and the layout it selects."""
     return R.route_layout(_requests(_inputs(spark, path)))
 
 
 def period_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Each valid request's period labels (month without padding, then year)."""
     return R.period_labels(_requests(_inputs(spark, path)))
 
 
 def layout_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Each valid request's layout rules, kinds normalised."""
     inp = _inputs(spark, path)
     return R.layout_rules(inp.confrep, _requests(inp))
 
 
 def lookup_doc_type(spark: SparkSession, path: str) -> DataFrame:
+    """The document type id of the health-contract document."""
     return R.lookup_doc_type(_inputs(spark, path).ter_doc)
 
 
@@ -144,24 +149,29 @@ def lookup_doc_type(spark: SparkSession, path: str) -> DataFrame:
 
 
 def select_payslips(spark: SparkSession, path: str) -> DataFrame:
+    """Each valid request's payslips: those whose run id is listed in the request."""
     return _payslips(_inputs(spark, path))
 
 
 def mark_hires(spark: SparkSession, path: str) -> DataFrame:
+    """Selected payslips marked as hire lines when the employee started inside the run period."""
     inp = _inputs(spark, path)
     return L.mark_hires(_payslips(inp), inp.proceso, inp.fases)
 
 
 def leave_segments(spark: SparkSession, path: str) -> DataFrame:
+    """One leave line per selected payslip and leave touching its run period, clipped to it."""
     inp = _inputs(spark, path)
     return L.leave_segments(_payslips(inp), inp.proceso, inp.emp_lic)
 
 
 def append_leave_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Payslip lines followed by leave lines: the declaration's movement lines."""
     return _lines(_inputs(spark, path))
 
 
 def classify_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Movement lines with their line type and movement code."""
     return L.classify_lines(_lines(_inputs(spark, path)))
 
 
@@ -169,33 +179,39 @@ def classify_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def restrict_facts(spark: SparkSession, path: str) -> DataFrame:
+    """Pay-item and accumulator facts of each request's selected payslips."""
     inp = _inputs(spark, path)
     return SL.restrict_facts(_payslips(inp), inp.detliq, inp.acu_liq)
 
 
 def map_concepts(spark: SparkSession, path: str) -> DataFrame:
+    """Pay-item facts routed to report slots by the layout's item rules."""
     inp = _inputs(spark, path)
     rules = R.layout_rules(inp.confrep, _requests(inp))
     return SL.map_concepts(_payslips(inp), inp.detliq, rules)
 
 
 def map_accumulators(spark: SparkSession, path: str) -> DataFrame:
+    """Accumulator facts routed to report slots by the layout's accumulator rules."""
     inp = _inputs(spark, path)
     rules = R.layout_rules(inp.confrep, _requests(inp))
     return SL.map_accumulators(_payslips(inp), inp.acu_liq, rules)
 
 
 def union_amounts(spark: SparkSession, path: str) -> DataFrame:
+    """Item-routed and accumulator-routed slot values in one long table."""
     inp = _inputs(spark, path)
     rules = R.layout_rules(inp.confrep, _requests(inp))
     return SL.slot_amount_rows(_payslips(inp), inp.detliq, inp.acu_liq, rules)
 
 
 def sum_slot_amounts(spark: SparkSession, path: str) -> DataFrame:
+    """Absolute value of the summed slot values per request, employee and slot."""
     return _amounts(_inputs(spark, path))
 
 
 def structure_codes_as_of(spark: SparkSession, path: str) -> DataFrame:
+    """Institution codes valid on each request's to date, per employee and slot."""
     inp = _inputs(spark, path)
     req = _requests(inp)
     rules = R.layout_rules(inp.confrep, req)
@@ -203,20 +219,24 @@ def structure_codes_as_of(spark: SparkSession, path: str) -> DataFrame:
 
 
 def constant_codes(spark: SparkSession, path: str) -> DataFrame:
+    """The layout's constant codes for every employee of a request."""
     inp = _inputs(spark, path)
     rules = R.layout_rules(inp.confrep, _requests(inp))
     return SL.constant_codes(_payslips(inp), rules)
 
 
 def union_codes(spark: SparkSession, path: str) -> DataFrame:
+    """Structure codes and constant codes in one long table."""
     return _code_rows(_inputs(spark, path))
 
 
 def max_slot_codes(spark: SparkSession, path: str) -> DataFrame:
+    """The greatest code per request, employee and slot."""
     return SL.max_slot_codes(_code_rows(_inputs(spark, path)))
 
 
 def widen_amounts(spark: SparkSession, path: str) -> DataFrame:
+    """One row per request employee with a column per report amount slot."""
     inp = _inputs(spark, path)
     rules = R.layout_rules(inp.confrep, _requests(inp))
     pay = _payslips(inp)
@@ -234,6 +254,7 @@ def _chosen_codes(inp: IN.Inputs) -> DataFrame:
 
 
 def widen_codes(spark: SparkSession, path: str) -> DataFrame:
+    """One row per request employee with a column per report code slot."""
     return _chosen_codes(_inputs(spark, path))
 
 
@@ -241,23 +262,28 @@ def widen_codes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_national_id(spark: SparkSession, path: str) -> DataFrame:
+    """National ids split into body and check character as the declaration prints them."""
     return I.split_national_id(_inputs(spark, path).ter_doc)
 
 
 def person_flags(spark: SparkSession, path: str) -> DataFrame:
+    """Each person's declared sex letter and foreign-national flag."""
     return I.person_flags(_inputs(spark, path).tercero)
 
 
 def attach_nationality(spark: SparkSession, path: str) -> DataFrame:
+    """Each person's nationality and flag; unknown nationalities keep the person."""
     return I.attach_nationality(_inputs(spark, path).tercero)
 
 
 def attach_health_contract(spark: SparkSession, path: str) -> DataFrame:
+    """The health-contract number each person's declaration prints."""
     inp = _inputs(spark, path)
     return I.attach_health_contract(inp.tercero, inp.ter_doc)
 
 
 def attach_identity(spark: SparkSession, path: str) -> DataFrame:
+    """Movement lines joined to their run, person and national id."""
     inp = _inputs(spark, path)
     return I.attach_identity(_lines(inp), inp.proceso, inp.tercero, inp.ter_doc)
 
@@ -271,6 +297,7 @@ def _wide(inp: IN.Inputs) -> DataFrame:
 
 
 def allowance_tranche(spark: SparkSession, path: str) -> DataFrame:
+    """Each request employee's family-allowance tranche letter."""
     return _wide(_inputs(spark, path)).select(
         "bpronro", "empleado", LY.allowance_tranche_column()
     )
@@ -293,18 +320,22 @@ def _line_cols(df: DataFrame, exprs: dict) -> DataFrame:
 
 
 def primary_line_amounts(spark: SparkSession, path: str) -> DataFrame:
+    """The six amounts shown only on a payslip's normal line."""
     return _line_cols(_line_slots(_inputs(spark, path)), LY.primary_line_columns())
 
 
 def leave_line_amounts(spark: SparkSession, path: str) -> DataFrame:
+    """The six amounts leave lines read from their alternate slot."""
     return _line_cols(_line_slots(_inputs(spark, path)), LY.leave_line_columns())
 
 
 def unemployment_insurance(spark: SparkSession, path: str) -> DataFrame:
+    """Unemployment-insurance amounts gated by pension regime and line type."""
     return _line_cols(_line_slots(_inputs(spark, path)), LY.unemployment_insurance_columns())
 
 
 def code_columns(spark: SparkSession, path: str) -> DataFrame:
+    """The declaration's code columns with their defaults, per request employee."""
     wide = _chosen_codes(_inputs(spark, path))
     return wide.select(
         "bpronro", "empleado", *[c.alias(n) for n, c in LY.code_columns_exprs().items()]
@@ -312,6 +343,7 @@ def code_columns(spark: SparkSession, path: str) -> DataFrame:
 
 
 def plain_amount_columns(spark: SparkSession, path: str) -> DataFrame:
+    """The declaration's ungated amount columns, per request employee."""
     inp = _inputs(spark, path)
     rules = R.layout_rules(inp.confrep, _requests(inp))
     pay = _payslips(inp)
@@ -322,6 +354,7 @@ def plain_amount_columns(spark: SparkSession, path: str) -> DataFrame:
 
 
 def project_layout(spark: SparkSession, path: str) -> DataFrame:
+    """The 114-column declaration of every valid request."""
     return D.build_report(_inputs(spark, path))
 
 
@@ -334,6 +367,7 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def order_report(spark: SparkSession, path: str) -> DataFrame:
+    """Declaration lines in reading order (request, then line number)."""
     lines = D.declaration_lines(_inputs(spark, path))
     return sort_report(lines.select("bpronro", "num_linea", "ternro", "CodmovPer"))
 
@@ -354,10 +388,12 @@ def taxable_pension_income(spark: SparkSession, path: str, batch_id: int | None
 
 
 def batch_slot_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Total of each slot per request, with the employees carrying it."""
     return AN.batch_slot_totals(_amounts(_inputs(spark, path)))
 
 
 def top_earners_per_batch(spark: SparkSession, path: str) -> DataFrame:
+    """The ten employees with the highest taxable income per request."""
     return AN.top_earners_per_batch(_amounts(_inputs(spark, path)))
 
 
@@ -368,12 +404,14 @@ def _decl_and_slots(inp: IN.Inputs, amounts, codes) -> tuple[DataFrame, DataFram
 
 
 def pension_fund_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Per request and pension fund: lines and declared pension amounts."""
     return AN.pension_fund_totals(
         *_decl_and_slots(_inputs(spark, path), AN.PENSION_FUND_AMOUNT_SLOTS, (26,))
     )
 
 
 def health_institution_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Per request and health institution: lines and health contributions."""
     return AN.health_institution_totals(
         *_decl_and_slots(_inputs(spark, path), AN.HEALTH_AMOUNT_SLOTS, (75,))
     )
@@ -384,6 +422,7 @@ def _dropped(inp: IN.Inputs) -> DataFrame:
 
 
 def batch_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Per valid request: payslips, employees, lines by movement type and drops."""
     inp = _inputs(spark, path)
     return AN.batch_summary(
         _requests(inp), _payslips(inp), D.declared_lines(inp), _dropped(inp)
@@ -391,37 +430,45 @@ def batch_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def employee_declaration_history(spark: SparkSession, path: str) -> DataFrame:
+    """Per declared person: requests, lines, leave lines, first and last request."""
     return AN.employee_declaration_history(D.declared_lines(_inputs(spark, path)))
 
 
 def employee_income_history(spark: SparkSession, path: str) -> DataFrame:
+    """Month by month, each employee's taxable income and its change."""
     inp = _inputs(spark, path)
     return AN.employee_income_history(inp.cabliq, inp.proceso, inp.acu_liq)
 
 
 def late_payslips(spark: SparkSession, path: str) -> DataFrame:
+    """Per run: payslips, late recalculations and the largest lag in days."""
     inp = _inputs(spark, path)
     return AN.late_payslips(inp.cabliq, inp.proceso)
 
 
 def batches_to_rerun(spark: SparkSession, path: str) -> DataFrame:
+    """Valid requests selecting payslips recalculated after 2025-01-01."""
     inp = _inputs(spark, path)
     return AN.batches_to_rerun(_payslips(inp), inp.cabliq, DEFAULT_RECALCULATED_AFTER)
 
 
 def approx_distinct_employees(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated distinct employees per valid request."""
     return AN.approx_distinct_employees(_payslips(_inputs(spark, path)))
 
 
 def approx_income_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of taxable income per request."""
     return AN.approx_income_quantiles(_amounts(_inputs(spark, path)))
 
 
 def approx_frequent_pay_items(spark: SparkSession, path: str) -> DataFrame:
+    """Pay items making up at least 2% of all pay-item lines."""
     return AN.approx_frequent_pay_items(_inputs(spark, path).detliq)
 
 
 def sampled_payslip_audit(spark: SparkSession, path: str) -> DataFrame:
+    """A seeded random sample of up to twenty payslips per valid request."""
     return AN.sampled_payslip_audit(_payslips(_inputs(spark, path)))
 
 
@@ -429,55 +476,67 @@ def sampled_payslip_audit(spark: SparkSession, path: str) -> DataFrame:
 
 
 def dropped_payslips_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Selected payslips that give no declaration line, with the first reason."""
     return _dropped(_inputs(spark, path))
 
 
 def national_id_check_digits(spark: SparkSession, path: str) -> DataFrame:
+    """Every national id checked for format and modulus-11 check character."""
     return AU.national_id_check_digits(_inputs(spark, path).ter_doc)
 
 
 def duplicate_national_ids(spark: SparkSession, path: str) -> DataFrame:
+    """People with several national ids and numbers held by several people."""
     return AU.duplicate_national_ids(_inputs(spark, path).ter_doc)
 
 
 def unmapped_pay_items(spark: SparkSession, path: str) -> DataFrame:
+    """Pay items that no item rule of any layout reads."""
     inp = _inputs(spark, path)
     return AU.unmapped_pay_items(inp.detliq, inp.confrep)
 
 
 def layout_rule_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """How many fact rows each amount rule matches."""
     inp = _inputs(spark, path)
     return AU.layout_rule_coverage(inp.confrep, inp.detliq, inp.acu_liq)
 
 
 def overlapping_structure_history(spark: SparkSession, path: str) -> DataFrame:
+    """People whose structure history overlaps within one structure type."""
     return AU.overlapping_structure_history(_inputs(spark, path).his_estructura)
 
 
 def spanning_leaves_missed(spark: SparkSession, path: str) -> DataFrame:
+    """Payslip-leave pairs covering the whole run period that get no leave line."""
     inp = _inputs(spark, path)
     return AU.spanning_leaves_missed(_payslips(inp), inp.proceso, inp.emp_lic)
 
 
 def multi_payslip_employees(spark: SparkSession, path: str) -> DataFrame:
+    """Request employees with several selected payslips."""
     return AU.multi_payslip_employees(_payslips(_inputs(spark, path)))
 
 
 def request_run_overlap(spark: SparkSession, path: str) -> DataFrame:
+    """Run ids requested by more than one valid request."""
     return AU.request_run_overlap(_requests(_inputs(spark, path)))
 
 
 def company_mismatch(spark: SparkSession, path: str) -> DataFrame:
+    """Selected runs whose company differs from the request's company."""
     inp = _inputs(spark, path)
     return AU.company_mismatch(_payslips(inp), _requests(inp), inp.proceso)
 
 
 def duplicate_fact_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Fact rows loaded more than once."""
     inp = _inputs(spark, path)
     return AU.duplicate_fact_rows(inp.detliq, inp.acu_liq)
 
 
 def ambiguous_structure_codes(spark: SparkSession, path: str) -> DataFrame:
+    """Code slots where several codes compete, and the winner."""
     return AU.ambiguous_structure_codes(_code_rows(_inputs(spark, path)))
 
 
@@ -485,20 +544,24 @@ def ambiguous_structure_codes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merged_leave_intervals(spark: SparkSession, path: str) -> DataFrame:
+    """Each employee's overlapping or back-to-back leaves merged into spells."""
     return TL.merged_leave_intervals(_inputs(spark, path).emp_lic)
 
 
 def leave_days_per_month(spark: SparkSession, path: str) -> DataFrame:
+    """Days per employee and calendar month covered by a leave."""
     inp = _inputs(spark, path)
     return TL.leave_days_per_month(inp.emp_lic, inp.proceso)
 
 
 def monthly_headcount(spark: SparkSession, path: str) -> DataFrame:
+    """People employed, hired and leaving in each calendar month."""
     inp = _inputs(spark, path)
     return TL.monthly_headcount(inp.fases, inp.proceso)
 
 
 def structure_code_timeline(spark: SparkSession, path: str) -> DataFrame:
+    """Each person's structure code per type at every month end."""
     inp = _inputs(spark, path)
     return TL.structure_code_timeline(inp.his_estructura, inp.estr_cod, inp.proceso)
 
