@@ -16,6 +16,7 @@ does not count an employee's amounts again.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -179,10 +180,21 @@ def build_report(
     batch whose pension-fund code would have to be read from a non-numeric
     code fails as a whole, like one with a malformed national id.
     """
-    plan = plan_declaration(inputs, batch_ids, options)
-    # Read twice below (failure check and join): checkpointed once to the
-    # session's checkpoint folder, which also cuts the lineage of the fact path.
-    slots = employee_slots(inputs, plan.requests, plan.payslips).checkpoint(eager=True)
+    requests = selected_requests(inputs, batch_ids)
+    payslips = L.select_payslips(inputs.cabliq, requests)
+
+    def checkpointed_slots() -> DataFrame:
+        # Read twice below (failure check and join): checkpointed once to the
+        # session's checkpoint folder, which also cuts the lineage of the fact path.
+        return employee_slots(inputs, requests, payslips).checkpoint(eager=True)
+
+    # The numbered lines and the slot rows are independent materialisations.
+    # Submitting them from two threads lets Spark run both jobs at once, so
+    # one job's tail stages overlap the other's.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        planned = pool.submit(plan_declaration, inputs, batch_ids, options)
+        slotted = pool.submit(checkpointed_slots)
+        plan, slots = planned.result(), slotted.result()
     bad_fund = slots.where(pension_fund_code_error()).select("bpronro")
     numbered = withhold(plan.kept, bad_fund)
     header = valid_requests(plan.requests).select("bpronro", "titulo", "tipo_nomina").join(
