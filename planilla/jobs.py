@@ -83,8 +83,10 @@ def declaration_report(spark: SparkSession, path: str) -> DataFrame:
     """Build the 114-column declaration of every valid request, append it to a
     batch-partitioned table and return the table's rows."""
     out = work_folder(spark, "declaration")
-    SK.write_report(D.build_report(_inputs(spark, path)), out, mode="append")
-    return SK.read_report(spark, out)
+    report = D.build_report(_inputs(spark, path))
+    SK.write_report(report, out, mode="append")
+    # Reading back moves the partition column last; restore the layout order.
+    return SK.read_report(spark, out).select(*report.columns)
 
 
 def declaration_report_corrected(spark: SparkSession, path: str) -> DataFrame:
