@@ -44,14 +44,12 @@ def _ordering(keys: Sequence[str]) -> list[Column]:
     return [F.col(k).asc_nulls_first() for k in keys]
 
 
-def number_within(
-    df: DataFrame, group: str, keys: Sequence[str], name: str = "num_linea"
-) -> DataFrame:
-    """Add ``name``: 1..N within each ``group`` value, ordered by ``keys``.
+def place_in_order(df: DataFrame, group: str, keys: Sequence[str]) -> DataFrame:
+    """``df`` range-partitioned and sorted on (group, keys), checkpointed.
 
-    Ascending, NULLs first. Rows equal in ``group`` and every key may be
-    numbered in either order. The numbers do not depend on how ``df`` is
-    partitioned.
+    Adds ``_task`` (the partition holding the row) and ``_pos`` (increasing
+    along the order within a task). A group larger than a partition spans
+    several tasks.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -69,6 +67,19 @@ def number_within(
         )
     finally:
         source.unpersist()
+    return placed
+
+
+def number_within(
+    df: DataFrame, group: str, keys: Sequence[str], name: str = "num_linea"
+) -> DataFrame:
+    """Add ``name``: 1..N within each ``group`` value, ordered by ``keys``.
+
+    Ascending, NULLs first. Rows equal in ``group`` and every key may be
+    numbered in either order. The numbers do not depend on how ``df`` is
+    partitioned.
+    """
+    placed = place_in_order(df, group, keys)
     # At most (#groups + #tasks) rows: range partitioning keeps each group's
     # rows contiguous, so only one group can straddle each task boundary.
     counts = placed.groupBy(group, "_task").agg(

@@ -12,7 +12,7 @@ from planilla.operators import layout as LY
 from planilla.operators import lines as L
 from planilla.operators import requests as R
 from planilla.operators import slots as SL
-from planilla.operators.numbering import number_within
+from planilla.operators.numbering import number_within, place_in_order
 from planilla.plans import audits as AU
 from planilla.plans.declaration import declaration_lines, failed_batches
 
@@ -170,3 +170,22 @@ def test_national_id_check_digits(spark):
     got = {r["ternro"]: r["status"] for r in AU.national_id_check_digits(inp.ter_doc).collect()}
     assert got == {1: "valid", 2: "valid", 3: "invalid", 4: "malformed", 5: "malformed",
                    6: "valid"}
+
+
+def test_one_large_batch_is_numbered_by_many_tasks(spark):
+    # Every row belongs to one batch, as when one request holds most lines.
+    df = spark.range(5000).select(
+        F.lit(1).cast("bigint").alias("b"), (F.col("id") * 7919 % 5000).alias("e")
+    ).repartition(6)
+    # Adaptive execution merges small partitions; keep them apart to see the spread.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        placed = place_in_order(df, "b", ["e"])
+        assert placed.select("_task").distinct().count() > 1
+    finally:
+        spark.conf.set(key, old)
+    numbered = number_within(df, "b", ["e"], "n")
+    got = sorted((r["e"], r["n"]) for r in numbered.collect())
+    assert got == [(e, e + 1) for e in range(5000)]
