@@ -49,3 +49,16 @@ def test_written_files_keep_reading_order(spark, scratch):
         nums = [r[0] for r in spark.read.parquet(f).select("num_linea").collect()]
         assert nums == sorted(nums)
     assert spark.read.parquet(path).agg(F.count("*")).first()[0] == 50
+
+
+def test_quarantine_holds_exactly_the_rejected_rows(spark, data_root, scratch):
+    from planilla.sources.inputs import load_payroll_inputs
+
+    quarantine = os.path.join(scratch, "quarantine")
+    clean, counts = load_payroll_inputs(spark, os.path.join(data_root, "odd"), quarantine)
+    for row in counts.collect():
+        table = row["table_name"]
+        kept = getattr(clean, table).count()
+        rejected = spark.read.parquet(os.path.join(quarantine, table)).count()
+        assert rejected == row["rows_rejected"]
+        assert kept + rejected == row["rows_read"]
