@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from planilla.operators.numbering import ensure_checkpoint_dir
@@ -24,3 +26,8 @@ def saved(df: DataFrame) -> DataFrame:
     folder = new_folder(df.sparkSession, "table")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The store that holds ``folder``, for tasks that write or read files of their own."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
