@@ -35,7 +35,7 @@ def day_first_date(text: Column) -> Column:
 
     Impossible dates such as 31/02 give NULL.
     """
-    parsed = F.try_to_timestamp(text, F.lit("d/M/yyyy")).cast(S.TS)
+    parsed = F.try_to_date(text, "d/M/yyyy").cast(S.TS)
     return F.when(text.rlike(_DATE_TEXT), parsed)
 
 

@@ -13,10 +13,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from planilla import schemas as S
 from planilla.operators import identity as I
 from planilla.operators import layout as LY
 from planilla.operators import lines as L
@@ -69,10 +71,12 @@ def _lines(inp: IN.Inputs) -> DataFrame:
     return L.movement_lines(_payslips(inp), inp.proceso, inp.fases, inp.emp_lic)
 
 
-def _line_slots(inp: IN.Inputs) -> DataFrame:
-    """Movement lines with their batch employee's slot columns."""
+def _line_slots(
+    inp: IN.Inputs, amounts: Iterable[int] = S.AMOUNT_SLOTS, codes: Iterable[int] = S.CODE_SLOTS
+) -> DataFrame:
+    """Movement lines with their batch employee's slot columns (or the given ones)."""
     req = _requests(inp)
-    slots = D.employee_slots(inp, req, _payslips(inp))
+    slots = D.employee_slots(inp, req, _payslips(inp), amounts, codes)
     return SL.join_employee_slots(_lines(inp), slots)
 
 
@@ -293,23 +297,23 @@ def attach_identity(spark: SparkSession, path: str) -> DataFrame:
 # Layout columns
 
 
-def _wide(inp: IN.Inputs) -> DataFrame:
+def _wide(inp: IN.Inputs, amounts: tuple[int, ...], codes: tuple[int, ...] = ()) -> DataFrame:
     req = _requests(inp)
-    return D.employee_slots(inp, req, _payslips(inp))
+    return D.employee_slots(inp, req, _payslips(inp), amounts, codes)
 
 
 def allowance_tranche(spark: SparkSession, path: str) -> DataFrame:
     """Each request employee's family-allowance tranche letter."""
-    return _wide(_inputs(spark, path)).select(
+    return _wide(_inputs(spark, path), (18,)).select(
         "bpronro", "empleado", LY.allowance_tranche_column()
     )
 
 
 def pension_fund_code(spark: SparkSession, path: str) -> DataFrame:
     """Pension-fund code per batch employee; a batch with a non-numeric code fails."""
-    wide = _wide(_inputs(spark, path))
-    bad = wide.where(LY.pension_fund_code_error()).select("bpronro").distinct()
-    return wide.join(F.broadcast(bad), "bpronro", "left_anti").select(
+    ensure_checkpoint_dir(spark)
+    wide = _wide(_inputs(spark, path), (26,), (26,)).checkpoint()  # read twice
+    return D.withhold(wide, D.fund_code_failures(wide)).select(
         "bpronro", "empleado", LY.pension_fund_code_value().alias("CodAFP")
     )
 
@@ -323,17 +327,18 @@ def _line_cols(df: DataFrame, exprs: dict) -> DataFrame:
 
 def primary_line_amounts(spark: SparkSession, path: str) -> DataFrame:
     """The six amounts shown only on a payslip's normal line."""
-    return _line_cols(_line_slots(_inputs(spark, path)), LY.primary_line_columns())
+    return _line_cols(_line_slots(_inputs(spark, path), LY.PRIMARY_ONLY.values(), ()), LY.primary_line_columns())
 
 
 def leave_line_amounts(spark: SparkSession, path: str) -> DataFrame:
     """The six amounts leave lines read from their alternate slot."""
-    return _line_cols(_line_slots(_inputs(spark, path)), LY.leave_line_columns())
+    leave_slots = [slot + other for slot in LY.LEAVE_ALTERNATE.values() for other in (0, 2000)]
+    return _line_cols(_line_slots(_inputs(spark, path), leave_slots, ()), LY.leave_line_columns())
 
 
 def unemployment_insurance(spark: SparkSession, path: str) -> DataFrame:
     """Unemployment-insurance amounts gated by pension regime and line type."""
-    return _line_cols(_line_slots(_inputs(spark, path)), LY.unemployment_insurance_columns())
+    return _line_cols(_line_slots(_inputs(spark, path), (100, 101, 102, 2100, 2102), (11,)), LY.unemployment_insurance_columns())
 
 
 def code_columns(spark: SparkSession, path: str) -> DataFrame:
@@ -406,10 +411,14 @@ def _decl_and_slots(inp: IN.Inputs, amounts, codes) -> tuple[DataFrame, DataFram
 
 
 def pension_fund_totals(spark: SparkSession, path: str) -> DataFrame:
-    """Per request and pension fund: lines and declared pension amounts."""
-    return AN.pension_fund_totals(
-        *_decl_and_slots(_inputs(spark, path), AN.PENSION_FUND_AMOUNT_SLOTS, (26,))
-    )
+    """Per request and pension fund: lines and declared pension amounts.
+
+    A batch with a pension-fund code that is no number has no totals.
+    """
+    ensure_checkpoint_dir(spark)
+    lines, slots = _decl_and_slots(_inputs(spark, path), AN.PENSION_FUND_AMOUNT_SLOTS, (26,))
+    slots = slots.checkpoint()  # read twice
+    return AN.pension_fund_totals(D.withhold(lines, D.fund_code_failures(slots)), slots)
 
 
 def health_institution_totals(spark: SparkSession, path: str) -> DataFrame:

@@ -45,8 +45,8 @@ def allowance_tranche_column() -> Column:
 def pension_fund_code_value() -> Column:
     """Amount slot 26, else code slot 26 read as a number, else 0.
 
-    A zero amount wins over any code. A code that is not a number yields NULL
-    here; :func:`pension_fund_code_error` flags such rows.
+    A zero amount wins over any code. A code that is not a number reads
+    0 here; :func:`pension_fund_code_error` flags such rows, whose batches fail.
     """
     return F.coalesce(A(26), Cd(26).try_cast(S.MONEY), F.lit(0).cast(S.MONEY)).cast(S.MONEY)
 

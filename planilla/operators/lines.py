@@ -172,18 +172,25 @@ LEFT JOIN fases f ON f.empleado = p.empleado
 GROUP BY p.bpronro, p.cliqnro, p.pronro, p.empleado
 """
 
+# Common table (DuckDB) ``leave_lines``: each payslip's leaves with an end inside the
+# run period, cut to the period.
+LEAVE_LINES_CTE = """
+leave_lines AS (
+    SELECT r.bpronro, r.cliqnro, r.pronro, r.empleado, x.emp_licnro,
+        greatest(x.elfechadesde, r.first_day) AS fechadesde,
+        least(x.elfechahasta, r.last_day) AS fechahasta
+    FROM (SELECT pay.*, proceso.profecini AS first_day, proceso.profecfin AS last_day
+          FROM pay JOIN proceso USING (pronro)) r
+    JOIN emp_lic x USING (empleado)
+    WHERE len(list_filter([x.elfechadesde, x.elfechahasta],
+                          lambda day: day >= r.first_day AND day <= r.last_day)) > 0
+)
+"""
+
 # Reference SQL (DuckDB): leaves starting or ending inside the run period, clipped.
-LEAVE_SEGMENTS_SQL = REQUESTS_SQL_CTE + """
-SELECT p.bpronro, p.cliqnro, l.emp_licnro, p.pronro, p.empleado, CAST(3 AS INTEGER) AS orden,
-    CASE WHEN l.elfechadesde > pr.profecini THEN l.elfechadesde ELSE pr.profecini END
-        AS fechadesde,
-    CASE WHEN l.elfechahasta < pr.profecfin THEN l.elfechahasta ELSE pr.profecfin END
-        AS fechahasta
-FROM pay p
-JOIN proceso pr ON pr.pronro = p.pronro
-JOIN emp_lic l ON l.empleado = p.empleado
-    AND (l.elfechadesde BETWEEN pr.profecini AND pr.profecfin
-         OR l.elfechahasta BETWEEN pr.profecini AND pr.profecfin)
+LEAVE_SEGMENTS_SQL = REQUESTS_SQL_CTE + "," + LEAVE_LINES_CTE + """
+SELECT bpronro, cliqnro, emp_licnro, pronro, empleado, 3::INTEGER AS orden, fechadesde, fechahasta
+FROM leave_lines
 """
 
 # Reference SQL (DuckDB): payslip lines followed by leave lines, with line type.
@@ -198,17 +205,12 @@ CLASSIFY_LINES_SQL = REQUESTS_SQL_CTE + """
         AND f.altfec BETWEEN pr.profecini AND pr.profecfin
     GROUP BY p.bpronro, p.cliqnro, p.pronro, p.empleado
 ),
-leaves AS (
-    SELECT p.bpronro, p.cliqnro, p.pronro, p.empleado, CAST(3 AS INTEGER) AS orden,
-        greatest(l.elfechadesde, pr.profecini) AS fechadesde,
-        coalesce(least(l.elfechahasta, pr.profecfin), pr.profecfin) AS fechahasta
-    FROM pay p
-    JOIN proceso pr ON pr.pronro = p.pronro
-    JOIN emp_lic l ON l.empleado = p.empleado
-        AND (l.elfechadesde BETWEEN pr.profecini AND pr.profecfin
-             OR l.elfechahasta BETWEEN pr.profecini AND pr.profecfin)
-),
-all_lines AS (SELECT * FROM marked UNION ALL SELECT * FROM leaves)
+""" + LEAVE_LINES_CTE + """,
+all_lines AS (
+    SELECT * FROM marked
+    UNION ALL
+    SELECT bpronro, cliqnro, pronro, empleado, 3::INTEGER, fechadesde, fechahasta FROM leave_lines
+)
 SELECT *, CAST(CASE WHEN orden = 0 THEN 0 ELSE 1 END AS INTEGER) AS TipoDeLinea,
     orden AS CodmovPer
 FROM all_lines

@@ -146,13 +146,23 @@ def declared_lines(
 def failed_batches(inputs: Inputs, batch_ids: Iterable[int] | None = None) -> DataFrame:
     """Selected batches that give no declaration, with the reason.
 
-    Requests that do not decode are listed with their decoding error.
+    Requests that do not decode are listed with their decoding error. A batch
+    that fails for several reasons has a row for each.
     """
     plan = plan_declaration(inputs, batch_ids)
+    requests = selected_requests(inputs, batch_ids)
+    slots = employee_slots(inputs, requests, L.select_payslips(inputs.cabliq, requests), (26,), (26,))
     undecoded = plan.requests.where(F.col("error").isNotNull()).select(
         "bpronro", F.col("error").alias("reason")
     )
-    return undecoded.unionByName(plan.failed)
+    return undecoded.unionByName(plan.failed).unionByName(
+        fund_code_failures(slots).withColumn("reason", F.lit("pension-fund code is not a number"))
+    )
+
+
+def fund_code_failures(slots: DataFrame) -> DataFrame:
+    """Batches with an employee whose pension-fund code is read from a code that is no number."""
+    return slots.where(pension_fund_code_error()).select("bpronro").distinct()
 
 
 def employee_slots(
@@ -195,7 +205,7 @@ def build_report(
         planned = pool.submit(plan_declaration, inputs, batch_ids, options)
         slotted = pool.submit(checkpointed_slots)
         plan, slots = planned.result(), slotted.result()
-    bad_fund = slots.where(pension_fund_code_error()).select("bpronro")
+    bad_fund = fund_code_failures(slots)
     numbered = withhold(plan.kept, bad_fund)
     header = valid_requests(plan.requests).select("bpronro", "titulo", "tipo_nomina").join(
         period_labels(plan.requests, options.pad_period), "bpronro"
@@ -221,26 +231,7 @@ def build_corrected_report(
 
 # Reference SQL (DuckDB): movement lines through the identity joins, batches
 # with a hyphen-less national id withheld, numbered per batch.
-DECLARATION_LINES_SQL = REQUESTS_SQL_CTE + """
-, lines AS (
-    SELECT p.bpronro, p.cliqnro, p.pronro, p.empleado,
-        CASE WHEN min(f.altfec) IS NULL THEN 0 ELSE 1 END AS orden,
-        min(f.altfec) AS fechadesde, CAST(NULL AS TIMESTAMP) AS fechahasta
-    FROM pay p
-    LEFT JOIN proceso pr ON pr.pronro = p.pronro
-    LEFT JOIN fases f ON f.empleado = p.empleado
-        AND f.altfec BETWEEN pr.profecini AND pr.profecfin
-    GROUP BY p.bpronro, p.cliqnro, p.pronro, p.empleado
-    UNION ALL
-    SELECT p.bpronro, p.cliqnro, p.pronro, p.empleado, 3,
-        CASE WHEN l.elfechadesde > pr.profecini THEN l.elfechadesde ELSE pr.profecini END,
-        CASE WHEN l.elfechahasta < pr.profecfin THEN l.elfechahasta ELSE pr.profecfin END
-    FROM pay p
-    JOIN proceso pr ON pr.pronro = p.pronro
-    JOIN emp_lic l ON l.empleado = p.empleado
-        AND (l.elfechadesde BETWEEN pr.profecini AND pr.profecfin
-             OR l.elfechahasta BETWEEN pr.profecini AND pr.profecfin)
-),
+DECLARATION_LINES_SQL = "WITH lines AS (" + CLASSIFY_LINES_SQL + """),
 identified AS (
     SELECT ln.*, pr.empnro, d.nrodoc
     FROM lines ln
@@ -309,4 +300,8 @@ FAILED_BATCHES_SQL = (
     "SELECT bpronro, error AS reason FROM (" + DECODE_REQUESTS_SQL + ") WHERE error IS NOT NULL"
     " UNION ALL SELECT DISTINCT bpronro, 'national id without hyphen' FROM ("
     + ATTACH_IDENTITY_SQL + ") WHERE nrodoc IS NOT NULL AND strpos(nrodoc, '-') = 0"
+    " UNION ALL SELECT DISTINCT c.bpronro, 'pension-fund code is not a number' FROM ("
+    + SL.WIDEN_CODES_SQL + ") c JOIN (" + SL.WIDEN_AMOUNTS_SQL + ") a ON a.bpronro = c.bpronro"
+    " AND a.empleado IS NOT DISTINCT FROM c.empleado"
+    " WHERE amount_26 IS NULL AND code_26 IS NOT NULL AND try_cast(code_26 AS DECIMAL(19, 4)) IS NULL"
 )

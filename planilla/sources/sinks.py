@@ -45,8 +45,11 @@ def write_report(rows: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a declaration table folder back (the batch column comes last)."""
-    return spark.read.parquet(path)
+    """Read a declaration table folder back (the batch column comes last).
+
+    Folder names carry no type, so the batch id is cast back to its own.
+    """
+    return spark.read.parquet(path).withColumn(BATCH, F.col(BATCH).cast("bigint"))
 
 
 def _sql_type(rows: DataFrame, name: str) -> str:

@@ -69,7 +69,7 @@ def test_leave_days_per_month(spark, data_root, folder):
     lo, hi = months[0], _month_end(months[-1])
     days = collections.defaultdict(set)
     for _, emp, start, end, _ in _table(path, "emp_lic"):
-        if emp is None:
+        if emp is None or (end and end < start):
             continue
         d0 = max(start.date(), lo)
         d1 = min(end.date() if end else hi, hi)
