@@ -40,7 +40,7 @@ def fitted(rows: DataFrame, measures: list[str]) -> list[float]:
     x = np.column_stack([np.ones(len(sample)), *[sample[m].to_numpy(float) for m in measures]])
     share = (label.sum() + 0.5) / (len(label) + 1)
     start = np.r_[np.log(share / (1 - share)), np.zeros(len(measures))]
-    if label.min(initial=1) == label.max(initial=0):
+    if len(np.unique(label)) < 2:
         return start.tolist()
     middle, scale = x[:, 1:].mean(axis=0), x[:, 1:].std(axis=0) + 1e-9
     x[:, 1:] = (x[:, 1:] - middle) / scale
