@@ -14,13 +14,14 @@ from planilla.llm.contamination import contamination
 from planilla.llm.near_duplicates import near_duplicates
 from planilla.llm.packing import packed
 from planilla.llm.repeated_spans import without_repeats
-from planilla.llm.storage import saved
+from planilla.llm.storage import saved, small
 from planilla.llm.toxicity import toxicity_scores
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not among ``rejected``; a document without id stays."""
-    return docs.join(saved(rejected.select("doc_id").where("doc_id is not null").distinct()), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(
+        small(saved(rejected.select("doc_id").where("doc_id is not null").distinct())), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

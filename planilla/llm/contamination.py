@@ -14,12 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planilla.llm.storage import saved
+from planilla.llm.storage import saved, small
 
 WINDOW_WORDS = 10
 FINGERPRINT_WORDS = 3
-#: Benchmark tables of more rows than this are joined by a shuffle, not broadcast.
-BROADCAST_ROWS = 1_000_000
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -46,11 +44,6 @@ def _windows(array: Column, length: Column) -> Column:
                        lambda i: F.array_join(F.slice(array, i, length), " "))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """Marked for broadcasting if its size allows."""
-    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
-
-
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """Each distinct window, its number of words and the items that hold it.
 
@@ -99,12 +92,12 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         documents.select("doc_id", "_text", _pieces(F.col("text")).alias("pieces"))
         .select("doc_id", "_text", F.when(pieces.isNull(), 0).otherwise(ends).alias("n_words"),
                 F.explode_outer(F.concat(*runs)).alias("fingerprint"))
-        .join(_small(marks.select("fingerprint").distinct().withColumn("met", F.lit(True))), "fingerprint", "left")
+        .join(small(marks.select("fingerprint").distinct().withColumn("met", F.lit(True))), "fingerprint", "left")
         .groupBy("doc_id", "_text")
         .agg(F.first("n_words").cast("long").alias("n_words"), F.coalesce(F.max("met"), F.lit(False)).alias("met")))
 
     suspects = documents.join(
-        saved(met.where("met").select(F.col("doc_id").alias("d"), F.col("_text").alias("t"))),
+        small(saved(met.where("met").select(F.col("doc_id").alias("d"), F.col("_text").alias("t")))),
         F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("_text") == F.col("t")), "left_semi").distinct()
     suspects = saved(suspects.select("doc_id", "_text", words(F.col("text")).alias("w")))
     lengths = [row["length"] for row in windows.select("length").distinct().collect()]  # 1 to 10 at most
@@ -113,7 +106,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         some = (
             suspects.where(F.size("w") >= length)
             .select("doc_id", "_text", F.posexplode(_windows(F.col("w"), F.lit(length))).alias("start", "window"))
-            .join(_small(windows.where(F.col("length") == length)), "window")
+            .join(small(windows.where(F.col("length") == length)), "window")
             .select("doc_id", "_text", "start", "length", "items"))
         found = some if found is None else found.union(some)
     if found is None:

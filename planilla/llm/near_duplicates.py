@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -25,20 +26,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planilla.llm.components import components
-from planilla.llm.storage import saved
+from planilla.llm.storage import saved, small
 from planilla.llm.words import LOWER, Texts, hashes_of, mixed, slices, texts_of, window_hashes, words_of
 
 SHINGLE_WORDS = 4
 #: Sets are linked if 100 * shared members >= SIMILAR_PERCENT * all members.
 SIMILAR_PERCENT = 80
 
-#: Registers, and how many of them form a band. At a similarity of 0.8 a pair
-#: shares no band once in 20 million cases.
-REGISTERS, BAND = 128, 4
+#: Registers, and bands of the first ones with the registers in each. At a
+#: similarity of 0.8 a pair shares no band once in 20 million cases.
+REGISTERS, BANDS, BAND = 240, 32, 4
 #: Base and rate of the registers' exponential scale.
 BASE, RATE = 1.001, 20.0
-#: Estimates below this are dropped: 4.5 standard deviations under the threshold.
-LEAST_ESTIMATE = 0.64
+#: Estimates below this are dropped: over four standard deviations under the threshold.
+LEAST_ESTIMATE = 0.69
+#: Partners tried first for each member that is still apart from others in its bucket.
+FIRST_PARTNERS = 8
 #: Members of a bucket compared within one task; larger buckets are dealt out in pairs of blocks.
 BLOCK = 8192
 
@@ -101,11 +104,10 @@ def _matrix(registers: pd.Series) -> np.ndarray:
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = _matrix(batch.column("registers").to_pylist())
-        n = REGISTERS // BAND
-        keys = np.ascontiguousarray(rows).view(np.uint64).reshape(-1, n)
-        keys = mixed(mixed(keys) + np.arange(1, n + 1, dtype=np.uint64))
+        keys = np.ascontiguousarray(rows[:, : BANDS * BAND]).view(np.uint64).reshape(-1, BANDS)
+        keys = mixed(mixed(keys) + np.arange(1, BANDS + 1, dtype=np.uint64))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(batch.column("rep").to_numpy(), n))],
+            [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(batch.column("rep").to_numpy(), BANDS))],
             ["bucket", "rep"])
 
 
@@ -162,12 +164,26 @@ def _central_pairs(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})[a != b].drop_duplicates()
 
 
-def _open_pairs(group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs in different components that may be similar enough."""
+def _open_pairs(partners: int | None, group: pd.DataFrame) -> pd.DataFrame:
+    """Pairs in different components that may be similar enough.
+
+    With ``partners``, only the likeliest ones of each member outside the
+    bucket's largest component.
+    """
     rows, reps, part = _matrix(group["registers"]), group["rep"].to_numpy(), group["component"].to_numpy()
     found = [np.zeros((0, 2), np.int64)]
     if (part != part[0]).any():
+        names, count = np.unique(part, return_counts=True)
         for first, same in _agreement(rows):
+            if partners:
+                here = np.flatnonzero(part[first : first + len(same)] != names[count.argmax()])
+                other = np.where(part[first + here][:, None] == part, 0, same[here])
+                best = np.argsort(-other.astype(np.int16), axis=1)[:, :partners]
+                i, j = np.repeat(first + here, best.shape[1]), best.ravel()
+                keep = np.take_along_axis(other, best, axis=1).ravel() >= LEAST_ESTIMATE * REGISTERS
+                a, b = reps[i[keep]], reps[j[keep]]
+                found.append(np.stack([np.maximum(a, b), np.minimum(a, b)], axis=1))
+                continue
             i, j = np.nonzero(same >= LEAST_ESTIMATE * REGISTERS)
             i += first
             keep = (part[i] != part[j]) & (reps[i] > reps[j])
@@ -251,18 +267,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     pairs = saved(pairs.distinct())
     involved = saved(
         documents.join(
-            pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-            .union(crowds.select("rep")).distinct(), "doc_id", "left_semi")
+            small(saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+                        .union(crowds.select("rep")).distinct())), "doc_id", "left_semi")
         .distinct())
     links = _confirmed(pairs, classes, involved)
     parts = components(links)
-    if not crowds.isEmpty():
+    for partners in () if crowds.isEmpty() else (FIRST_PARTNERS, None):
         placed = crowds.join(parts.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
             "component", F.coalesce("component", "rep"))
-        rest = placed.groupBy(*block).applyInPandas(_open_pairs, _PAIR).join(pairs, ["a", "b"], "left_anti")
+        rest = saved(placed.groupBy(*block).applyInPandas(partial(_open_pairs, partners), _PAIR).distinct()
+                     .join(pairs, ["a", "b"], "left_anti"))
         more = _confirmed(rest, classes, involved)
         if not more.isEmpty():
-            parts = components(links.union(more))
+            links = links.union(more)
+            parts = components(links)
+        pairs = pairs.union(rest)
 
     of_class = classes.select("set_id", "rep").join(parts.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_id", F.coalesce("component", "rep").alias("component"))

@@ -7,6 +7,7 @@ import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from planilla.operators.numbering import ensure_checkpoint_dir
 
@@ -28,6 +29,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, marked for broadcasting if it has ``rows`` rows at most.
+
+    For narrow tables only; a larger one is left to be joined by a shuffle.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """The store that holds ``folder``, for tasks that write or read files of their own."""
     return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
