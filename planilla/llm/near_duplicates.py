@@ -10,7 +10,8 @@ similarity, and the full sets decide.
 Documents with equal sets are one class from the start. A bucket of many
 classes never expands into all of its pairs: first every member is compared
 with the bucket's most central member and with its own nearest one; pairs that
-could still join two different components follow afterwards.
+could still join two different components follow afterwards. Longer register
+rows, made for members of such buckets only, tell which of these are worth it.
 """
 
 from __future__ import annotations
@@ -36,18 +37,20 @@ SIMILAR_PERCENT = 80
 #: Registers, and bands of the first ones with the registers in each. At a
 #: similarity of 0.8 a pair shares no band once in 20 million cases.
 REGISTERS, BANDS, BAND = 240, 32, 4
+#: Registers of the longer rows.
+FINE_REGISTERS = 1024
 #: Base and rate of the registers' exponential scale.
 BASE, RATE = 1.001, 20.0
 #: Estimates below this are dropped: over four standard deviations under the threshold.
-LEAST_ESTIMATE = 0.69
+LEAST_ESTIMATE, LEAST_FINE_ESTIMATE = 0.69, 0.745
 #: Partners tried first for each member that is still apart from others in its bucket.
 FIRST_PARTNERS = 8
 #: Members of a bucket compared within one task; larger buckets are dealt out in pairs of blocks.
 BLOCK = 8192
 
 _random = np.random.default_rng(20240229)
-_FACTORS = _random.integers(0, 2**32, REGISTERS, dtype=np.uint32) | np.uint32(1)
-_TERMS = _random.integers(0, 2**32, REGISTERS, dtype=np.uint32)
+_FACTORS = _random.integers(0, 2**32, FINE_REGISTERS, dtype=np.uint32) | np.uint32(1)
+_TERMS = _random.integers(0, 2**32, FINE_REGISTERS, dtype=np.uint32)
 
 
 def shingle_sets(texts: Texts) -> Iterator[np.ndarray]:
@@ -66,13 +69,13 @@ def shingle_sets(texts: Texts) -> Iterator[np.ndarray]:
             yield window_hashes(hashes[first:after], int(after - first)) if after > first else hashes[:0]
 
 
-def _smallest(members: np.ndarray) -> np.ndarray:
+def _smallest(members: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
     """Per register, the smallest of the members' uniform variables."""
-    low = np.full(REGISTERS, 2**32 - 1, np.uint32)
+    low = np.full(registers, 2**32 - 1, np.uint32)
     short = (members >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(short), 8192):
-        some = np.multiply.outer(_FACTORS, short[i : i + 8192])
-        some += _TERMS[:, None]
+        some = np.multiply.outer(_FACTORS[:registers], short[i : i + 8192])
+        some += _TERMS[:registers, None]
         np.minimum(low, some.min(axis=1), out=low)
     return low
 
@@ -97,8 +100,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "set_id", "registers"])
 
 
-def _matrix(registers: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(registers), np.uint16).reshape(-1, REGISTERS)
+def _fine_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The longer register row of each text, and its set's size."""
+    for batch in slices(batches):
+        sets = list(shingle_sets(texts_of(batch.column("text"))))
+        rows = registers_of(np.array([_smallest(members, FINE_REGISTERS) for members in sets]))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([len(members) for members in sets], pa.int64()),
+             pa.array([x.tobytes() for x in rows], pa.binary())], ["rep", "n_shingles", "fine"])
+
+
+def _matrix(registers: pd.Series, width: int = REGISTERS) -> np.ndarray:
+    return np.frombuffer(b"".join(registers), np.uint16).reshape(-1, width)
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,12 +181,14 @@ def _open_pairs(partners: int | None, group: pd.DataFrame) -> pd.DataFrame:
     """Pairs in different components that may be similar enough.
 
     With ``partners``, only the likeliest ones of each member outside the
-    bucket's largest component.
+    bucket's largest component; else all that the longer registers allow.
     """
     rows, reps, part = _matrix(group["registers"]), group["rep"].to_numpy(), group["component"].to_numpy()
     found = [np.zeros((0, 2), np.int64)]
     if (part != part[0]).any():
         names, count = np.unique(part, return_counts=True)
+        if not partners:
+            fine, size = _matrix(group["fine"], FINE_REGISTERS), group["n_shingles"].to_numpy(float)
         for first, same in _agreement(rows):
             if partners:
                 here = np.flatnonzero(part[first : first + len(same)] != names[count.argmax()])
@@ -187,7 +202,11 @@ def _open_pairs(partners: int | None, group: pd.DataFrame) -> pd.DataFrame:
             i, j = np.nonzero(same >= LEAST_ESTIMATE * REGISTERS)
             i += first
             keep = (part[i] != part[j]) & (reps[i] > reps[j])
-            found.append(np.stack([reps[i[keep]], reps[j[keep]]], axis=1))
+            i, j = i[keep], j[keep]
+            for at in range(0, len(i), BLOCK):
+                a, b = i[at : at + BLOCK], j[at : at + BLOCK]
+                near = estimated(fine[a], fine[b], size[a], size[b]) >= LEAST_FINE_ESTIMATE
+                found.append(np.stack([reps[a[near]], reps[b[near]]], axis=1))
     return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
 
@@ -273,8 +292,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = _confirmed(pairs, classes, involved)
     parts = components(links)
     for partners in () if crowds.isEmpty() else (FIRST_PARTNERS, None):
-        placed = crowds.join(parts.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-            "component", F.coalesce("component", "rep"))
+        again = crowds.select("rep").distinct() if partners else saved(
+            involved.join(crowds.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+            .mapInArrow(_fine_sketch, "rep long, n_shingles long, fine binary"))
+        placed = crowds.join(
+            again.join(parts.withColumnRenamed("node", "rep"), "rep", "left")
+            .withColumn("component", F.coalesce("component", "rep")), "rep")
         rest = saved(placed.groupBy(*block).applyInPandas(partial(_open_pairs, partners), _PAIR).distinct()
                      .join(pairs, ["a", "b"], "left_anti"))
         more = _confirmed(rest, classes, involved)
