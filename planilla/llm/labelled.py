@@ -17,6 +17,15 @@ def remainder(parts: int) -> Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts))
 
 
+def first_by_hash(count: int, wanted: int) -> int:
+    """A limit for 64-bit hashes, below which about twice ``wanted`` of ``count`` rows fall.
+
+    Taking the rows below it first leaves the smallest ``wanted`` hashes the same,
+    while no task hands over more than its share of them.
+    """
+    return min(2**63 - 1, -(2**63) + 2 * wanted * 2**64 // max(count, 1))
+
+
 def labels_of(labels: DataFrame, name: str) -> DataFrame:
     """One ``label`` (0 or 1) per document; of several the highest counts."""
     return labels.where(F.col(name).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
@@ -35,7 +44,10 @@ def fitted(rows: DataFrame, measures: list[str]) -> list[float]:
     Fitted on up to CALIBRATION_ROWS rows in an order by hash. Without rows of
     both labels the constant alone follows their share.
     """
-    sample = rows.orderBy(F.xxhash64("doc_id")).limit(CALIBRATION_ROWS).select("label", *measures).toPandas()
+    place = F.xxhash64("doc_id")
+    sample = (
+        rows.where(place <= first_by_hash(rows.count(), CALIBRATION_ROWS))
+        .orderBy(place).limit(CALIBRATION_ROWS).select("label", *measures).toPandas())
     label = sample["label"].to_numpy(float)
     x = np.column_stack([np.ones(len(sample)), *[sample[m].to_numpy(float) for m in measures]])
     share = (label.sum() + 0.5) / (len(label) + 1)

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planilla.llm.labelled import fitted, labels_of, probability, remainder, with_labels
+from planilla.llm.labelled import first_by_hash, fitted, labels_of, probability, remainder, with_labels
 from planilla.llm.storage import saved
 from planilla.llm.words import slices, texts_of
 
@@ -46,11 +46,13 @@ def _pieces_of(documents: DataFrame, label: int) -> list[bytes]:
     """A sample of text pieces of one label, the same in every run."""
     text = F.col("text")
     count = F.ceil(F.length(text) / PIECE).cast("int")
+    texts = documents.where((F.col("label") == label) & (F.length(text) > 0))
+    last = first_by_hash(texts.agg(F.sum(count)).first()[0] or 0, SAMPLES)
+    chosen = F.filter(F.sequence(F.lit(0), count - 1), lambda i: F.xxhash64("doc_id", i) <= last)
     pieces = (
-        documents.where((F.col("label") == label) & (F.length(text) > 0))
-        .select("doc_id", F.posexplode(F.transform(
-            F.sequence(F.lit(0), count - 1), lambda i: F.substring(text, i * PIECE + 1, F.lit(PIECE)))).alias("i", "piece"))
-        .orderBy(F.xxhash64("doc_id", "i"), "doc_id", "i").limit(SAMPLES))
+        texts.select("doc_id", F.explode(F.transform(chosen, lambda i: F.struct(
+            i.alias("i"), F.substring(text, i * PIECE + 1, F.lit(PIECE)).alias("piece")))).alias("p"))
+        .select("doc_id", "p.*").orderBy(F.xxhash64("doc_id", "i"), "doc_id", "i").limit(SAMPLES))
     return [row["piece"].encode() for row in pieces.select("piece").collect()]
 
 
