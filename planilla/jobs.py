@@ -385,13 +385,20 @@ def order_report(spark: SparkSession, path: str) -> DataFrame:
 def taxable_pension_income(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
     """Slot 27 per employee of one batch (default: the lowest valid batch id)."""
     inp = _inputs(spark, path)
-    amounts = _amounts(inp)
+    req = R.valid_requests(_requests(inp))
     if batch_id is None:
-        first = R.valid_requests(_requests(inp)).agg(F.min("bpronro").alias("_b"))
-        return amounts.join(
-            F.broadcast(first), F.col("bpronro") == F.col("_b")
-        ).where(F.col("confnrocol") == 27).select("empleado", "valor")
-    return AN.taxable_pension_income(amounts, batch_id)
+        req = req.join(F.broadcast(req.agg(F.min("bpronro").alias("bpronro"))), "bpronro", "left_semi")
+    else:
+        req = req.where(F.col("bpronro") == batch_id)
+    return AN.taxable_pension_income(
+        L.select_payslips(inp.cabliq, req), inp.detliq, inp.acu_liq, R.layout_rules(inp.confrep, req))
+
+
+def declared_amount_breakdown(spark: SparkSession, path: str) -> DataFrame:
+    """Each employee's slot amounts by the run, pay item or accumulator they come from."""
+    inp = _inputs(spark, path)
+    rules = R.layout_rules(inp.confrep, _requests(inp))
+    return SL.amount_breakdown(_payslips(inp), inp.detliq, inp.acu_liq, rules)
 
 
 def batch_slot_totals(spark: SparkSession, path: str) -> DataFrame:

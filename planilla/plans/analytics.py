@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from planilla import schemas as S
 from planilla.operators import layout as LY
+from planilla.operators import slots as SL
 from planilla.operators.lines import SELECT_PAYSLIPS_SQL
 from planilla.operators.requests import ROUTE_LAYOUT_SQL, REQUESTS_SQL_CTE, valid_requests
 from planilla.operators.slots import SUM_SLOT_AMOUNTS_SQL, WIDEN_AMOUNTS_SQL, WIDEN_CODES_SQL
@@ -25,11 +26,12 @@ def slot_of(amounts: DataFrame, slot: int) -> DataFrame:
     return amounts.where((F.col("confnrocol") == slot) & F.col("valor").isNotNull())
 
 
-def taxable_pension_income(amounts: DataFrame, batch_id: int | Column) -> DataFrame:
-    """One batch's employees with their slot-27 total (taxable pension income)."""
-    return amounts.where(
-        (F.col("bpronro") == batch_id) & (F.col("confnrocol") == 27)
-    ).select("empleado", "valor")
+def taxable_pension_income(
+    payslips: DataFrame, detliq: DataFrame, acu_liq: DataFrame, rules: DataFrame
+) -> DataFrame:
+    """The slot-27 total (taxable pension income) of each employee of one batch's payslips."""
+    rows = SL.slot_amount_rows(payslips, detliq, acu_liq, rules.where(F.col("confnrocol") == 27))
+    return SL.sum_slot_amounts(rows).select("empleado", "valor")
 
 
 def batch_slot_totals(amounts: DataFrame) -> DataFrame:

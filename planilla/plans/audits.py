@@ -145,12 +145,11 @@ def overlapping_structure_history(his_estructura: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("ternro", "tenro").orderBy("htetdesde", F.col("hasta").desc(), "_id")
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    later = w.rowsBetween(1, Window.unboundedFollowing)
     # Rows ending before they start cover no instant.
     ordered = h.where(F.col("hasta") >= F.col("htetdesde")).select(
         "*",
         F.max("hasta").over(prior).alias("_prior_end"),
-        F.min("htetdesde").over(later).alias("_next_start"),
+        F.lead("htetdesde").over(w).alias("_next_start"),
     )
     overlaps = (F.col("_prior_end") >= F.col("htetdesde")) | (
         F.col("_next_start") <= F.col("hasta")

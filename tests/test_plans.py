@@ -54,3 +54,10 @@ def test_fact_scan_reads_only_needed_columns(spark, data_root):
     for line in scans:
         schema = line.split("ReadSchema: ")[1]
         assert "conccod" in schema and "concnro" not in schema
+
+
+@pytest.mark.parametrize("name", ["map_concepts", "map_accumulators"])
+def test_facts_without_a_rule_are_left_out_before_the_shuffle(no_broadcast, data_root, name):
+    plan = _plan(getattr(jobs, name)(no_broadcast, os.path.join(data_root, "sf0.001"))).splitlines()
+    (semi,) = (i for i, line in enumerate(plan) if "LeftSemi" in line)
+    assert any("hashpartitioning(cliqnro" in line for line in plan[semi - 3 : semi])
