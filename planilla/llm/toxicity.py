@@ -1,14 +1,19 @@
-"""Toxicity by two Kneser-Ney language models, one per class.
+"""Toxicity by two Kneser-Ney language models, one per class, and by telling expressions.
 
 Texts are read as letters of a small alphabet, so the counts of all runs of four
 letters have a fixed bound while they take in every labelled document. For each
 letter, the toxic and the ordinary model give a probability after the three
 before it. Both back off to the same shorter runs, counted over all classes by
 the number of different letters they follow, so a run that is rare in either
-class hardly counts for one of them. The score is made from two means per letter
-of the difference in log-likelihood: over the whole text, and over expressions
+class hardly counts for one of them. They give two means per letter
+of the difference in log-likelihood: over the whole text, and over pieces
 of a few letters that are far likelier in toxic text, of which a long text
 may hold only some.
+
+Whole words and pairs of words are counted as well, in tables that grow with the
+labelled documents. Those that far more toxic than ordinary documents hold are
+joined to the texts and give a third measure, in any language and script that
+separates words. The score is made from all three.
 """
 
 from __future__ import annotations
@@ -18,18 +23,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from planilla.llm.labelled import fitted, labels_of, probability, remainder, with_labels
-from planilla.llm.storage import saved
-from planilla.llm.words import LOWER, slices, texts_of
+from planilla.llm.storage import saved, small
+from planilla.llm.words import LOWER, hashes_of, mixed, ranges, slices, texts_of, window_hashes, words_of
 
 #: Letters of a run, and bits per letter.
 ORDER, BITS = 4, 5
 DISCOUNT = 0.75
-#: Letters of an expression, and the log-likelihood ratio from which it counts.
-EXPRESSION, LEAST_RATIO = 6, 3.0
+#: Letters of a piece, and the log-likelihood ratio from which pieces and expressions count.
+PIECE, LEAST_RATIO = 6, 3.0
+#: Words of an expression, at most.
+EXPRESSION_WORDS = 2
 #: Of so many folds, fold 0 is never learnt from and fold 1 fits the probabilities.
 FOLDS = 5
 
@@ -40,7 +48,10 @@ _LETTER[ord("a") : ord("z") + 1] = np.arange(1, 27)
 _LETTER[ord("0") : ord("9") + 1] = 27
 _LETTER[0x80:] = 29 + np.arange(128) % 3
 
-_MEASURES = ["ratio", "expressions"]
+#: ASCII letters and all bytes beyond ASCII are part of a word.
+_WORD = np.array([i >= 0x80 or chr(i).isalpha() for i in range(256)])
+
+_MEASURES = ["ratio", "pieces", "expressions"]
 
 
 def _runs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -74,6 +85,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      ["run", "ordinary", "toxic"])
 
 
+_FOUND = "row long, expression long, share double"
+
+
 def log_ratios(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """For each run, how much likelier its last letter is in toxic text, as a logarithm."""
     letters = 1 << BITS
@@ -96,17 +110,55 @@ def _smoothed(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 
 def _measure(ratios: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Log-likelihood ratios per letter: of each text, and of its toxic expressions."""
+    """Log-likelihood ratios per letter: of each text, and of its toxic pieces."""
     for batch in slices(batches):
         codes, bounds = _runs(batch)
         length = np.maximum(np.diff(bounds), 1)
         total = np.concatenate([[0.0], np.cumsum(ratios[codes], dtype=np.float64)])
-        begin = np.maximum(np.arange(1, len(total)) - EXPRESSION, np.repeat(bounds[:-1], np.diff(bounds)))
+        begin = np.maximum(np.arange(1, len(total)) - PIECE, np.repeat(bounds[:-1], np.diff(bounds)))
         excess = np.maximum(total[1:] - total[begin] - LEAST_RATIO, 0)
         above = np.concatenate([[0.0], np.cumsum(excess)])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(total[bounds]) / length),
-             pa.array(np.sqrt(np.maximum(np.diff(above[bounds]), 0) / length))], ["doc_id", *_MEASURES])
+            [batch.column("doc_id"), batch.column("row"), pa.array(np.diff(total[bounds]) / length),
+             pa.array(np.sqrt(np.maximum(np.diff(above[bounds]), 0) / length))], ["doc_id", "row", "ratio", "pieces"])
+
+
+def _expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct expressions of each text, and how often they occur per word of it."""
+    for batch in slices(batches):
+        texts = texts_of(pc.utf8_lower(batch.column("text").cast(pa.large_string())))
+        words = words_of(texts, _WORD)
+        hashes = hashes_of(texts.data, words.starts, words.ends)
+        length = np.diff(words.bounds)
+        found, text = [], []
+        for n in range(1, EXPRESSION_WORDS + 1):
+            runs = np.maximum(length - n + 1, 0)
+            found.append(window_hashes(hashes, n)[ranges(words.bounds[:-1], runs)])
+            text.append(np.repeat(np.arange(len(runs)), runs))
+        found, text = np.concatenate(found), np.concatenate(text)
+        _, first, times = np.unique(mixed(found + mixed(text.astype(np.uint64))), return_index=True, return_counts=True)
+        text = text[first]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("row").take(pa.array(text)), pa.array(found[first].view(np.int64)), pa.array(times / length[text])],
+            ["row", "expression", "share"])
+
+
+def _telling(labelled: DataFrame) -> DataFrame:
+    """Expressions that far more toxic than ordinary documents hold, and by how much.
+
+    Whatever occurs in too few toxic documents to be telling, even if no ordinary
+    one held it, is left out before the ordinary documents are counted.
+    """
+    size = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    toxic, ordinary = (
+        labelled.where(F.col("label") == x).select("row", "text").mapInArrow(_expressions, _FOUND) for x in (1, 0))
+    # Discounted on the toxic side and raised on the other, so that chance finds do not count.
+    ratio = F.log((F.col("toxic") - DISCOUNT) / (F.col("ordinary") + DISCOUNT) * ((size.get(0, 0) + 1) / (size.get(1, 0) + 1)))
+    often = saved(toxic.groupBy("expression").agg(F.count("*").alias("toxic")).withColumn("ordinary", F.lit(0))
+                  .where(ratio > LEAST_RATIO).drop("ordinary"))
+    elsewhere = ordinary.join(small(often.select("expression")), "expression").groupBy("expression").agg(F.count("*").alias("ordinary"))
+    return saved(often.join(elsewhere, "expression", "left").fillna(0, "ordinary").where(ratio > LEAST_RATIO)
+                 .select("expression", (ratio - LEAST_RATIO).alias("excess")))
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -118,15 +170,24 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     either way and gets the score of an even ratio. Without labels every score
     is the same. Repeated rows count as often as they occur.
     """
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     known = labels_of(labels, "toxic").where(remainder(FOLDS) != 0)
+    labelled = with_labels(documents, known.where(remainder(FOLDS) != 1))
     counts = (
-        with_labels(documents, known.where(remainder(FOLDS) != 1)).mapInArrow(_count, "run long, ordinary long, toxic long")
+        labelled.mapInArrow(_count, "run long, ordinary long, toxic long")
         .groupBy("run").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
         .toPandas())  # as many rows as there are runs of four letters, at most
     table = np.zeros((2, 1 << ORDER * BITS))
     table[:, counts["run"].to_numpy(int)] = counts[["ordinary", "toxic"]].to_numpy(float).T
-    measured = saved(documents.mapInArrow(partial(_measure, log_ratios(*table)), "doc_id long, ratio double, expressions double"))
+    letters = documents.mapInArrow(partial(_measure, log_ratios(*table)), "doc_id long, row long, ratio double, pieces double")
+    found = (
+        documents.select("row", "text").mapInArrow(_expressions, _FOUND).join(small(_telling(labelled)), "expression")
+        .groupBy("row").agg(F.sum(F.col("share") * F.col("excess")).alias("total")))
+    # Rows that repeat a row exactly have one total together.
+    copies = F.count("*").over(Window.partitionBy("row"))
+    measured = saved(
+        letters.withColumn("copies", copies).join(found, "row", "left")
+        .select("doc_id", "ratio", "pieces", F.sqrt(F.coalesce(F.col("total") / F.col("copies"), F.lit(0.0))).alias("expressions")))
     weights = fitted(with_labels(measured, known.where(remainder(FOLDS) == 1)), _MEASURES)
     return measured.select(
         "doc_id", F.coalesce(remainder(FOLDS) == 0, F.lit(False)).alias("held_out"),

@@ -24,6 +24,22 @@ def test_toxicity_and_quality_on_held_out_documents(spark, data_root):
     assert _held_out(quality.quality_scores(documents, labels), labels, "quality") > 0.93
 
 
+def test_toxic_words_of_any_script(spark):
+    # Made-up words. The toxic ones have the letters of the others, in another order.
+    rng = np.random.default_rng(4)
+    words = ["".join(rng.permutation(list("жиклмн"))) for _ in range(400)]
+    plain, toxic = words[20:], [w for w in words[:20] if w not in words[20:]]
+    rows = []
+    for i in range(3000):
+        text = rng.choice(plain, 60).tolist()
+        if i % 4 == 0:
+            text[7] = str(rng.choice(toxic))
+        rows.append((i, " ".join(text), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = toxicity.toxicity_scores(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert _held_out(scores, table, "toxic") > 0.97
+
+
 def test_scores_without_labels_and_for_odd_texts(spark, corpus, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for scores in (toxicity.toxicity_scores, quality.quality_scores):
