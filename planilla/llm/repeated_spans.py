@@ -37,7 +37,7 @@ GROUP_BYTES = 12 << 20
 _SPAN = "doc_id long, tag int, start int, stop int"
 _RUNS = ["prefixes", "docs", "tags", "places", "lengths"]
 _SENT = "part int, doc_id long, tag int, start int, stop int, " + ", ".join(f"{x} binary" for x in [*_RUNS, "paths"])
-_KINDS = dict(zip([*_RUNS, "paths"], [np.uint64, np.int64, np.int32, np.int32, np.uint8, np.uint32], strict=True))
+_KINDS = dict(zip([*_RUNS, "paths"], [np.uint64, np.int64, np.int32, np.int32, np.int32, np.uint32], strict=True))
 _FIRST = -(2**63)
 
 
@@ -101,7 +101,7 @@ def _suffixes(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         run, length, part = run[order], length[order], part[order]
         code = path[kept].astype(np.uint32)[ranges(run, length)]
         first = kept[run]
-        columns = [prefix[first], ids[doc[first]], tags[doc[first]], at[first].astype(np.int32), length.astype(np.uint8)]
+        columns = [prefix[first], ids[doc[first]], tags[doc[first]], at[first].astype(np.int32), length.astype(np.int32)]
         edge = np.flatnonzero(np.diff(part, prepend=-1))
         after, codes = np.append(edge[1:], len(part)), np.concatenate([[0], np.cumsum(length)])
         packed = [pa.array([v[i:j].tobytes() for i, j in zip(edge, after, strict=True)], pa.binary()) for v in columns]

@@ -1,5 +1,6 @@
 """Operators on texts, compared with plain Python."""
 
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -46,8 +47,8 @@ def test_likelihood_estimates_similarity():
     assert abs(guess[0] - 1500 / 2300) < 0.12
 
 
-def test_repeated_spans_match_brute_force(corpus):
-    rows = sorted({(r["doc_id"], r["text"]) for r in corpus.where("doc_id is not null").collect()}, key=lambda r: r[0])
+def without_seen_windows(rows):
+    """Per document: its words, those in 20 words seen earlier, and the rest."""
     seen, want = set(), {}
     for doc, text in rows:
         words = SPACED.findall(text or "")
@@ -57,13 +58,35 @@ def test_repeated_spans_match_brute_force(corpus):
             gone.update(range(i, i + 20) if window in seen else ())
             seen.add(window)
         want[doc] = (len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone))
+    return want
+
+
+def test_repeated_spans_match_brute_force(corpus):
+    rows = sorted({(r["doc_id"], r["text"]) for r in corpus.where("doc_id is not null").collect()}, key=lambda r: r[0])
     # The row without id would count as earlier than all others.
     out = repeated_spans.without_repeats(corpus.where("doc_id is not null").withColumn("spans", F.lit("clash")))
     got = out.collect()
-    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_words"]) for r in got} == want
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_words"]) for r in got} == without_seen_windows(rows)
     assert len(got) == len(rows) + 1  # a repeated row stays and loses nothing to its copy
 
 
+def test_repeats_beside_long_numbered_lists(spark):
+    rng = random.Random(1)
+
+    def some(n):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    texts = []
+    for _ in range(40):  # the same five words in every line of a list
+        line = some(5)
+        texts.append("\n".join(f"{i} {line} {some(4)}" for i in range(60)))
+    passages = [some(50) for _ in range(40)]
+    texts += [f"{some(10)} {p} {some(10)}" for p in passages * 2]
+    rows = list(enumerate(texts))
+    got = repeated_spans.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_words"]) for r in got} == without_seen_windows(rows)
+
+
 @pytest.mark.parametrize("items", [[], ["short one", None, ""], ["a b c"]])
 def test_contamination_matches_brute_force(spark, corpus, items):
     longest = max((r["text"] for r in corpus.collect() if r["text"] and "\n" in r["text"]), key=len)
