@@ -35,9 +35,9 @@ PREFIX_WORDS = 5
 GROUP_BYTES = 12 << 20
 
 _SPAN = "doc_id long, tag int, start int, stop int"
-_RUNS = ["prefixes", "docs", "tags", "places", "lengths"]
+_RUNS = ["docs", "tags", "places", "lengths"]
 _SENT = "part int, doc_id long, tag int, start int, stop int, " + ", ".join(f"{x} binary" for x in [*_RUNS, "paths"])
-_KINDS = dict(zip([*_RUNS, "paths"], [np.uint64, np.int64, np.int32, np.int32, np.int32, np.uint32], strict=True))
+_KINDS = dict(zip([*_RUNS, "paths"], [np.int64, np.int32, np.int32, np.int32, np.uint64], strict=True))
 _FIRST = -(2**63)
 
 
@@ -88,7 +88,7 @@ def _suffixes(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             none = pa.nulls(len(entry), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array((ids[doc[entry]] % parts).astype(np.int32)), pa.array(ids[doc[entry]]), pa.array(tags[doc[entry]]),
-                 pa.array(begin.astype(np.int32)), pa.array(stop.astype(np.int32)), *[none] * 6], schema=schema)
+                 pa.array(begin.astype(np.int32)), pa.array(stop.astype(np.int32)), *[none] * len(_KINDS)], schema=schema)
 
         kept = np.flatnonzero(new)
         fresh = np.ones(len(kept), bool)
@@ -99,9 +99,9 @@ def _suffixes(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         part = (mixed(prefix[kept[run]]) >> np.uint64(32)).astype(np.int64) % parts
         order = np.argsort(part, kind="stable")
         run, length, part = run[order], length[order], part[order]
-        code = path[kept].astype(np.uint32)[ranges(run, length)]
+        code = path[kept][ranges(run, length)]
         first = kept[run]
-        columns = [prefix[first], ids[doc[first]], tags[doc[first]], at[first].astype(np.int32), length.astype(np.int32)]
+        columns = [ids[doc[first]], tags[doc[first]], at[first].astype(np.int32), length.astype(np.int32)]
         edge = np.flatnonzero(np.diff(part, prepend=-1))
         after, codes = np.append(edge[1:], len(part)), np.concatenate([[0], np.cumsum(length)])
         packed = [pa.array([v[i:j].tobytes() for i, j in zip(edge, after, strict=True)], pa.binary()) for v in columns]
@@ -113,9 +113,9 @@ def _suffixes(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def _repeats(group: pd.DataFrame) -> pd.DataFrame:
     """Within one group of prefixes, the spans whose windows occur earlier."""
-    found = group.loc[group["prefixes"].isna(), ["doc_id", "tag", "start", "stop"]]
+    found = group.loc[group["paths"].isna(), ["doc_id", "tag", "start", "stop"]]
     group = group.drop(index=found.index)
-    prefix, doc, tag, place, length, path = (np.frombuffer(b"".join(group.pop(k)), kind) for k, kind in _KINDS.items())
+    doc, tag, place, length, path = (np.frombuffer(b"".join(group.pop(k)), kind) for k, kind in _KINDS.items())
     if not len(path):
         return found
     length = length.astype(np.int64)
@@ -123,9 +123,8 @@ def _repeats(group: pd.DataFrame) -> pd.DataFrame:
     order = np.lexsort([place, tag, doc])
     length = length[order]
     run = np.repeat(order, length)
-    code = path[ranges(from_code[order], length)]
+    key = path[ranges(from_code[order], length)]
     at = ranges(place[order].astype(np.int64), length)
-    key = mixed(prefix[run] + mixed(code.astype(np.uint64)))
     by_path = np.argsort(key, kind="stable")
     ordered = key[by_path]
     head = np.concatenate([[True], ordered[1:] != ordered[:-1]])

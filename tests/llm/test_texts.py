@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from planilla.llm import contamination, near_duplicates, packing, repeated_spans, token_files, tokens
-from planilla.llm.words import texts_of
+from planilla.llm.words import hashes_of, texts_of, window_hashes, words_of
 from pyspark.sql import functions as F
 import pyarrow as pa
 
@@ -87,6 +87,23 @@ def test_repeats_beside_long_numbered_lists(spark):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_words"]) for r in got} == without_seen_windows(rows)
 
 
+def around_one_phrase(documents):
+    """Texts of random words around one phrase, whose hash is low enough to anchor the windows."""
+    rng = np.random.default_rng(2)
+    words = [f"p{i}" for i in range(50_000)]
+    texts = texts_of(pa.array([" ".join(words)]))
+    found = words_of(texts)
+    low = int(window_hashes(hashes_of(texts.data, found.starts, found.ends), 5).argmin())
+    phrase = " ".join(words[low : low + 5])
+    return [(i, " ".join([*map(str, row[:15]), phrase, *map(str, row[15:])]))
+            for i, row in enumerate(rng.integers(0, 10**9, (documents, 30)).tolist())]
+
+
+def test_different_windows_around_one_phrase_are_no_repeats(spark):
+    rows = spark.createDataFrame(around_one_phrase(25_000), "doc_id long, text string")
+    assert repeated_spans.without_repeats(rows).agg(F.sum("n_removed")).first()[0] == 0
+
+
 @pytest.mark.parametrize("items", [[], ["short one", None, ""], ["a b c"]])
 def test_contamination_matches_brute_force(spark, corpus, items):
     longest = max((r["text"] for r in corpus.collect() if r["text"] and "\n" in r["text"]), key=len)
