@@ -4,7 +4,8 @@ Works like a suffix tree that is built in parts and cut off at the window
 length. Of each run of neighbouring windows only one suffix is anchored: the one
 whose first words hash lowest. Every window around an anchor goes to the group
 of that prefix, so equal windows always meet, and there are as many groups as
-keep each in a task's memory. Within a group the windows are sorted by their
+keep each in a task's memory. A prefix with too many windows for one group is
+found beforehand; its windows are dealt out by all of their words. Within a group the windows are sorted by their
 path; windows with equal paths are the leaves under one node as deep as the
 window, and all but the earliest of them are repeats.
 
@@ -31,8 +32,9 @@ from planilla.llm.words import hashes_of, mixed, ranges, slices, texts_of, windo
 WINDOW_WORDS = 20
 #: Words of the prefix that chooses a window's group.
 PREFIX_WORDS = 5
-#: Text bytes whose windows make up one group.
-GROUP_BYTES = 12 << 20
+#: Text bytes whose windows make up one group, and how many of them a single window stands for
+#: when a prefix is too crowded for a group.
+GROUP_BYTES, CROWDED_BYTES = 12 << 20, 24
 
 _SPAN = "doc_id long, tag int, start int, stop int"
 _RUNS = ["docs", "tags", "places", "lengths"]
@@ -60,7 +62,39 @@ def _spans(marked: np.ndarray, at: np.ndarray, doc: np.ndarray) -> tuple[np.ndar
     return hit[first], at[hit[first]], at[hit[last]] + WINDOW_WORDS
 
 
-def _suffixes(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _frequent(least: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Anchored prefixes with at least ``least`` windows per text byte in a slice of documents."""
+    for batch in slices(batches):
+        texts = texts_of(batch.column("text"))
+        words = words_of(texts)
+        windows = np.maximum(np.diff(words.bounds) - WINDOW_WORDS + 1, 0)
+        if not windows.sum():
+            continue
+        hashes = hashes_of(texts.data, words.starts, words.ends)
+        prefix = _anchors(window_hashes(hashes, PREFIX_WORDS), WINDOW_WORDS - PREFIX_WORDS + 1)[ranges(words.bounds[:-1], windows)]
+        run = np.flatnonzero(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
+        names, back = np.unique(prefix[run], return_inverse=True)
+        count = np.bincount(back, np.diff(np.append(run, len(prefix)))).astype(np.int64)
+        many = count >= least * len(texts.data)
+        yield pa.RecordBatch.from_arrays([pa.array(names[many].view(np.int64)), pa.array(count[many])], ["prefix", "windows"])
+
+
+def crowded_prefixes(documents: DataFrame, size: int, most: int) -> np.ndarray:
+    """All prefixes that anchor more than ``most`` windows in ``size`` bytes of text, sorted.
+
+    Slices leave out prefixes with less than half of their share of ``most``. What
+    is left out adds up to less than half, so the other half tells. Prefixes with
+    fewer windows, but more than half of ``most``, may be among the result.
+    """
+    if size < 2 * most:  # a word and the space after it take two bytes
+        return np.zeros(0, np.uint64)
+    found = (
+        documents.select("text").mapInArrow(partial(_frequent, most / 2 / size), "prefix long, windows long")
+        .groupBy("prefix").agg(F.sum("windows").alias("windows")).where(F.col("windows") > most / 2).collect())
+    return np.sort(np.array([r["prefix"] for r in found], np.int64).view(np.uint64))
+
+
+def _suffixes(parts: int, crowded: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows grouped by anchored prefix, and repeats found within a slice of documents."""
     schema = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("tag", pa.int32()), ("start", pa.int32()),
                         ("stop", pa.int32())] + [(x, pa.binary()) for x in [*_RUNS, "paths"]])
@@ -92,11 +126,12 @@ def _suffixes(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
         kept = np.flatnonzero(new)
         fresh = np.ones(len(kept), bool)
-        fresh[1:] = (np.diff(kept) > 1) | (np.diff(prefix[kept]) != 0) | (np.diff(doc[kept]) != 0)
+        alone = np.isin(prefix[kept], crowded)
+        fresh[1:] = alone[1:] | (np.diff(kept) > 1) | (np.diff(prefix[kept]) != 0) | (np.diff(doc[kept]) != 0)
         run = np.flatnonzero(fresh)
         length = np.diff(np.append(run, len(kept)))
         # The lowest of several hashes is itself low, so it is spread before it chooses a part.
-        part = (mixed(prefix[kept[run]]) >> np.uint64(32)).astype(np.int64) % parts
+        part = (mixed(np.where(alone[run], path[kept[run]], prefix[kept[run]])) >> np.uint64(32)).astype(np.int64) % parts
         order = np.argsort(part, kind="stable")
         run, length, part = run[order], length[order], part[order]
         code = path[kept][ranges(run, length)]
@@ -162,7 +197,7 @@ def _tag() -> Column:
     return F.xxhash64("text").bitwiseAND(0x7FFFFFFF).cast("int")
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Takes out words that lie in 20 consecutive words seen earlier.
 
     Earlier means in a document of smaller ``doc_id`` or further ahead in the
@@ -172,15 +207,17 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     names, or ``spans`` or ``tag``, are replaced or left out. A null text has no
     words. A row without doc_id counts as earlier than all others. Rows that
     repeat a row exactly are one document, so they lose nothing to each other.
+    ``group_bytes`` of text are compared in one task.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
     documents = documents.drop("n_words", "n_removed", "kept_words", "spans", "tag")
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_FIRST))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    crowded = crowded_prefixes(documents, size, group_bytes // CROWDED_BYTES)
     spans = (
         documents.select(order.alias("doc_id"), _tag().alias("tag"), "text")
-        .mapInArrow(partial(_suffixes, size // GROUP_BYTES + 1), _SENT)
+        .mapInArrow(partial(_suffixes, size // group_bytes + 1, crowded), _SENT)
         .groupBy("part").applyInPandas(_repeats, _SPAN))
     spans = saved(spans.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
 

@@ -104,6 +104,23 @@ def test_different_windows_around_one_phrase_are_no_repeats(spark):
     assert repeated_spans.without_repeats(rows).agg(F.sum("n_removed")).first()[0] == 0
 
 
+def test_windows_around_one_phrase_are_dealt_out(spark):
+    rows = around_one_phrase(2_000)
+    rows += [(i + 2_000, f"{text} end") for i, text in rows[:100]]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    size = sum(len(text) for _, text in rows)
+    crowded = repeated_spans.crowded_prefixes(table, size, 5_000)
+    assert len(crowded) == 1
+    batch = pa.RecordBatch.from_pydict({"doc_id": [i for i, _ in rows], "tag": pa.array([0] * len(rows), pa.int32()), "text": [t for _, t in rows]})
+    sent = defaultdict(int)
+    for out in repeated_spans._suffixes(8, crowded, iter([batch])):
+        for part, paths in zip(out.column("part").to_pylist(), out.column("paths").to_pylist(), strict=True):
+            sent[part] += len(paths or b"")
+    assert max(sent.values()) < 1.2 * sum(sent.values()) / 8
+    got = repeated_spans.without_repeats(table, size // 8).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_words"]) for r in got} == without_seen_windows(rows)
+
+
 @pytest.mark.parametrize("items", [[], ["short one", None, ""], ["a b c"]])
 def test_contamination_matches_brute_force(spark, corpus, items):
     longest = max((r["text"] for r in corpus.collect() if r["text"] and "\n" in r["text"]), key=len)
