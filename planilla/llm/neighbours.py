@@ -3,7 +3,10 @@
 Each of several curves orders all vectors by the Hilbert key of a projection of
 their own, moved by a random shift. The orders are numbered over range
 partitions and cut into windows of equal size. A query is compared with its own
-window and both neighbouring ones on every curve, and the best of all are kept.
+window and the nearest ones on both sides on every curve, and the best of all are
+kept. How many windows that takes is measured: for some of the queries the true
+neighbours are found among all vectors, and the reach grows until enough of them
+lie within it. Where this comes to as many windows as there are, all are searched.
 Equal vectors are one point of the index, however many there are.
 """
 
@@ -25,6 +28,9 @@ from planilla.operators.numbering import number_within
 CURVES, WINDOW = 8, 4096
 #: Coordinates of a projection and bits of each.
 AXES, BITS = 12, 5
+#: Share of true neighbours to be found, and queries on which it is measured. The share is
+#: above 0.9 by more than what the choice of queries can make out.
+RECALL, MEASURED = 0.95, 200
 #: Vectors from which the grid's position and size are taken, at most.
 SAMPLE = 4096
 
@@ -61,6 +67,28 @@ def _nearest(k: int, group: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(found) if found else pd.DataFrame({"query": [], "point": [], "score": []})
 
 
+def _true_nearest(k: int, queries: pd.DataFrame, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The ``k`` points of each batch that are nearest to each of ``queries``."""
+    for batch in batches:
+        yield _nearest(k, pd.concat([batch.assign(asks=False), queries.assign(asks=True)], ignore_index=True))
+
+
+def _reach(points: DataFrame, placed: DataFrame, asked: DataFrame, k: int) -> int:
+    """How many windows to each side hold RECALL of the true neighbours of some queries."""
+    some = asked.select(F.col("query").alias("point")).distinct().orderBy(F.xxhash64("point")).limit(MEASURED)
+    queries = points.select("point", "vector").join(F.broadcast(some), "point").toPandas()
+    best = Window.partitionBy("query").orderBy("score", "point")
+    true = (
+        points.select("point", "vector").mapInPandas(partial(_true_nearest, k + 1, queries), "query long, point long, score double")
+        .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1).where("query <> point").select("query", "point"))
+    true = F.broadcast(saved(true))
+    away = (
+        placed.join(true, "point").select("curve", "query", "point", F.col("window").alias("there"))
+        .join(placed.join(F.broadcast(some), "point").select("curve", F.col("point").alias("query"), "window"), ["curve", "query"])
+        .groupBy("query", "point").agg(F.min(F.abs(F.col("window") - F.col("there"))).alias("away")).toPandas()["away"])
+    return max(1, int(np.quantile(away, RECALL, method="higher"))) if len(away) else 1
+
+
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, curves: int = CURVES, window: int = WINDOW) -> DataFrame:
     """The ``k`` nearest other vectors found for each row that ``queries`` selects.
 
@@ -69,7 +97,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, curves: int = CURV
     equally near vectors the smaller id comes first. Rows without id and vectors
     that are null, zero or hold null or non-finite components take no part, nor
     do those of another length than most. A repeated row counts once. Up to
-    ``window`` distinct vectors, the result is exact.
+    ``3 * curves * window`` distinct vectors, the result is exact.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("vector"),
                           queries.alias("asks")).where("vec_id is not null").where(_usable(F.col("vector")))
@@ -84,6 +112,9 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, curves: int = CURV
     asked = saved(rows.where("asks").select(F.col("vec_id").alias("query_id"), "vector").join(points, "vector")
                   .select("query_id", F.col("point").alias("query")))
 
+    windows = -(-points.count() // window)
+    if windows <= 3 * curves:
+        curves = 1
     sample = np.array([r["vector"] for r in points.orderBy(F.xxhash64("point"), "point").limit(SAMPLE).select("vector").collect()], float)
     sample = sample.reshape(len(sample), length["n"] if length else 1)
     random = np.random.default_rng(7)
@@ -97,9 +128,13 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, curves: int = CURV
 
     places = points.select("point", "vector").mapInPandas(partial(_keys, turns, low, cell), "curve int, key long, point long")
     window_of = ((F.col("at") - 1) / window).cast("long")
-    placed = number_within(places, "curve", ["key", "point"], "at").select("curve", "point", window_of.alias("window"))
+    placed = saved(number_within(places, "curve", ["key", "point"], "at").select("curve", "point", window_of.alias("window")))
+    reach = _reach(points, placed, asked, k) if curves > 1 else windows
+    if (2 * reach + 1) * curves >= windows:
+        placed, reach = placed.where("curve = 0"), windows
+    near = F.sequence(F.greatest(F.lit(0), F.col("window") - reach), F.least(F.lit(max(windows - 1, 0)), F.col("window") + reach))
     searches = placed.join(asked.select(F.col("query").alias("point")).distinct(), "point", "left_semi").select(
-        "curve", "point", F.explode(F.array(*[F.col("window") + i for i in (-1, 0, 1)])).alias("window"), F.lit(True).alias("asks"))
+        "curve", "point", F.explode(near).alias("window"), F.lit(True).alias("asks"))
     found = (
         placed.withColumn("asks", F.lit(False)).unionByName(searches)
         .join(points.select("point", "vector"), "point")

@@ -90,3 +90,12 @@ def test_neighbours(spark):
         assert got.pop(query) == [(i, d) for d, i in near]
     assert not got
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_neighbours_in_many_windows(spark):
+    vectors = np.random.default_rng(6).normal(size=(6000, 24))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, F.col("vec_id") % 50 == 0, window=40).select("query_id", "vec_id").collect()
+    true = {(q, int(i)) for q in range(0, 6000, 50) for i in np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(got) == len(true)
+    assert len(true & {tuple(r) for r in got}) >= 0.9 * len(true)
