@@ -17,6 +17,9 @@ from planilla.llm.repeated_spans import without_repeats
 from planilla.llm.storage import saved, small
 from planilla.llm.toxicity import toxicity_scores
 
+#: Documents are near duplicates if they share 80% of their runs of so many words.
+SHINGLE_WORDS = 5
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not among ``rejected``; a document without id stays."""
@@ -32,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    return _without(docs, near_duplicates(docs, SHINGLE_WORDS).where("not kept"))
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

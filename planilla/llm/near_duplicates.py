@@ -1,6 +1,6 @@
 """Near-duplicate documents by SetSketch registers.
 
-A document's set holds its distinct runs of four words. Each set gets a row of
+A document's set holds its distinct runs of a few words. Each set gets a row of
 registers: the minimum of one exponential variable per member, cut to powers of
 a base close to one. Equal registers are as likely as the sets are similar, so
 documents that agree on a band of registers become candidates. The likelihood
@@ -30,6 +30,7 @@ from planilla.llm.components import components
 from planilla.llm.storage import saved, small
 from planilla.llm.words import LOWER, Texts, hashes_of, mixed, slices, texts_of, window_hashes, words_of
 
+#: Words of a run, unless a caller asks for another length.
 SHINGLE_WORDS = 4
 #: Sets are linked if 100 * shared members >= SIMILAR_PERCENT * all members.
 SIMILAR_PERCENT = 80
@@ -53,18 +54,18 @@ _FACTORS = _random.integers(0, 2**32, FINE_REGISTERS, dtype=np.uint32) | np.uint
 _TERMS = _random.integers(0, 2**32, FINE_REGISTERS, dtype=np.uint32)
 
 
-def shingle_sets(texts: Texts) -> Iterator[np.ndarray]:
-    """Each text's sorted distinct hashes of four words, A-Z lower-cased.
+def shingle_sets(texts: Texts, length: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    """Each text's sorted distinct hashes of ``length`` words, A-Z lower-cased.
 
     A text of fewer words gives one hash of them all, a text without words none.
     """
     texts = Texts(LOWER[texts.data], texts.offsets)
     words = words_of(texts)
     hashes = hashes_of(texts.data, words.starts, words.ends)
-    runs = window_hashes(hashes, SHINGLE_WORDS)
+    runs = window_hashes(hashes, length)
     for first, after in zip(words.bounds[:-1], words.bounds[1:], strict=True):
-        if after - first >= SHINGLE_WORDS:
-            yield np.unique(runs[first : after - SHINGLE_WORDS + 1])
+        if after - first >= length:
+            yield np.unique(runs[first : after - length + 1])
         else:
             yield window_hashes(hashes[first:after], int(after - first)) if after > first else hashes[:0]
 
@@ -86,10 +87,10 @@ def registers_of(smallest: np.ndarray) -> np.ndarray:
     return np.clip(1 + np.floor(np.log(RATE / minima) / np.log(BASE)), 0, 65535).astype(np.uint16)
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sizes, names, low = [], [], []
-        for members in shingle_sets(texts_of(batch.column("text"))):
+        for members in shingle_sets(texts_of(batch.column("text")), length):
             sizes.append(len(members))
             names.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest())
             low.append(_smallest(members))
@@ -100,10 +101,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "set_id", "registers"])
 
 
-def _fine_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fine_sketch(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The longer register row of each text, and its set's size."""
     for batch in slices(batches):
-        sets = list(shingle_sets(texts_of(batch.column("text"))))
+        sets = list(shingle_sets(texts_of(batch.column("text")), length))
         rows = registers_of(np.array([_smallest(members, FINE_REGISTERS) for members in sets]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(members) for members in sets], pa.int64()),
@@ -218,11 +219,11 @@ def _likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pairs.loc[guess >= LEAST_ESTIMATE, ["a", "b"]]
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for batch in slices(iter([whole]), "text_a", 1 << 20):
-            sets = zip(shingle_sets(texts_of(batch.column("text_a"))),
-                       shingle_sets(texts_of(batch.column("text_b"))), strict=True)
+            sets = zip(shingle_sets(texts_of(batch.column("text_a")), length),
+                       shingle_sets(texts_of(batch.column("text_b")), length), strict=True)
             linked = []
             for one, other in sets:
                 shared = len(np.intersect1d(one, other, assume_unique=True))
@@ -231,7 +232,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+def _confirmed(length: int, pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     size = classes.select("rep", F.col("n_shingles").alias("size"), "registers")
     likely = saved(
@@ -242,11 +243,11 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> Da
     texts = documents.toDF("rep", "text")
     return saved(
         likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        .select("a", "b", "text_a", "text_b").mapInArrow(_similar, _PAIR))
+        .select("a", "b", "text_a", "text_b").mapInArrow(partial(_similar, length), _PAIR))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Groups documents that share at least 80% of their runs of four words.
+def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Groups documents that share at least 80% of their runs of ``shingle_words`` words.
 
     Reads ``doc_id`` (an integer) and ``text``; other columns play no part.
     Returns, per row, ``doc_id``, ``n_shingles`` (the set's size),
@@ -258,7 +259,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = saved(documents.mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_id binary, registers binary"))
+        partial(_sketch, shingle_words), "doc_id long, n_shingles long, set_id binary, registers binary"))
     classes = saved(
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
         .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"),
@@ -289,18 +290,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             small(saved(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
                         .union(crowds.select("rep")).distinct())), "doc_id", "left_semi")
         .distinct())
-    links = _confirmed(pairs, classes, involved)
+    links = _confirmed(shingle_words, pairs, classes, involved)
     parts = components(links)
     for partners in () if crowds.isEmpty() else (FIRST_PARTNERS, None):
         again = crowds.select("rep").distinct() if partners else saved(
             involved.join(crowds.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-            .mapInArrow(_fine_sketch, "rep long, n_shingles long, fine binary"))
+            .mapInArrow(partial(_fine_sketch, shingle_words), "rep long, n_shingles long, fine binary"))
         placed = crowds.join(
             again.join(parts.withColumnRenamed("node", "rep"), "rep", "left")
             .withColumn("component", F.coalesce("component", "rep")), "rep")
         rest = saved(placed.groupBy(*block).applyInPandas(partial(_open_pairs, partners), _PAIR).distinct()
                      .join(pairs, ["a", "b"], "left_anti"))
-        more = _confirmed(rest, classes, involved)
+        more = _confirmed(shingle_words, rest, classes, involved)
         if not more.isEmpty():
             links = links.union(more)
             parts = components(links)

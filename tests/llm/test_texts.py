@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from planilla.llm import contamination, near_duplicates, packing, repeated_spans, token_files, tokens
@@ -38,6 +39,14 @@ def test_near_duplicates_match_brute_force(corpus):
     assert [(r["component_id"], r["kept"]) for r in got if r["doc_id"] is None] == [(None, True)]
 
 
+def test_scattered_edits_are_judged_by_five_words_in_the_pipeline(spark):
+    words = [f"w{i}" for i in range(400)]
+    edited = [f"{w}x" if i % 40 == 20 else w for i, w in enumerate(words)]  # 82% of four-word runs are shared, 78% of five
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join(words))], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {1}
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 2}
+
+
 def test_likelihood_estimates_similarity():
     rng = np.random.default_rng(1)
     members = rng.integers(0, 2**63, 3000).astype(np.uint64)
