@@ -59,7 +59,7 @@ def kernel(seen: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         bits = np.packbits(presence(batch.column("text")), axis=1)
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([x.tobytes() for x in bits])], ["lang", "runs"])
+        yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("place"), pa.array([x.tobytes() for x in bits])], ["lang", "place", "runs"])
 
 
 def fit(seen: np.ndarray, labels: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -87,19 +87,20 @@ def _predict(names: list[str], landmarks: np.ndarray, weights: np.ndarray, batch
 def predicted_languages(documents: DataFrame) -> DataFrame:
     """Predicts each text's language among those that ``lang`` names.
 
-    Learns from up to TEXTS texts per language, chosen by a hash of the id, of
+    Learns from up to TEXTS texts with letters per language, chosen by a hash of the id, of
     documents outside fold 1 of three. Returns, per row, ``doc_id``,
     ``held_out`` (whether it is in fold 1), ``lang_pred`` and ``score`` (0 to
     1). A text that is null or has no letter is ``und`` with score 0, and so is
     every text if no language is known.
     """
-    learn = documents.where((remainder(3) != 1) & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    learn = documents.where((remainder(3) != 1) & F.col("lang").isNotNull() & letters)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = learn.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= TEXTS)
     sample = (
         learn.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
-        .select("lang", "text").mapInArrow(_packed, "lang string, runs binary").toPandas().sort_values(["lang", "runs"]))
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+        .select("lang", F.xxhash64("doc_id").alias("place"), "text").mapInArrow(_packed, "lang string, place long, runs binary")
+        .toPandas().sort_values(["lang", "place", "runs"]))
     texts = documents.select("doc_id", "text", letters.alias("letters"))
     if len(sample):
         seen = np.unpackbits(np.frombuffer(b"".join(sample["runs"]), np.uint8).reshape(len(sample), -1), axis=1).astype(bool)

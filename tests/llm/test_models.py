@@ -58,6 +58,14 @@ def test_languages(spark, data_root, corpus, nothing):
     assert languages.predicted_languages(nothing).count() == 0
 
 
+def test_languages_beside_many_empty_texts(spark):
+    words = {"de": "der hund und die katze schlafen nicht", "en": "the dog and that cat sleep with them"}
+    rows = [(2 * i + j, "" if i % 3 == 0 else f"{text} {i}", lang) for i in range(300) for j, (lang, text) in enumerate(words.items())]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = languages.predicted_languages(table).join(table, "doc_id").where("text <> ''")
+    assert found.where("lang <> lang_pred").count() == 0
+
+
 def test_archives(spark, scratch):
     long = "<p>ü</p>" * 200
     rows = [(1, "http://a.example/", long), (2, None, long), (9, "http://b.example/\r\nX: y", long), (4, "u", "short"),
