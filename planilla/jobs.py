@@ -29,9 +29,13 @@ from planilla.operators.numbering import order_report as sort_report
 from planilla.plans import analytics as AN
 from planilla.plans import audits as AU
 from planilla.plans import declaration as D
+from planilla.plans import filing as FI
+from planilla.plans import people as PE
+from planilla.plans import statements as ST
 from planilla.plans import timeline as TL
 from planilla.sources import inputs as IN
 from planilla.sources import sinks as SK
+from planilla.streaming import alerts as AL
 
 # The instant after which a payslip counts as recalculated for the rerun list.
 DEFAULT_RECALCULATED_AFTER = dt.datetime(2025, 1, 1)
@@ -89,8 +93,7 @@ def declaration_report(spark: SparkSession, path: str) -> DataFrame:
     out = work_folder(spark, "declaration")
     report = D.build_report(_inputs(spark, path))
     SK.write_report(report, out, mode="append")
-    # Reading back moves the partition column last; restore the layout order.
-    return SK.read_report(spark, out).select(*report.columns)
+    return SK.read_report(spark, out, report.schema)
 
 
 def declaration_report_corrected(spark: SparkSession, path: str) -> DataFrame:
@@ -99,16 +102,47 @@ def declaration_report_corrected(spark: SparkSession, path: str) -> DataFrame:
 
 
 def declaration_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered row set of the declaration."""
-    return D.declaration_lines(_inputs(spark, path))
+    """The numbered row set of the declaration, written by request and read back.
+
+    The requests that give no declaration are written beside it, with the reason.
+    """
+    inp, out = _inputs(spark, path), work_folder(spark, "lines")
+    lines = D.declaration_lines(inp)
+    SK.write_report(lines, f"{out}/by-batch")
+    D.failed_batches(inp).write.parquet(f"{out}/failed")
+    return SK.read_report(spark, f"{out}/by-batch", lines.schema)
 
 
 def failed_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Requests that give no declaration, with the reason: a decoding error, or a
-    national id without a hyphen on one of the batch's lines."""
+    """Requests that give no declaration, with the reason: a decoding error, a national
+    id without a hyphen, or a pension-fund code that is no number."""
     return D.failed_batches(_inputs(spark, path))
 
 
+def declaration_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each request's declaration as one delimited text file; returns the files' lines."""
+    inp = _inputs(spark, path)
+    lines = FI.declaration_text(D.build_report(inp)).checkpoint()  # written and returned
+    valid = R.valid_requests(_requests(inp)).select("bpronro").collect()  # one id per request
+    SK.replace_text_files(lines, work_folder(spark, "declaration-files"), [r["bpronro"] for r in valid])
+    return lines
+
+
+def declaration_prefiling_check(spark: SparkSession, path: str) -> DataFrame:
+    """What is wrong with each declaration line before it is filed."""
+    return FI.prefiling_problems(D.build_report(_inputs(spark, path)))
+
+
+def declaration_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    """What payroll holds against what the declaration adds up to, per request and money column."""
+    return FI.reconciliation(_inputs(spark, path))
+
+
+def rectification_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Lines and amounts in which a repeated declaration differs from the earlier one of the same runs."""
+    return FI.rectification_changes(_inputs(spark, path))
+
+
 def load_payroll_inputs(spark: SparkSession, path: str) -> DataFrame:
     """Row and rejection counts per table; rejected rows go to a quarantine folder."""
     _, counts = IN.load_payroll_inputs(spark, path, work_folder(spark, "quarantine"))
@@ -458,6 +492,54 @@ def employee_income_history(spark: SparkSession, path: str) -> DataFrame:
     return AN.employee_income_history(inp.cabliq, inp.proceso, inp.acu_liq)
 
 
+def unusual_pay_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Months in which an employee's income changed far more than it usually does."""
+    return AN.unusual_pay_changes(employee_income_history(spark, path))
+
+
+def annual_contribution_statement(spark: SparkSession, path: str) -> DataFrame:
+    """Yearly taxable income and contributions per employee, each payslip counted once."""
+    return ST.annual_contribution_statement(_inputs(spark, path))
+
+
+def contribution_totals(spark: SparkSession, path: str) -> DataFrame:
+    """What each kind of institution is owed by company and month, with all subtotals."""
+    return ST.contribution_totals(_inputs(spark, path))
+
+
+def undeclared_employment_months(spark: SparkSession, path: str) -> DataFrame:
+    """Months in which someone was employed but no declaration has a line for them."""
+    return ST.undeclared_employment_months(_inputs(spark, path))
+
+
+def cost_centre_allocation(spark: SparkSession, path: str) -> DataFrame:
+    """All pay spread over the cost centres in which people worked, day by day."""
+    inp = _inputs(spark, path)
+    return AN.cost_centre_allocation(inp.cabliq, inp.proceso, inp.detliq, inp.his_estructura, inp.estr_cod)
+
+
+def layout_change_impact(spark: SparkSession, path: str) -> DataFrame:
+    """Slot amounts and codes that would change if repeated layout rules were removed."""
+    return AN.layout_change_impact(_inputs(spark, path))
+
+
+def duplicate_person_files(spark: SparkSession, path: str) -> DataFrame:
+    """Personnel files of people who have several because of a mistyped name, birth date or national id."""
+    return PE.duplicate_person_files(spark.read.schema(S.FICHA).parquet(table_path(path, "ficha")))
+
+
+def recalculation_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Payslips recalculated after their batch was declared, from both tables read as streams."""
+    folder = work_folder(spark, "alerts")
+    # A stream takes a single file only by a pattern.
+    requests, payslips = (table_path(path, t) + "*" for t in ("batch_proceso", "cabliq"))
+    query = AL.start_recalculation_alerts(
+        spark, requests, payslips, f"{folder}/out", f"{folder}/checkpoint", until_done=True
+    )
+    query.awaitTermination()
+    return AL.read_alerts(spark, f"{folder}/out")
+
+
 def late_payslips(spark: SparkSession, path: str) -> DataFrame:
     """Per run: payslips, late recalculations and the largest lag in days."""
     inp = _inputs(spark, path)

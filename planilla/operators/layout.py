@@ -14,10 +14,7 @@ from pyspark.sql import functions as F
 
 from planilla import schemas as S
 from planilla.functions import columns as C
-from planilla.operators.lines import CLASSIFY_LINES_SQL
 from planilla.operators.slots import (
-    WIDEN_AMOUNTS_SQL,
-    WIDEN_CODES_SQL,
     amount_column,
     code_column,
 )
@@ -42,18 +39,33 @@ def allowance_tranche_column() -> Column:
     return C.tranche_letter(A(18)).alias("TramoAsigFam")
 
 
+# An optional sign and digits with an optional decimal point; no exponent.
+_NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+
+
+def code_as_number(code: Column) -> Column:
+    """A code read as a decimal number, blanks around it ignored; NULL if it is none.
+
+    ``'05'`` is 5, while ``'1e3'`` and an empty code are no numbers. A number of
+    more than 15 digits before the point has no place in the declaration's money
+    type and is treated as none.
+    """
+    text = F.trim(code)
+    return F.when(text.rlike(_NUMBER_TEXT), text.try_cast(S.MONEY))
+
+
 def pension_fund_code_value() -> Column:
     """Amount slot 26, else code slot 26 read as a number, else 0.
 
     A zero amount wins over any code. A code that is not a number reads
     0 here; :func:`pension_fund_code_error` flags such rows, whose batches fail.
     """
-    return F.coalesce(A(26), Cd(26).try_cast(S.MONEY), F.lit(0).cast(S.MONEY)).cast(S.MONEY)
+    return F.coalesce(A(26), code_as_number(Cd(26)), F.lit(0).cast(S.MONEY)).cast(S.MONEY)
 
 
 def pension_fund_code_error() -> Column:
     """True where the pension-fund code must be read from a non-numeric code."""
-    return A(26).isNull() & Cd(26).isNotNull() & Cd(26).try_cast(S.MONEY).isNull()
+    return A(26).isNull() & Cd(26).isNotNull() & code_as_number(Cd(26)).isNull()
 
 
 # Amounts shown only on a payslip's primary line.
@@ -149,6 +161,20 @@ def plain_amount_exprs(indemnity_from_slot_33: bool = False) -> dict[str, Column
     return {name: C.zero_if_null(A(slot)) for name, slot in slots.items()}
 
 
+# The slot that each money column but the pension-fund code reads on a normal line.
+AMOUNT_COLUMN_SLOTS: dict[str, int] = (
+    PLAIN_AMOUNTS | PRIMARY_ONLY | LEAVE_ALTERNATE | {"AporTrabSeg": 101}
+)
+
+
+def amount_columns() -> dict[str, Column]:
+    """The declaration's money columns but the pension-fund code, for a line's ``orden``."""
+    return (
+        plain_amount_exprs() | primary_line_columns() | leave_line_columns()
+        | unemployment_insurance_columns()
+    )
+
+
 @dataclass(frozen=True)
 class Options:
     """Optional corrections of known defects of the declaration layout, all off by default.
@@ -314,74 +340,3 @@ def layout_columns(options: Options = Options()) -> list[Column]:
 def project_layout(df: DataFrame, options: Options = Options()) -> DataFrame:
     """Emit the 114 declaration columns in their fixed order."""
     return df.select(*layout_columns(options))
-
-
-def _line_slot_sql(columns: str) -> str:
-    """Movement lines joined with their batch employee's amount and code columns."""
-    return (
-        "SELECT l.bpronro, l.cliqnro, l.empleado, l.orden, l.fechadesde, l.fechahasta,\n"
-        + columns
-        + "\nFROM (" + CLASSIFY_LINES_SQL + ") l"
-        + "\nLEFT JOIN (" + WIDEN_AMOUNTS_SQL + ") a"
-        + "\n    ON a.bpronro = l.bpronro AND a.empleado IS NOT DISTINCT FROM l.empleado"
-        + "\nLEFT JOIN (" + WIDEN_CODES_SQL + ") c"
-        + "\n    ON c.bpronro = l.bpronro AND c.empleado IS NOT DISTINCT FROM l.empleado"
-    )
-
-
-# Reference SQL (DuckDB): the six amounts shown only on a payslip's normal line.
-PRIMARY_LINE_AMOUNTS_SQL = _line_slot_sql(",\n".join(
-    f"    CAST(CASE WHEN l.orden = 0 THEN coalesce(a.amount_{slot}, 0) ELSE 0 END"
-    f" AS DECIMAL(19, 4)) AS {name}"
-    for name, slot in PRIMARY_ONLY.items()
-))
-
-# Reference SQL (DuckDB): the six amounts that leave lines read from slot + 2000.
-LEAVE_LINE_AMOUNTS_SQL = _line_slot_sql(",\n".join(
-    f"    CAST(coalesce(CASE WHEN l.orden = 3 THEN a.amount_{slot + 2000}"
-    f" ELSE a.amount_{slot} END, 0) AS DECIMAL(19, 4)) AS {name}"
-    for name, slot in LEAVE_ALTERNATE.items()
-))
-
-# Reference SQL (DuckDB): unemployment insurance gated by regime and line type.
-UNEMPLOYMENT_INSURANCE_SQL = _line_slot_sql("""
-    CAST(CASE WHEN (upper(rtrim(c.code_11)) = 'IPS'
-                    AND coalesce(CASE WHEN l.orden = 3 THEN a.amount_2100 ELSE a.amount_100 END, 0) <> 0)
-                   OR l.orden = 3
-              THEN coalesce(CASE WHEN l.orden = 3 THEN a.amount_2100 ELSE a.amount_100 END, 0)
-              ELSE 0 END AS DECIMAL(19, 4)) AS RentTotImp,
-    CAST(CASE WHEN upper(rtrim(c.code_11)) = 'IPS'
-                   AND coalesce(CASE WHEN l.orden = 3 THEN a.amount_2100 ELSE a.amount_100 END, 0) <> 0
-              THEN coalesce(a.amount_101, 0) ELSE 0 END AS DECIMAL(19, 4)) AS AporTrabSeg,
-    CAST(CASE WHEN (upper(rtrim(c.code_11)) = 'IPS'
-                    AND coalesce(CASE WHEN l.orden = 3 THEN a.amount_2100 ELSE a.amount_100 END, 0) <> 0)
-                   OR l.orden = 3
-              THEN coalesce(CASE WHEN l.orden = 3 THEN a.amount_2102 ELSE a.amount_102 END, 0)
-              ELSE 0 END AS DECIMAL(19, 4)) AS AporEmpSeg""")
-
-# Reference SQL (DuckDB): the family-allowance tranche letter per batch employee.
-ALLOWANCE_TRANCHE_SQL = (
-    "SELECT bpronro, empleado, CASE amount_18 WHEN 1 THEN 'A' WHEN 2 THEN 'B' WHEN 3 THEN 'C'"
-    " ELSE 'D' END AS TramoAsigFam FROM (" + WIDEN_AMOUNTS_SQL + ")"
-)
-
-# Reference SQL (DuckDB): the code columns with their defaults.
-CODE_COLUMNS_SQL = (
-    "SELECT bpronro, empleado, "
-    + ", ".join(
-        (f"code_{slot} AS {name}" if default is None
-         else f"coalesce(code_{slot}, '{default}') AS {name}")
-        for name, (slot, default) in CODE_COLUMNS.items()
-    )
-    + ", coalesce(substr(code_37, 1, 40), '') AS PuesTrabPesado FROM (" + WIDEN_CODES_SQL + ")"
-)
-
-# Reference SQL (DuckDB): the ungated amount columns, zero for missing.
-PLAIN_AMOUNT_COLUMNS_SQL = (
-    "SELECT bpronro, empleado, "
-    + ", ".join(
-        f"CAST(coalesce(amount_{slot}, 0) AS DECIMAL(19, 4)) AS {name}"
-        for name, slot in PLAIN_AMOUNTS.items()
-    )
-    + " FROM (" + WIDEN_AMOUNTS_SQL + ")"
-)

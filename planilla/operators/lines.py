@@ -19,7 +19,12 @@ _TOKEN = r"^-?[0-9]+$"
 
 
 def requested_runs(requests: DataFrame) -> DataFrame:
-    """One row per valid batch and distinct run id named in its run list.
+    """One row per valid batch and distinct run id named in its run list."""
+    return named_runs(valid_requests(requests), "bpronro").distinct()
+
+
+def named_runs(requests: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each request with every distinct run id that its run list names.
 
     Only tokens that are the plain decimal text of an integer can name a run:
     ``'1'`` names run 1, while ``'01'`` or ``' 1'`` name nothing.
@@ -27,12 +32,10 @@ def requested_runs(requests: DataFrame) -> DataFrame:
     tok = F.col("token")
     as_id = F.when(tok.rlike(_TOKEN), tok.try_cast("bigint"))
     return (
-        valid_requests(requests)
-        .select("bpronro", F.explode(F.array_distinct("procesos")).alias("token"))
-        .select("bpronro", as_id.alias("pronro"), tok)
+        requests.select(*columns, F.explode(F.array_distinct("procesos")).alias("token"))
+        .select(*columns, as_id.alias("pronro"), tok)
         .where(F.col("pronro").isNotNull() & (F.col("pronro").cast("string") == tok))
-        .select("bpronro", "pronro")
-        .distinct()
+        .select(*columns, "pronro")
     )
 
 
@@ -171,47 +174,3 @@ LEFT JOIN fases f ON f.empleado = p.empleado
     AND f.altfec BETWEEN pr.profecini AND pr.profecfin
 GROUP BY p.bpronro, p.cliqnro, p.pronro, p.empleado
 """
-
-# Common table (DuckDB) ``leave_lines``: each payslip's leaves with an end inside the
-# run period, cut to the period.
-LEAVE_LINES_CTE = """
-leave_lines AS (
-    SELECT r.bpronro, r.cliqnro, r.pronro, r.empleado, x.emp_licnro,
-        greatest(x.elfechadesde, r.first_day) AS fechadesde,
-        least(x.elfechahasta, r.last_day) AS fechahasta
-    FROM (SELECT pay.*, proceso.profecini AS first_day, proceso.profecfin AS last_day
-          FROM pay JOIN proceso USING (pronro)) r
-    JOIN emp_lic x USING (empleado)
-    WHERE len(list_filter([x.elfechadesde, x.elfechahasta],
-                          lambda day: day >= r.first_day AND day <= r.last_day)) > 0
-)
-"""
-
-# Reference SQL (DuckDB): leaves starting or ending inside the run period, clipped.
-LEAVE_SEGMENTS_SQL = REQUESTS_SQL_CTE + "," + LEAVE_LINES_CTE + """
-SELECT bpronro, cliqnro, emp_licnro, pronro, empleado, 3::INTEGER AS orden, fechadesde, fechahasta
-FROM leave_lines
-"""
-
-# Reference SQL (DuckDB): payslip lines followed by leave lines, with line type.
-CLASSIFY_LINES_SQL = REQUESTS_SQL_CTE + """
-, marked AS (
-    SELECT p.bpronro, p.cliqnro, p.pronro, p.empleado,
-        CAST(CASE WHEN min(f.altfec) IS NULL THEN 0 ELSE 1 END AS INTEGER) AS orden,
-        min(f.altfec) AS fechadesde, CAST(NULL AS TIMESTAMP) AS fechahasta
-    FROM pay p
-    LEFT JOIN proceso pr ON pr.pronro = p.pronro
-    LEFT JOIN fases f ON f.empleado = p.empleado
-        AND f.altfec BETWEEN pr.profecini AND pr.profecfin
-    GROUP BY p.bpronro, p.cliqnro, p.pronro, p.empleado
-),
-""" + LEAVE_LINES_CTE + """,
-all_lines AS (
-    SELECT * FROM marked
-    UNION ALL
-    SELECT bpronro, cliqnro, pronro, empleado, 3::INTEGER, fechadesde, fechahasta FROM leave_lines
-)
-SELECT *, CAST(CASE WHEN orden = 0 THEN 0 ELSE 1 END AS INTEGER) AS TipoDeLinea,
-    orden AS CodmovPer
-FROM all_lines
-"""

@@ -7,6 +7,7 @@ history, recalculation lag and approximate statistics.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from planilla import schemas as S
 from planilla.operators import layout as LY
 from planilla.operators import slots as SL
-from planilla.operators.lines import SELECT_PAYSLIPS_SQL
-from planilla.operators.requests import ROUTE_LAYOUT_SQL, REQUESTS_SQL_CTE, valid_requests
-from planilla.operators.slots import SUM_SLOT_AMOUNTS_SQL, WIDEN_AMOUNTS_SQL, WIDEN_CODES_SQL
-from planilla.plans.audits import DROPPED_PAYSLIPS_AUDIT_SQL
-from planilla.plans.declaration import DECLARATION_LINES_SQL
+from planilla.operators.lines import select_payslips
+from planilla.operators.requests import (
+    REQUESTS_SQL_CTE,
+    decode_requests,
+    layout_rules,
+    valid_requests,
+)
+from planilla.sources.inputs import Inputs
 
 
 def slot_of(amounts: DataFrame, slot: int) -> DataFrame:
@@ -198,6 +202,121 @@ def employee_income_history(
     return out.select("empleado", "month", "income", "prev_income", change.alias("change"))
 
 
+def unusual_pay_changes(
+    history: DataFrame, least_months: int = 12, spreads: float = 5
+) -> DataFrame:
+    """Months whose change of income lies far from the employee's usual change.
+
+    ``history`` is :func:`employee_income_history`. ``usual`` is the median of
+    an employee's changes and ``spread`` the median distance from it; a month is
+    listed if its distance exceeds ``spreads`` times that. Employees with fewer
+    than ``least_months`` changes are left out. Both medians are kept as sums of
+    their two middle values, so that the test is exact.
+    """
+    changes = history.where("income IS NOT NULL AND prev_income IS NOT NULL").select(
+        "empleado", "month", "income", "prev_income",
+        (F.col("income") - F.col("prev_income")).cast(S.MONEY_SUM).alias("difference"),
+    )
+
+    def middle_two(values: Column) -> Column:
+        values, n = F.array_sort(values), F.size(values)
+        return F.get(values, F.floor((n - 1) / 2).cast("int")) + F.get(values, F.floor(n / 2).cast("int"))
+
+    # One list per employee, of as many months as the run calendar has at most.
+    lists = changes.groupBy("empleado").agg(
+        F.collect_list(F.struct("month", "income", "prev_income", "difference")).alias("m")
+    ).where(F.size("m") >= least_months)
+    usual = lists.withColumn("usual2", middle_two(F.transform("m", lambda x: x["difference"])))
+
+    def distance2(difference: Column) -> Column:
+        return F.abs(difference + difference - F.col("usual2"))
+
+    spread = usual.withColumn("spread4", middle_two(F.transform("m", lambda x: distance2(x["difference"]))))
+    far = F.filter("m", lambda x: distance2(x["difference"]) * 2 > F.col("spread4") * F.lit(decimal.Decimal(str(spreads))))
+    return spread.select("empleado", F.explode(far).alias("x"), "usual2", "spread4").select(
+        "empleado", "x.*", (F.col("usual2").cast("double") / 2).alias("usual"),
+        (F.col("spread4").cast("double") / 4).alias("spread"),
+    )
+
+
+def cost_centre_allocation(
+    cabliq: DataFrame, proceso: DataFrame, detliq: DataFrame, his_estructura: DataFrame,
+    estr_cod: DataFrame, structure_type: int = 6,
+) -> DataFrame:
+    """All pay spread evenly over its run's days, per company, month and cost centre.
+
+    A day goes to the greatest code of the person's cost centres valid at its
+    midnight, or to none. Days are counted inside each payslip's row, so a
+    payslip gives one row per month and cost centre, not one per day.
+    """
+    runs = proceso.where(F.col("profecini").isNotNull() & (F.col("profecfin") >= F.col("profecini"))).select(
+        "pronro", "empnro", F.to_date("profecini").alias("first"), F.to_date("profecfin").alias("last")
+    )
+    pay = detliq.groupBy("cliqnro").agg(F.sum("dlimonto").alias("pay"))
+    slips = (
+        cabliq.select("cliqnro", "pronro", "empleado").join(F.broadcast(runs), "pronro").join(pay, "cliqnro", "left")
+        .select("empleado", "empnro", "first", "last", F.coalesce(F.col("pay").cast("double"), F.lit(0.0)).alias("pay"))
+    )
+    centres = (
+        his_estructura.where(F.col("tenro") == structure_type)
+        .join(F.broadcast(estr_cod.where(F.col("nrocod").isNotNull())), "estrnro")
+        .groupBy(F.col("ternro").alias("empleado"))
+        .agg(F.collect_set(F.struct(
+            F.col("nrocod").alias("code"), F.col("htetdesde").alias("since"),
+            F.coalesce("htethasta", F.lit(S.OPEN_END).cast(S.TS)).alias("until"))).alias("centres"))
+    )
+    known = slips.where(F.col("empleado").isNotNull()).join(centres, "empleado", "left")
+    # Payslips without an employee have no cost centre and stay out of the join.
+    slips = known.unionByName(slips.where(F.col("empleado").isNull()), allowMissingColumns=True)
+
+    def on(day: Column) -> Column:
+        midnight = day.cast(S.TS)
+        valid = F.filter("centres", lambda c: midnight.between(c["since"], c["until"]))
+        return F.struct(F.trunc(day, "month").alias("month"), F.array_max(F.transform(valid, lambda c: c["code"])).alias("cost_centre"))
+
+    days = slips.withColumn("days", F.transform(F.sequence("first", "last"), on))
+    shares = days.select(
+        "empleado", "empnro", "pay", "days", F.explode(F.array_distinct("days")).alias("d")
+    ).select(
+        "empleado", "empnro", "d.*",
+        (F.col("pay") * F.size(F.filter("days", lambda x: x.eqNullSafe(F.col("d")))) / F.size("days")).alias("share"),
+    )
+    return shares.groupBy("empnro", "month", "cost_centre").agg(
+        F.countDistinct("empleado").alias("employees"), F.sum("share").alias("pay")
+    )
+
+
+def layout_change_impact(inputs: Inputs, proposed: DataFrame | None = None) -> DataFrame:
+    """Slot amounts and codes that a proposed rule table would change, per batch employee.
+
+    ``proposed`` has the form of ``confrep``; by default it is ``confrep`` with
+    each fully repeated rule kept once. Only slots whose rules differ can
+    change, so only their facts are read into the comparison.
+    """
+    proposed = inputs.confrep.distinct() if proposed is None else proposed
+    rule = ("repnro", "confnrocol", "conftipo", "confval", "confval2")
+    signed = inputs.confrep.select(*rule, F.lit(1).alias("n")).unionByName(proposed.select(*rule, F.lit(-1).alias("n")))
+    touched = F.broadcast(
+        signed.groupBy(*rule).agg(F.sum("n").alias("n")).where("n <> 0").select("repnro", "confnrocol").distinct()
+    )
+    requests = decode_requests(inputs.batch_proceso)
+    payslips = select_payslips(inputs.cabliq, requests)
+    key = ["bpronro", "empleado", "confnrocol"]
+    found = []
+    for side, table in (("before", inputs.confrep), ("after", proposed)):
+        rules = layout_rules(table.join(touched, ["repnro", "confnrocol"], "left_semi"), requests)
+        amounts = SL.sum_slot_amounts(SL.slot_amount_rows(payslips, inputs.detliq, inputs.acu_liq, rules))
+        codes = SL.max_slot_codes(SL.slot_code_rows(payslips, requests, rules, inputs.his_estructura, inputs.estr_cod))
+        found += [amounts.withColumnRenamed("valor", f"{side}_amount"), codes.withColumnRenamed("valor", f"{side}_code")]
+    rows = found[0]
+    for more in found[1:]:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    values = ("before_amount", "after_amount", "before_code", "after_code")
+    return rows.groupBy(*key).agg(*[F.max(v).alias(v) for v in values]).where(
+        ~F.col("before_amount").eqNullSafe(F.col("after_amount")) | ~F.col("before_code").eqNullSafe(F.col("after_code"))
+    )
+
+
 def late_payslips(cabliq: DataFrame, proceso: DataFrame, late_days: int = 30) -> DataFrame:
     """Per run: payslips, those calculated more than ``late_days`` after close, max lag."""
     joined = cabliq.select("pronro", "cliqfec").join(
@@ -277,20 +396,6 @@ FROM cabliq c JOIN proceso p ON p.pronro = c.pronro
 GROUP BY c.pronro
 """
 
-# Reference SQL (DuckDB): per batch and slot, total and employees with a value.
-BATCH_SLOT_TOTALS_SQL = (
-    "SELECT bpronro, confnrocol, CAST(sum(valor) AS DECIMAL(29, 4)) AS total, "
-    "count(valor) AS employees FROM (" + SUM_SLOT_AMOUNTS_SQL + ") GROUP BY bpronro, confnrocol"
-)
-
-# Reference SQL (DuckDB): the ten highest slot-10 totals per batch.
-TOP_EARNERS_PER_BATCH_SQL = (
-    "SELECT bpronro, CAST(rank AS INTEGER) AS rank, empleado, valor FROM ("
-    "SELECT bpronro, empleado, valor, row_number() OVER ("
-    "PARTITION BY bpronro ORDER BY valor DESC, empleado ASC) AS rank FROM ("
-    + SUM_SLOT_AMOUNTS_SQL + ") WHERE confnrocol = 10 AND valor IS NOT NULL) WHERE rank <= 10"
-)
-
 # Reference SQL (DuckDB): valid batches selecting payslips calculated after 2025-01-01.
 BATCHES_TO_RERUN_SQL = REQUESTS_SQL_CTE + """
 SELECT p.bpronro, count(*) AS recalculated
@@ -319,69 +424,3 @@ FROM monthly m
 LEFT JOIN monthly prev ON prev.empleado = m.empleado
     AND prev.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
 """
-
-# Reference SQL (DuckDB): slot 27 per employee of the lowest valid batch.
-TAXABLE_PENSION_INCOME_SQL = (
-    "SELECT s.empleado, s.valor FROM (" + SUM_SLOT_AMOUNTS_SQL + ") s"
-    " WHERE s.confnrocol = 27 AND s.bpronro = (SELECT min(bpronro) FROM ("
-    + ROUTE_LAYOUT_SQL + "))"
-)
-
-# Reference SQL (DuckDB): per declared person, batches and lines.
-EMPLOYEE_DECLARATION_HISTORY_SQL = (
-    "SELECT ternro, count(DISTINCT bpronro) AS batches, count(*) AS lines,"
-    " count(*) FILTER (WHERE CodmovPer = 3) AS leave_lines, min(bpronro) AS first_batch,"
-    " max(bpronro) AS last_batch FROM (" + DECLARATION_LINES_SQL + ") GROUP BY ternro"
-)
-
-# Reference SQL (DuckDB): per valid batch, payslips, employees, lines and drops.
-BATCH_SUMMARY_SQL = (
-    "SELECT v.bpronro,"
-    " (SELECT count(*) FROM (" + SELECT_PAYSLIPS_SQL + ") p WHERE p.bpronro = v.bpronro)"
-    " AS payslips,"
-    " (SELECT count(DISTINCT empleado) FROM (" + SELECT_PAYSLIPS_SQL + ") p"
-    " WHERE p.bpronro = v.bpronro) AS employees,"
-    " coalesce(d.lines, 0) AS lines, coalesce(d.normal_lines, 0) AS normal_lines,"
-    " coalesce(d.hire_lines, 0) AS hire_lines, coalesce(d.leave_lines, 0) AS leave_lines,"
-    " (SELECT count(*) FROM (" + DROPPED_PAYSLIPS_AUDIT_SQL + ") x WHERE x.bpronro = v.bpronro)"
-    " AS dropped"
-    " FROM (" + ROUTE_LAYOUT_SQL + ") v LEFT JOIN (SELECT bpronro, count(*) AS lines,"
-    " count(*) FILTER (WHERE CodmovPer = 0) AS normal_lines,"
-    " count(*) FILTER (WHERE CodmovPer = 1) AS hire_lines,"
-    " count(*) FILTER (WHERE CodmovPer = 3) AS leave_lines"
-    " FROM (" + DECLARATION_LINES_SQL + ") GROUP BY bpronro) d ON d.bpronro = v.bpronro"
-)
-
-_DECLARED_SLOTS_SQL = (
-    " FROM (" + DECLARATION_LINES_SQL + ") l"
-    " LEFT JOIN (" + WIDEN_AMOUNTS_SQL + ") a ON a.bpronro = l.bpronro AND a.empleado = l.ternro"
-    " LEFT JOIN (" + WIDEN_CODES_SQL + ") c ON c.bpronro = l.bpronro AND c.empleado = l.ternro"
-)
-
-# Reference SQL (DuckDB): per batch and pension-fund code, lines and pension amounts.
-PENSION_FUND_TOTALS_SQL = (
-    "SELECT bpronro, CodAFP, count(*) AS lines,"
-    " CAST(sum(RentaImponibleAFP) AS DECIMAL(29, 4)) AS RentaImponibleAFP,"
-    " CAST(sum(CotizObligAFP) AS DECIMAL(29, 4)) AS CotizObligAFP,"
-    " CAST(sum(AporteSIS) AS DECIMAL(29, 4)) AS AporteSIS FROM ("
-    " SELECT l.bpronro,"
-    " CAST(coalesce(a.amount_26, TRY_CAST(trim(c.code_26) AS DECIMAL(19, 4)), 0) AS DECIMAL(19, 4))"
-    " AS CodAFP,"
-    " coalesce(CASE WHEN l.CodmovPer = 3 THEN a.amount_2027 ELSE a.amount_27 END, 0)"
-    " AS RentaImponibleAFP,"
-    " CASE WHEN l.CodmovPer = 0 THEN coalesce(a.amount_28, 0) ELSE 0 END AS CotizObligAFP,"
-    " coalesce(CASE WHEN l.CodmovPer = 3 THEN a.amount_2029 ELSE a.amount_29 END, 0)"
-    " AS AporteSIS" + _DECLARED_SLOTS_SQL + ") GROUP BY bpronro, CodAFP"
-)
-
-# Reference SQL (DuckDB): per batch and health institution, lines and health amounts.
-HEALTH_INSTITUTION_TOTALS_SQL = (
-    "SELECT bpronro, CodInstSal, count(*) AS lines,"
-    " CAST(sum(CotizFonasa) AS DECIMAL(29, 4)) AS CotizFonasa,"
-    " CAST(sum(RentaImpIsapre) AS DECIMAL(29, 4)) AS RentaImpIsapre,"
-    " CAST(sum(CotizObligIsapre) AS DECIMAL(29, 4)) AS CotizObligIsapre FROM ("
-    " SELECT l.bpronro, coalesce(c.code_75, '0') AS CodInstSal,"
-    " CASE WHEN l.CodmovPer = 0 THEN coalesce(a.amount_70, 0) ELSE 0 END AS CotizFonasa,"
-    " coalesce(a.amount_77, 0) AS RentaImpIsapre, coalesce(a.amount_80, 0) AS CotizObligIsapre"
-    + _DECLARED_SLOTS_SQL + ") GROUP BY bpronro, CodInstSal"
-)

@@ -13,7 +13,6 @@ from planilla import schemas as S
 from planilla.functions import columns as C
 from planilla.operators import identity as I
 from planilla.operators.requests import REQUESTS_SQL_CTE, valid_requests
-from planilla.operators.slots import CONSTANT_CODES_SQL, STRUCTURE_CODES_AS_OF_SQL
 
 
 def dropped_payslips_audit(
@@ -366,14 +365,6 @@ SELECT 'number', number, count(DISTINCT ternro)
 FROM docs GROUP BY number HAVING count(DISTINCT ternro) > 1
 """
 
-# Reference SQL (DuckDB): code slots where several distinct codes compete.
-AMBIGUOUS_STRUCTURE_CODES_SQL = (
-    "SELECT bpronro, empleado, confnrocol, count(DISTINCT valor) AS candidates,"
-    " max(valor) AS chosen FROM (" + "SELECT * FROM (" + STRUCTURE_CODES_AS_OF_SQL
-    + ") UNION ALL SELECT * FROM (" + CONSTANT_CODES_SQL + ")"
-    + ") GROUP BY bpronro, empleado, confnrocol HAVING count(DISTINCT valor) > 1"
-)
-
 # Reference SQL (DuckDB): national ids checked by modulus 11 with list arithmetic.
 NATIONAL_ID_CHECK_DIGITS_SQL = """
 WITH n AS (

@@ -27,16 +27,14 @@ from planilla.functions import columns as C
 from planilla.operators import identity as I
 from planilla.operators import lines as L
 from planilla.operators import slots as SL
-from planilla.operators.lines import CLASSIFY_LINES_SQL
 from planilla.operators.layout import (
     Options,
+    code_as_number,
     layout_columns,
     pension_fund_code_error,
 )
-from planilla.operators.numbering import number_lines
+from planilla.operators.numbering import ensure_checkpoint_dir, number_lines
 from planilla.operators.requests import (
-    DECODE_REQUESTS_SQL,
-    REQUESTS_SQL_CTE,
     decode_requests,
     layout_rules,
     period_labels,
@@ -66,7 +64,6 @@ class Declaration:
 
     requests: DataFrame
     payslips: DataFrame
-    lines: DataFrame
     numbered: DataFrame
     failed: DataFrame
     kept: DataFrame
@@ -86,6 +83,16 @@ def withhold(lines: DataFrame, failed: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(failed.select("bpronro").distinct()), "bpronro", "left_anti")
 
 
+def identified_lines(
+    inputs: Inputs, payslips: DataFrame, options: Options = Options()
+) -> DataFrame:
+    """The payslips' movement lines that have a run, a person and a national id."""
+    lines = L.movement_lines(
+        payslips, inputs.proceso, inputs.fases, inputs.emp_lic, options.full_overlap_leave
+    )
+    return I.attach_identity(lines, inputs.proceso, inputs.tercero, inputs.ter_doc)
+
+
 def plan_declaration(
     inputs: Inputs, batch_ids: Iterable[int] | None = None, options: Options = Options()
 ) -> Declaration:
@@ -96,13 +103,9 @@ def plan_declaration(
     """
     requests = selected_requests(inputs, batch_ids)
     payslips = L.select_payslips(inputs.cabliq, requests)
-    lines = L.movement_lines(
-        payslips, inputs.proceso, inputs.fases, inputs.emp_lic, options.full_overlap_leave
-    )
-    identified = I.attach_identity(lines, inputs.proceso, inputs.tercero, inputs.ter_doc)
-    numbered = number_lines(identified)
+    numbered = number_lines(identified_lines(inputs, payslips, options))
     failed = _hyphen_failures(numbered)
-    return Declaration(requests, payslips, lines, numbered, failed, withhold(numbered, failed))
+    return Declaration(requests, payslips, numbered, failed, withhold(numbered, failed))
 
 
 def declaration_lines(
@@ -120,6 +123,27 @@ def declaration_lines(
     )
 
 
+def undeclarable_ids(
+    payslips: DataFrame, proceso: DataFrame, tercero: DataFrame, ter_doc: DataFrame
+) -> DataFrame:
+    """Batches with a declaration line whose national id lacks a hyphen.
+
+    Every payslip has a line of its own, so payslips show what leave lines
+    would. Only the people with such a document are joined to them.
+    """
+    doc = F.col("nrodoc")
+    people = (
+        I.national_ids(ter_doc).where(doc.isNotNull() & (F.instr(doc, "-") == 0))
+        .select(F.col("ternro").alias("empleado"))
+        .join(tercero.select(F.col("ternro").alias("empleado")), "empleado", "left_semi")
+    )
+    return (
+        payslips.join(people, "empleado", "left_semi")
+        .join(F.broadcast(proceso.select("pronro")), "pronro", "left_semi")
+        .select("bpronro").distinct()
+    )
+
+
 def declared_lines(
     inputs: Inputs, batch_ids: Iterable[int] | None = None, options: Options = Options()
 ) -> DataFrame:
@@ -130,11 +154,10 @@ def declared_lines(
     """
     requests = selected_requests(inputs, batch_ids)
     payslips = L.select_payslips(inputs.cabliq, requests)
-    lines = L.movement_lines(
-        payslips, inputs.proceso, inputs.fases, inputs.emp_lic, options.full_overlap_leave
+    kept = withhold(
+        identified_lines(inputs, payslips, options),
+        undeclarable_ids(payslips, inputs.proceso, inputs.tercero, inputs.ter_doc),
     )
-    identified = I.attach_identity(lines, inputs.proceso, inputs.tercero, inputs.ter_doc)
-    kept = withhold(identified, _hyphen_failures(identified))
     primary = [0, 1] if options.hire_is_primary else [0]
     return kept.select(
         "bpronro", F.col("empleado").alias("ternro"), "cliqnro", "pronro", "empnro",
@@ -143,23 +166,67 @@ def declared_lines(
     )
 
 
+def unreadable_fund_codes(inputs: Inputs, requests: DataFrame, payslips: DataFrame) -> DataFrame:
+    """Batches with an employee whose pension-fund code is read from a code that is no number.
+
+    Codes are looked up first. The fact tables are read only if some employee's
+    code is no number, and only for the payslips of such employees, since an
+    amount in the slot would make the code irrelevant.
+    """
+    ensure_checkpoint_dir(payslips.sparkSession)
+    rules = layout_rules(inputs.confrep, requests).where(F.col("confnrocol") == 26)
+    structure = SL.structure_codes_as_of(
+        payslips, requests, rules, inputs.his_estructura, inputs.estr_cod, distinct=False
+    )
+    code = F.col(SL.code_column(26))
+    suspects = (
+        SL.widen_chosen_codes(payslips, structure, rules, (26,))
+        .where(code.isNotNull() & code_as_number(code).isNull())
+        .checkpoint()
+    )
+    if suspects.isEmpty():
+        return suspects.select("bpronro")
+    keys = suspects.withColumnsRenamed({"bpronro": "_batch", "empleado": "_employee"})
+    theirs = payslips.join(
+        keys,
+        (F.col("bpronro") == F.col("_batch")) & F.col("empleado").eqNullSafe(F.col("_employee")),
+        "left_semi",
+    )
+    amounts = SL.widen_amounts(
+        theirs, SL.slot_amount_rows(theirs, inputs.detliq, inputs.acu_liq, rules), (26,)
+    )
+    return amounts.where(F.col(SL.amount_column(26)).isNull()).select("bpronro").distinct()
+
+
 def failed_batches(inputs: Inputs, batch_ids: Iterable[int] | None = None) -> DataFrame:
     """Selected batches that give no declaration, with the reason.
 
     Requests that do not decode are listed with their decoding error. A batch
     that fails for several reasons has a row for each.
     """
-    plan = plan_declaration(inputs, batch_ids)
     requests = selected_requests(inputs, batch_ids)
-    slots = employee_slots(inputs, requests, L.select_payslips(inputs.cabliq, requests), (26,), (26,))
-    undecoded = plan.requests.where(F.col("error").isNotNull()).select(
+    payslips = L.select_payslips(inputs.cabliq, requests)
+    undecoded = requests.where(F.col("error").isNotNull()).select(
         "bpronro", F.col("error").alias("reason")
     )
-    return undecoded.unionByName(plan.failed).unionByName(
-        fund_code_failures(slots).withColumn("reason", F.lit("pension-fund code is not a number"))
+    ids = undeclarable_ids(payslips, inputs.proceso, inputs.tercero, inputs.ter_doc)
+    return undecoded.unionByName(
+        ids.withColumn("reason", F.lit("national id without hyphen"))
+    ).unionByName(
+        unreadable_fund_codes(inputs, requests, payslips)
+        .withColumn("reason", F.lit("pension-fund code is not a number"))
     )
 
 
+def sound_requests(inputs: Inputs, batch_ids: Iterable[int] | None = None) -> DataFrame:
+    """Decoded requests of the selected batches that give a declaration.
+
+    Requests are a catalogue, so the checkpointed result stays small.
+    """
+    failed = failed_batches(inputs, batch_ids)
+    return withhold(valid_requests(selected_requests(inputs, batch_ids)), failed).checkpoint()
+
+
 def fund_code_failures(slots: DataFrame) -> DataFrame:
     """Batches with an employee whose pension-fund code is read from a code that is no number."""
     return slots.where(pension_fund_code_error()).select("bpronro").distinct()
@@ -173,7 +240,11 @@ def employee_slots(
     code_slots: Iterable[int] = S.CODE_SLOTS,
 ) -> DataFrame:
     """Every batch employee's amount and code slot columns (or the given slots)."""
-    rules = layout_rules(inputs.confrep, requests)
+    amount_slots, code_slots = tuple(amount_slots), tuple(code_slots)
+    # Rules of other slots would only send facts into the shuffle that no column shows.
+    rules = layout_rules(inputs.confrep, requests).where(
+        F.col("confnrocol").isin(*amount_slots, *code_slots)
+    )
     amount_rows = SL.slot_amount_rows(payslips, inputs.detliq, inputs.acu_liq, rules)
     structure_rows = SL.structure_codes_as_of(
         payslips, requests, rules, inputs.his_estructura, inputs.estr_cod, distinct=False
@@ -227,81 +298,3 @@ def build_corrected_report(
 ) -> DataFrame:
     """The declaration with all five corrections on."""
     return build_report(inputs, batch_ids, Options.corrected())
-
-
-# Reference SQL (DuckDB): movement lines through the identity joins, batches
-# with a hyphen-less national id withheld, numbered per batch.
-DECLARATION_LINES_SQL = "WITH lines AS (" + CLASSIFY_LINES_SQL + """),
-identified AS (
-    SELECT ln.*, pr.empnro, d.nrodoc
-    FROM lines ln
-    JOIN proceso pr ON pr.pronro = ln.pronro
-    JOIN tercero t ON t.ternro = ln.empleado
-    JOIN ter_doc d ON d.ternro = ln.empleado AND d.tidnro = 1
-),
-failed AS (
-    SELECT DISTINCT bpronro FROM identified
-    WHERE nrodoc IS NOT NULL AND strpos(nrodoc, '-') = 0
-)
-SELECT bpronro, empleado AS ternro,
-    row_number() OVER (
-        PARTITION BY bpronro
-        ORDER BY empleado NULLS FIRST, pronro NULLS FIRST, orden NULLS FIRST,
-                 fechadesde NULLS FIRST, fechahasta NULLS FIRST, cliqnro NULLS FIRST,
-                 nrodoc NULLS FIRST
-    ) AS num_linea,
-    cliqnro, pronro, empnro,
-    CASE WHEN strpos(nrodoc, '-') > 0 THEN split_part(nrodoc, '-', 1) END AS rut,
-    right(nrodoc, 1) AS DV,
-    CAST(CASE WHEN orden = 0 THEN 0 ELSE 1 END AS INTEGER) AS TipoDeLinea,
-    CAST(orden AS INTEGER) AS CodmovPer, fechadesde, fechahasta
-FROM identified
-WHERE bpronro NOT IN (SELECT bpronro FROM failed)
-"""
-
-# Reference SQL (DuckDB): lines per batch, as written to and read back from the table.
-WRITE_REPORT_SQL = (
-    "SELECT bpronro, count(*) AS lines FROM (" + DECLARATION_LINES_SQL + ") GROUP BY bpronro"
-)
-
-# Reference SQL (DuckDB): declaration lines in reading order.
-ORDER_REPORT_SQL = (
-    "SELECT bpronro, num_linea, ternro, CodmovPer FROM (" + DECLARATION_LINES_SQL + ")"
-    " ORDER BY bpronro, num_linea"
-)
-
-# Reference SQL (DuckDB): lines joined to run, person and national id.
-ATTACH_IDENTITY_SQL = (
-    "SELECT l.bpronro, l.cliqnro, l.pronro, l.empleado, l.orden, l.fechadesde, l.fechahasta,"
-    " pr.empnro, t.terape, t.terape2, t.ternom, t.tersex, t.nacionaldefault, d.nrodoc"
-    " FROM (" + CLASSIFY_LINES_SQL + ") l"
-    " JOIN proceso pr ON pr.pronro = l.pronro"
-    " JOIN tercero t ON t.ternro = l.empleado"
-    " JOIN ter_doc d ON d.ternro = l.empleado AND d.tidnro = 1"
-)
-
-# Reference SQL (DuckDB): every identified line numbered per batch.
-NUMBER_LINES_SQL = (
-    "SELECT bpronro, row_number() OVER (PARTITION BY bpronro ORDER BY empleado NULLS FIRST,"
-    " pronro NULLS FIRST, orden NULLS FIRST, fechadesde NULLS FIRST, fechahasta NULLS FIRST,"
-    " cliqnro NULLS FIRST, nrodoc NULLS FIRST) AS num_linea,"
-    " empleado, pronro, orden, fechadesde, fechahasta, cliqnro, nrodoc"
-    " FROM (" + ATTACH_IDENTITY_SQL + ")"
-)
-
-# Reference SQL (DuckDB): lines stacked, payslip lines first.
-APPEND_LEAVE_LINES_SQL = (
-    "SELECT bpronro, cliqnro, pronro, empleado, orden, fechadesde, fechahasta"
-    " FROM (" + CLASSIFY_LINES_SQL + ")"
-)
-
-# Reference SQL (DuckDB): undecodable requests and batches with a hyphen-less national id.
-FAILED_BATCHES_SQL = (
-    "SELECT bpronro, error AS reason FROM (" + DECODE_REQUESTS_SQL + ") WHERE error IS NOT NULL"
-    " UNION ALL SELECT DISTINCT bpronro, 'national id without hyphen' FROM ("
-    + ATTACH_IDENTITY_SQL + ") WHERE nrodoc IS NOT NULL AND strpos(nrodoc, '-') = 0"
-    " UNION ALL SELECT DISTINCT c.bpronro, 'pension-fund code is not a number' FROM ("
-    + SL.WIDEN_CODES_SQL + ") c JOIN (" + SL.WIDEN_AMOUNTS_SQL + ") a ON a.bpronro = c.bpronro"
-    " AND a.empleado IS NOT DISTINCT FROM c.empleado"
-    " WHERE amount_26 IS NULL AND code_26 IS NOT NULL AND try_cast(code_26 AS DECIMAL(19, 4)) IS NULL"
-)

@@ -60,6 +60,13 @@ SCHEMAS: dict[str, T.StructType] = {
     "acu_liq": _schema(("cliqnro", T.LongType()), ("acunro", T.IntegerType()), ("almonto", MONEY)),
 }
 
+# Personnel files as branch offices key them in. The declaration does not read them.
+FICHA = _schema(
+    ("fichnro", T.LongType()), ("empnro", T.IntegerType()), ("terape", T.StringType()),
+    ("terape2", T.StringType()), ("ternom", T.StringType()), ("fecnac", TS),
+    ("nrodoc", T.StringType()), ("fichfec", TS),
+)
+
 # Columns without which a row cannot be placed; rows missing any are quarantined.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "batch_proceso": ("bpronro",),

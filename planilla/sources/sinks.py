@@ -7,7 +7,10 @@
   rows by a static overwrite of their partition with no rows. Other batches
   are untouched, and repeating the job gives the same table.
 
-Rows are range-partitioned on (batch, line number) and sorted before
+* ``replace_text_files`` does the same for text files, with exactly one file
+  per batch.
+
+Table rows are range-partitioned on (batch, line number) and sorted before
 writing, so a large batch is written by many tasks and every file holds its
 rows in reading order.
 """
@@ -20,6 +23,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 BATCH = "bpronro"
 
@@ -44,11 +48,15 @@ def write_report(rows: DataFrame, path: str, mode: str = "append") -> None:
         raise ValueError(f"unknown mode {mode!r}; use 'append' or 'overwrite'")
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a declaration table folder back (the batch column comes last).
+def read_report(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a declaration table folder back.
 
-    Folder names carry no type, so the batch id is cast back to its own.
+    With ``schema``, the columns come in its order, and a table without any
+    rows reads as empty. Otherwise the batch column comes last; folder names carry
+    no type, so the batch id is cast back to its own.
     """
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     return spark.read.parquet(path).withColumn(BATCH, F.col(BATCH).cast("bigint"))
 
 
@@ -56,7 +64,9 @@ def _sql_type(rows: DataFrame, name: str) -> str:
     return rows.schema[name].dataType.simpleString()
 
 
-def _clear_partitions(spark: SparkSession, rows: DataFrame, path: str, batches: list[int]) -> None:
+def _clear_partitions(
+    spark: SparkSession, rows: DataFrame, path: str, batches: list[int], form: str = "parquet"
+) -> None:
     """Overwrite the partitions of ``batches`` under ``path`` with no rows.
 
     Spark only overwrites a single static partition through a catalogue
@@ -67,7 +77,7 @@ def _clear_partitions(spark: SparkSession, rows: DataFrame, path: str, batches:
     data_cols = [c for c in rows.columns if c != BATCH]
     cols = ", ".join(f"`{c}` {_sql_type(rows, c)}" for c in data_cols)
     spark.sql(
-        f"CREATE TABLE `{name}` ({cols}, `{BATCH}` BIGINT) USING parquet "
+        f"CREATE TABLE `{name}` ({cols}, `{BATCH}` BIGINT) USING {form} "
         f"PARTITIONED BY (`{BATCH}`) LOCATION '{path}'"
     )
     try:
@@ -101,9 +111,31 @@ def replace_batches(rows: DataFrame, path: str, batch_ids: Iterable[int]) -> Non
         _clear_partitions(spark, rows, path, missing)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def replace_text_files(lines: DataFrame, path: str, batch_ids: Iterable[int]) -> None:
+    """Write each batch's ``line`` values, by ``num_linea``, to one text file of its own.
+
+    A batch's file lies in ``<path>/bpronro=<id>`` and takes the place of an
+    earlier run's. A listed batch without lines ends without text. All lines of
+    a batch go through one task, since one file has one writer; they are sorted
+    on disk and written as a stream, so its memory does not grow with the batch.
+    """
+    spark = lines.sparkSession
+    present = {r[BATCH] for r in lines.select(BATCH).distinct().collect()}  # bounded by the requests
+    rows = (
+        lines.repartition(max(1, len(present)), BATCH)
+        .sortWithinPartitions(BATCH, "num_linea").select(BATCH, "line")
+    )
+    if present:
+        (rows.write.partitionBy(BATCH).mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 0).text(path))
+    missing = sorted({int(b) for b in batch_ids} - present)
+    if missing and _table_exists(spark, path, "text"):
+        _clear_partitions(spark, rows, path, missing, "text")
+
+
+def _table_exists(spark: SparkSession, path: str, form: str = "parquet") -> bool:
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(form).load(path).schema
     except AnalysisException:
         return False
     return True
