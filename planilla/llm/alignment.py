@@ -30,6 +30,8 @@ from planilla.llm.words import Texts, hashes_of, ranges, slices, texts_of
 
 #: Pairs whose counts are handed to every task, at most; 12 bytes each.
 COMMON_PAIRS = 1_000_000
+#: Text bytes aligned at once; their tokens, links and written groups take some 100 times as much memory.
+ALIGNED_BYTES = 512 << 10
 #: Distinct pairs that a task adds up before it passes them on.
 HELD_PAIRS = 4_000_000
 
@@ -198,7 +200,7 @@ _ALIGNED = (
 
 
 def _align(first: str, second: str, written: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, limit=ALIGNED_BYTES):
         texts = spaced(texts_of(batch.column("text")))
         a, b = tokens_of(texts, first, second)
         last = terminals(a, b)
