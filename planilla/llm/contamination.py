@@ -30,7 +30,12 @@ def words(text: Column) -> Column:
 
 def _pieces(text: Column) -> Column:
     """The words in full lower case, which is faster; the ends may be empty strings."""
-    return F.split(F.lower(text), _BETWEEN_WORDS)
+    return F.split(_folded(text), _BETWEEN_WORDS)
+
+
+def _folded(text: Column) -> Column:
+    """Lower case in which a letter does not depend on what follows, as the Greek sigma does otherwise."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
 def _runs(array: Column, length: int) -> Column:
@@ -59,7 +64,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 
 def fingerprints(windows: DataFrame) -> DataFrame:
     """The lowest-ranking short run of each window."""
-    array = F.split(F.lower("window"), " ")
+    array = F.split(_folded(F.col("window")), " ")
     size = F.least(F.col("length"), F.lit(FINGERPRINT_WORDS))
     runs = F.transform(F.sequence(F.lit(1), F.size(array) - size + 1), lambda i: F.slice(array, i, size))
     ranked = F.transform(runs, lambda run: F.struct(

@@ -155,6 +155,14 @@ def test_contamination_matches_brute_force(spark, corpus, items):
     assert {(r["doc_id"], r["n_words"], r["n_hit"], tuple(r["items"]), r["contaminated"]) for r in got} == want
 
 
+def test_contamination_of_greek_capitals(spark):
+    words = ["ΛΟΓΟΣ", "ΝΟΜΟΣ", "ΔΡΟΜΟΣ", "ΤΟΠΟΣ", "ΧΡΟΝΟΣ", "ΚΟΣΜΟΣ", "ΦΙΛΟΣ", "ΗΛΙΟΣ", "ΟΙΚΟΣ", "ΥΠΝΟΣ"]
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    texts = [mark.join(words) for mark in (" ", ".", "'", ". ", "-")]
+    got = contamination.contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
+    assert [r["n_hit"] for r in got.collect()] == [10] * 5
+
+
 def test_remembered_chunks_give_the_library_ids():
     texts = ["", " ", "a", "\n\n  x y \n\nz  ", "été à \n b", "<|endoftext|> x", "don't  stop\t\tnow \n", "é\u0085\n\nq", "a　 \n c", "🙂 🙂\n"] * 2
     encode = tokens.Encoder(tokens.default_tokenizer())
