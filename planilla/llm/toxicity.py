@@ -38,6 +38,8 @@ DISCOUNT = 0.75
 PIECE, LEAST_RATIO = 6, 3.0
 #: Words of an expression, at most.
 EXPRESSION_WORDS = 2
+#: Text bytes whose expressions are looked up at once, and bits of the filter for them.
+EXPRESSION_BYTES, FILTER_BITS = 1 << 20, 1 << 26
 #: Of so many folds, fold 0 is never learnt from and fold 1 fits the probabilities.
 FOLDS = 5
 
@@ -85,9 +87,6 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                      ["run", "ordinary", "toxic"])
 
 
-_FOUND = "row long, expression long, share double"
-
-
 def log_ratios(ordinary: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """For each run, how much likelier its last letter is in toxic text, as a logarithm."""
     letters = 1 << BITS
@@ -123,9 +122,12 @@ def _measure(ratios: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[
              pa.array(np.sqrt(np.maximum(np.diff(above[bounds]), 0) / length))], ["doc_id", "row", "ratio", "pieces"])
 
 
-def _expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct expressions of each text, and how often they occur per word of it."""
-    for batch in slices(batches):
+def _expressions(known: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """The distinct expressions in slices of texts: batch, text, expression, and how often per word of the text.
+
+    ``known`` is a filter from :func:`_filter_of`; what it excludes is left out.
+    """
+    for batch in slices(batches, limit=EXPRESSION_BYTES):
         texts = texts_of(pc.utf8_lower(batch.column("text").cast(pa.large_string())))
         words = words_of(texts, _WORD)
         hashes = hashes_of(texts.data, words.starts, words.ends)
@@ -133,14 +135,44 @@ def _expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, text = [], []
         for n in range(1, EXPRESSION_WORDS + 1):
             runs = np.maximum(length - n + 1, 0)
-            found.append(window_hashes(hashes, n)[ranges(words.bounds[:-1], runs)])
-            text.append(np.repeat(np.arange(len(runs)), runs))
+            some = window_hashes(hashes, n)[ranges(words.bounds[:-1], runs)]
+            of_text = np.repeat(np.arange(len(runs)), runs)
+            if known is not None:
+                low = some & np.uint64(FILTER_BITS - 1)
+                keep = known[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1 == 1
+                some, of_text = some[keep], of_text[keep]
+            found.append(some)
+            text.append(of_text)
         found, text = np.concatenate(found), np.concatenate(text)
         _, first, times = np.unique(mixed(found + mixed(text.astype(np.uint64))), return_index=True, return_counts=True)
         text = text[first]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("row").take(pa.array(text)), pa.array(found[first].view(np.int64)), pa.array(times / length[text])],
-            ["row", "expression", "share"])
+        yield batch, text, found[first].view(np.int64), times / length[text]
+
+
+def _in_texts(known: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The expressions of each text."""
+    for batch, text, found, share in _expressions(known, batches):
+        yield pa.RecordBatch.from_arrays([batch.column("row").take(pa.array(text)), pa.array(found), pa.array(share)], ["row", "expression", "share"])
+
+
+def _tally(known: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a slice's texts hold each expression."""
+    for _, _, found, _ in _expressions(known, batches):
+        distinct, texts = np.unique(found, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(texts)], ["expression", "texts"])
+
+
+def _filter_of(expressions: DataFrame) -> np.ndarray:
+    """A bit for the low end of each expression's hash, so that tasks can leave out most others.
+
+    Its size is fixed: 8 MB, put together by Spark in pieces of 4 KB.
+    """
+    place = F.pmod("expression", F.lit(FILTER_BITS)) + 1
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    pieces = expressions.groupBy(F.bitmap_bucket_number(place).alias("piece")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    for r in pieces.collect():
+        out[(r["piece"] - 1) * 4096 : r["piece"] * 4096] = np.frombuffer(r["bits"], np.uint8)
+    return out
 
 
 def _telling(labelled: DataFrame) -> DataFrame:
@@ -150,13 +182,15 @@ def _telling(labelled: DataFrame) -> DataFrame:
     one held it, is left out before the ordinary documents are counted.
     """
     size = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    toxic, ordinary = (
-        labelled.where(F.col("label") == x).select("row", "text").mapInArrow(_expressions, _FOUND) for x in (1, 0))
+
+    def counted(label: int, known: np.ndarray | None, name: str) -> DataFrame:
+        tallies = labelled.where(F.col("label") == label).select("text").mapInArrow(partial(_tally, known), "expression long, texts long")
+        return tallies.groupBy("expression").agg(F.sum("texts").alias(name))
+
     # Discounted on the toxic side and raised on the other, so that chance finds do not count.
     ratio = F.log((F.col("toxic") - DISCOUNT) / (F.col("ordinary") + DISCOUNT) * ((size.get(0, 0) + 1) / (size.get(1, 0) + 1)))
-    often = saved(toxic.groupBy("expression").agg(F.count("*").alias("toxic")).withColumn("ordinary", F.lit(0))
-                  .where(ratio > LEAST_RATIO).drop("ordinary"))
-    elsewhere = ordinary.join(small(often.select("expression")), "expression").groupBy("expression").agg(F.count("*").alias("ordinary"))
+    often = saved(counted(1, None, "toxic").withColumn("ordinary", F.lit(0)).where(ratio > LEAST_RATIO).drop("ordinary"))
+    elsewhere = counted(0, _filter_of(often), "ordinary")
     return saved(often.join(elsewhere, "expression", "left").fillna(0, "ordinary").where(ratio > LEAST_RATIO)
                  .select("expression", (ratio - LEAST_RATIO).alias("excess")))
 
@@ -180,8 +214,11 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     table = np.zeros((2, 1 << ORDER * BITS))
     table[:, counts["run"].to_numpy(int)] = counts[["ordinary", "toxic"]].to_numpy(float).T
     letters = documents.mapInArrow(partial(_measure, log_ratios(*table)), "doc_id long, row long, ratio double, pieces double")
+    telling = _telling(labelled)
     found = (
-        documents.select("row", "text").mapInArrow(_expressions, _FOUND).join(small(_telling(labelled)), "expression")
+        documents.select("row", "text")
+        .mapInArrow(partial(_in_texts, _filter_of(telling)), "row long, expression long, share double")
+        .join(small(telling), "expression")
         .groupBy("row").agg(F.sum(F.col("share") * F.col("excess")).alias("total")))
     # Rows that repeat a row exactly have one total together.
     copies = F.count("*").over(Window.partitionBy("row"))
