@@ -48,6 +48,8 @@ LEAST_ESTIMATE, LEAST_FINE_ESTIMATE = 0.69, 0.745
 FIRST_PARTNERS = 8
 #: Members of a bucket compared within one task; larger buckets are dealt out in pairs of blocks.
 BLOCK = 8192
+#: Shingles that such members have together, on average.
+BLOCK_SHINGLES = 4_000_000
 
 _random = np.random.default_rng(20240229)
 _FACTORS = _random.integers(0, 2**32, FINE_REGISTERS, dtype=np.uint32) | np.uint32(1)
@@ -102,13 +104,14 @@ def _sketch(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _fine_sketch(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The longer register row of each text, and its set's size."""
+    """The longer register row of each text, and its set with its size."""
     for batch in slices(batches):
         sets = list(shingle_sets(texts_of(batch.column("text")), length))
         rows = registers_of(np.array([_smallest(members, FINE_REGISTERS) for members in sets]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(members) for members in sets], pa.int64()),
-             pa.array([x.tobytes() for x in rows], pa.binary())], ["rep", "n_shingles", "fine"])
+             pa.array([x.tobytes() for x in rows], pa.binary()), pa.array([members.tobytes() for members in sets], pa.binary())],
+            ["rep", "n_shingles", "fine", "shingles"])
 
 
 def _matrix(registers: pd.Series, width: int = REGISTERS) -> np.ndarray:
@@ -121,8 +124,8 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.ascontiguousarray(rows[:, : BANDS * BAND]).view(np.uint64).reshape(-1, BANDS)
         keys = mixed(mixed(keys) + np.arange(1, BANDS + 1, dtype=np.uint64))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(batch.column("rep").to_numpy(), BANDS))],
-            ["bucket", "rep"])
+            [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(batch.column("rep").to_numpy(), BANDS)),
+             pa.array(np.repeat(batch.column("n_shingles").to_numpy(), BANDS))], ["bucket", "rep", "n_shingles"])
 
 
 def estimated(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -178,28 +181,42 @@ def _central_pairs(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})[a != b].drop_duplicates()
 
 
-def _open_pairs(partners: int | None, group: pd.DataFrame) -> pd.DataFrame:
-    """Pairs in different components that may be similar enough.
-
-    With ``partners``, only the likeliest ones of each member outside the
-    bucket's largest component; else all that the longer registers allow.
-    """
+def _first_pairs(partners: int, group: pd.DataFrame) -> pd.DataFrame:
+    """The likeliest partners of each member outside the bucket's largest component."""
     rows, reps, part = _matrix(group["registers"]), group["rep"].to_numpy(), group["component"].to_numpy()
     found = [np.zeros((0, 2), np.int64)]
     if (part != part[0]).any():
         names, count = np.unique(part, return_counts=True)
-        if not partners:
-            fine, size = _matrix(group["fine"], FINE_REGISTERS), group["n_shingles"].to_numpy(float)
         for first, same in _agreement(rows):
-            if partners:
-                here = np.flatnonzero(part[first : first + len(same)] != names[count.argmax()])
-                other = np.where(part[first + here][:, None] == part, 0, same[here])
-                best = np.argsort(-other.astype(np.int16), axis=1)[:, :partners]
-                i, j = np.repeat(first + here, best.shape[1]), best.ravel()
-                keep = np.take_along_axis(other, best, axis=1).ravel() >= LEAST_ESTIMATE * REGISTERS
-                a, b = reps[i[keep]], reps[j[keep]]
-                found.append(np.stack([np.maximum(a, b), np.minimum(a, b)], axis=1))
-                continue
+            here = np.flatnonzero(part[first : first + len(same)] != names[count.argmax()])
+            other = np.where(part[first + here][:, None] == part, 0, same[here])
+            best = np.argsort(-other.astype(np.int16), axis=1)[:, :partners]
+            i, j = np.repeat(first + here, best.shape[1]), best.ravel()
+            keep = np.take_along_axis(other, best, axis=1).ravel() >= LEAST_ESTIMATE * REGISTERS
+            a, b = reps[i[keep]], reps[j[keep]]
+            found.append(np.stack([np.maximum(a, b), np.minimum(a, b)], axis=1))
+    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+
+def _open_links(group: pd.DataFrame) -> pd.DataFrame:
+    """Links that join components which the bucket's members still belong to.
+
+    All pairs that the registers allow are looked at, and their full sets decide.
+    Components grow together on the way, so there are fewer links than members.
+    """
+    rows, reps, part = _matrix(group["registers"]), group["rep"].to_numpy(), group["component"].to_numpy()
+    found = []
+    if (part != part[0]).any():
+        fine, size = _matrix(group["fine"], FINE_REGISTERS), group["n_shingles"].to_numpy(float)
+        sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
+        head = {p: p for p in part.tolist()}
+
+        def top(x: int) -> int:
+            while head[x] != x:
+                head[x] = x = head[head[x]]
+            return x
+
+        for first, same in _agreement(rows):
             i, j = np.nonzero(same >= LEAST_ESTIMATE * REGISTERS)
             i += first
             keep = (part[i] != part[j]) & (reps[i] > reps[j])
@@ -207,8 +224,18 @@ def _open_pairs(partners: int | None, group: pd.DataFrame) -> pd.DataFrame:
             for at in range(0, len(i), BLOCK):
                 a, b = i[at : at + BLOCK], j[at : at + BLOCK]
                 near = estimated(fine[a], fine[b], size[a], size[b]) >= LEAST_FINE_ESTIMATE
-                found.append(np.stack([reps[a[near]], reps[b[near]]], axis=1))
-    return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+                for x, y in zip(a[near].tolist(), b[near].tolist(), strict=True):
+                    one, other = top(int(part[x])), top(int(part[y]))
+                    if one != other and _alike(sets[x], sets[y]):
+                        head[one] = other
+                        found.append((reps[x], reps[y]))
+    return pd.DataFrame(np.array(found, np.int64).reshape(-1, 2), columns=["a", "b"])
+
+
+def _alike(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two full sets are similar enough for a link."""
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * shared >= SIMILAR_PERCENT * (len(one) + len(other) - shared)
 
 
 def _likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -224,10 +251,7 @@ def _similar(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         for batch in slices(iter([whole]), "text_a", 1 << 20):
             sets = zip(shingle_sets(texts_of(batch.column("text_a")), length),
                        shingle_sets(texts_of(batch.column("text_b")), length), strict=True)
-            linked = []
-            for one, other in sets:
-                shared = len(np.intersect1d(one, other, assume_unique=True))
-                linked.append(100 * shared >= SIMILAR_PERCENT * (len(one) + len(other) - shared))
+            linked = [_alike(one, other) for one, other in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
@@ -265,18 +289,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
         .agg(F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"),
              F.first("registers").alias("registers")))
 
-    members = classes.select("rep", "registers").mapInArrow(_bands, "bucket long, rep long")
+    members = classes.select("rep", "n_shingles", "registers").mapInArrow(_bands, "bucket long, rep long, n_shingles long")
     buckets = saved(
         members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.min("rep").alias("b"), F.max("rep").alias("a"),
+        .agg(F.count("*").alias("size"), F.sum("n_shingles").alias("weight"), F.min("rep").alias("b"), F.max("rep").alias("a"),
              F.bit_xor(F.xxhash64("rep")).alias("members"))
         .where("size > 1"))
     # Buckets with the same members, in other bands, say nothing new.
-    crowded = buckets.where("size > 2").groupBy("size", "a", "b", "members").agg(F.min("bucket").alias("bucket"))
-    blocks = F.ceil(F.col("size") / BLOCK)
+    crowded = buckets.where("size > 2").groupBy("size", "a", "b", "members").agg(
+        F.min("bucket").alias("bucket"), F.first("weight").alias("weight"))
+    blocks = F.greatest(F.ceil(F.col("size") / BLOCK), F.ceil(F.col("weight") / BLOCK_SHINGLES))
     own = F.pmod(F.xxhash64("rep"), blocks)
     crowds = saved(
-        members.join(crowded.select("bucket", "size"), "bucket")
+        members.select("bucket", "rep").join(crowded.select("bucket", "size", "weight"), "bucket")
         .select("bucket", "rep", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
         .select("bucket", "rep", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         .join(classes.select("rep", "registers"), "rep"))
@@ -292,20 +317,22 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
         .distinct())
     links = _confirmed(shingle_words, pairs, classes, involved)
     parts = components(links)
-    for partners in () if crowds.isEmpty() else (FIRST_PARTNERS, None):
-        again = crowds.select("rep").distinct() if partners else saved(
-            involved.join(crowds.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
-            .mapInArrow(partial(_fine_sketch, shingle_words), "rep long, n_shingles long, fine binary"))
-        placed = crowds.join(
-            again.join(parts.withColumnRenamed("node", "rep"), "rep", "left")
-            .withColumn("component", F.coalesce("component", "rep")), "rep")
-        rest = saved(placed.groupBy(*block).applyInPandas(partial(_open_pairs, partners), _PAIR).distinct()
-                     .join(pairs, ["a", "b"], "left_anti"))
-        more = _confirmed(shingle_words, rest, classes, involved)
+    for last in () if crowds.isEmpty() else (False, True):
+        component = F.coalesce("component", "rep")
+        now = crowds.join(parts.withColumnRenamed("node", "rep"), "rep", "left").withColumn("component", component)
+        # A bucket whose members are all in one component has nothing left to join.
+        undecided = now.groupBy(*block).agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+        placed = saved(now.join(undecided.select(*block), block, "left_semi"))
+        if last:
+            full = involved.join(placed.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi").mapInArrow(
+                partial(_fine_sketch, shingle_words), "rep long, n_shingles long, fine binary, shingles binary")
+            more = saved(placed.join(full, "rep").groupBy(*block).applyInPandas(_open_links, _PAIR))
+        else:
+            rest = placed.groupBy(*block).applyInPandas(partial(_first_pairs, FIRST_PARTNERS), _PAIR)
+            more = _confirmed(shingle_words, saved(rest.distinct().join(pairs, ["a", "b"], "left_anti")), classes, involved)
         if not more.isEmpty():
             links = links.union(more)
             parts = components(links)
-        pairs = pairs.union(rest)
 
     of_class = classes.select("set_id", "rep").join(parts.withColumnRenamed("node", "rep"), "rep", "left").select(
         "set_id", F.coalesce("component", "rep").alias("component"))

@@ -39,6 +39,23 @@ def test_near_duplicates_match_brute_force(corpus):
     assert [(r["component_id"], r["kept"]) for r in got if r["doc_id"] is None] == [(None, True)]
 
 
+def test_many_half_alike_documents(spark, monkeypatch):
+    # Copies of one text with random edits: they share buckets, but only some are linked.
+    monkeypatch.setattr(near_duplicates, "BLOCK", 64)
+    rng, base = random.Random(8), [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"x{rng.random()}" if rng.random() < edits else w for w in base) for edits in [0.02, 0.03, 0.04] * 60]
+    sets = [{tuple(words[i : i + 4]) for i in range(len(words) - 3)} for words in (t.split() for t in texts)]
+    group = list(range(len(texts)))
+    for _ in range(6):
+        for a in range(len(texts)):
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    assert 3 < len(set(group)) < len(texts)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+
+
 def test_scattered_edits_are_judged_by_five_words_in_the_pipeline(spark):
     words = [f"w{i}" for i in range(400)]
     edited = [f"{w}x" if i % 40 == 20 else w for i, w in enumerate(words)]  # 82% of four-word runs are shared, 78% of five
