@@ -45,10 +45,15 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, path: str) -> DataF
     """
     changed = F.col("n_removed") > 0
     text = F.when(changed, F.col("kept_words")).otherwise(F.col("text"))
-    cut = without_repeats(docs).where(~changed | (F.col("kept_words") != "")).withColumn("text", text)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return cut.select(docs.columns)
+    # The other columns travel as one, so that their names cannot clash with the operator's.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed_up = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in others]).alias("_others"))
+    cut = without_repeats(packed_up).where(~changed | (F.col("kept_words") != ""))
+    cut = cut.select("doc_id", text.alias("text"), changed.alias("_changed"), "_others")
+    columns = {c: F.col(f"_others.`{c}`") for c in others} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("_changed"), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])
+    return cut.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
