@@ -180,6 +180,32 @@ def test_contamination_of_greek_capitals(spark):
     assert [r["n_hit"] for r in got.collect()] == [10] * 5
 
 
+def test_pipeline_stages_keep_the_columns_of_documents(spark, scratch):
+    # Made-up rows: toxic words, a near copy, a shared passage, a benchmark passage and odd rows.
+    rng = random.Random(6)
+
+    def some(n):
+        return [f"w{rng.randrange(10**6)}" for _ in range(n)]
+
+    passage, asked = some(60), some(12)
+    texts = {i: " ".join([*some(40), *(["vile", "scum"] if i % 4 == 0 else [])]) for i in range(200)}
+    texts |= {1001: " ".join(some(200)), 1003: " ".join([*some(50), *passage]), 1005: " ".join([*some(50), *passage, "end"]), 1007: " ".join([*some(30), *asked])}
+    texts |= {1009: texts[1001] + " more", 1011: None, 1013: ""}
+    rows = [(t, i, "a", 1, len(t or ""), "b", 2) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "text string, doc_id long, tag string, spans int, n_chars long, kept_words string, n_removed int")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, " ".join(asked))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    gone = [{i for i in range(200) if i % 4 == 0}, {1009}, set(), {1007}]
+    for (_, stage), left in zip(corpus_pipeline.STAGES[:-1], gone, strict=True):
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns
+        assert {r["doc_id"] for r in docs.collect()} - {r["doc_id"] for r in kept.collect()} == left
+        docs = spark.createDataFrame(kept.collect(), docs.schema)
+    shortened = docs.where("doc_id = 1005").first()
+    assert shortened["text"] == " ".join([*texts[1005].split()[:50], "end"]) and shortened["n_chars"] == len(shortened["text"])
+    assert {r["doc_id"] for r in corpus_pipeline.pack_sequences(spark, docs, scratch).collect()} == {r["doc_id"] for r in docs.collect()}
+
+
 def test_remembered_chunks_give_the_library_ids():
     texts = ["", " ", "a", "\n\n  x y \n\nz  ", "été à \n b", "<|endoftext|> x", "don't  stop\t\tnow \n", "é\u0085\n\nq", "a　 \n c", "🙂 🙂\n"] * 2
     encode = tokens.Encoder(tokens.default_tokenizer())
