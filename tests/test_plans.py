@@ -12,7 +12,7 @@ import os
 import pytest
 
 from planilla import jobs
-from planilla.plans.declaration import build_report
+from planilla.plans.declaration import build_report, declaration_lines
 from planilla.sources.inputs import read_inputs
 
 
@@ -33,7 +33,8 @@ BAD = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowE
 
 
 @pytest.mark.parametrize("name", [
-    "declaration_lines", "sum_slot_amounts", "structure_codes_as_of", "leave_segments",
+    "annual_contribution_statement", "contribution_totals", "undeclared_employment_months",
+    "cost_centre_allocation", "layout_change_impact", "unusual_pay_changes", "sum_slot_amounts", "structure_codes_as_of", "leave_segments",
     "mark_hires", "spanning_leaves_missed", "batch_summary", "employee_income_history",
 ])
 def test_no_nested_loops_or_python(no_broadcast, data_root, name):
@@ -41,6 +42,11 @@ def test_no_nested_loops_or_python(no_broadcast, data_root, name):
     assert not [b for b in BAD if b in plan], plan
 
 
+def test_lines_have_no_nested_loops_or_python(no_broadcast, data_root):
+    plan = _plan(declaration_lines(read_inputs(no_broadcast, os.path.join(data_root, "sf0.001"))))
+    assert "Join" in plan and not [b for b in BAD if b in plan]
+
+
 def test_report_plan_joins_facts_on_payslip_id(no_broadcast, data_root):
     report = build_report(read_inputs(no_broadcast, os.path.join(data_root, "sf0.001")))
     plan = _plan(report)
