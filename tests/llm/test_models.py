@@ -5,6 +5,7 @@ import math
 import os
 
 import numpy as np
+import pytest
 from planilla.llm import languages, neighbours, quality, toxicity, warc
 from pyspark.sql import functions as F
 
@@ -90,7 +91,7 @@ def test_neighbours(spark):
     odd = [(400, None), (500, [0.0] * 8), (600, [math.nan] + [1.0] * 7), (700, [None] + [1.0] * 7), (800, [1.0]), (None, rows[0][1])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     got = {}
-    for r in neighbours.nearest(table, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect():
+    for r in neighbours.nearest(table, F.col("vec_id") % 10 == 0, recall=1).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
     points = {i: np.array(v, float) for i, v in rows}
     for query in (i for i in points if i % 10 == 0):
@@ -100,10 +101,38 @@ def test_neighbours(spark):
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
-def test_neighbours_in_many_windows(spark):
-    vectors = np.random.default_rng(6).normal(size=(6000, 24))
+def _grouped_vectors(count, groups, spread, seed=6):
+    random = np.random.default_rng(seed)
+    return random.normal(size=(groups, 24))[random.integers(0, groups, count)] + spread * random.normal(size=(count, 24))
+
+
+@pytest.mark.parametrize(("groups", "spread"), [(1, 1.0), (150, 0.3)])
+def test_neighbours_along_curves(spark, groups, spread):
+    vectors = _grouped_vectors(6000, groups, spread)
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
     got = neighbours.nearest(table, F.col("vec_id") % 50 == 0, window=40).select("query_id", "vec_id").collect()
     true = {(q, int(i)) for q in range(0, 6000, 50) for i in np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11]}
     assert len(got) == len(true)
     assert len(true & {tuple(r) for r in got}) >= 0.9 * len(true)
+
+
+def test_a_search_along_curves_reads_a_small_share_of_grouped_vectors(spark):
+    vectors = _grouped_vectors(6000, 150, 0.3)
+    points = spark.createDataFrame(list(enumerate(vectors.tolist())), "point long, vector array<double>")
+    asked = points.where("point % 50 = 0").select(F.col("point").alias("query"))
+    placed = neighbours._placed(points, 24, 8)
+    reach = neighbours._reach(points, placed, asked, 10, 0.95)
+    searches = neighbours._searches(placed, asked, reach, 5999, 40).select("curve", "window", "part", "point", "asks")
+    pairs = searches.where("asks").drop("asks").withColumnRenamed("point", "query").join(
+        searches.where("not asks").drop("asks"), ["curve", "window", "part"])
+    assert pairs.select("query", "point").distinct().count() < 0.25 * 120 * 6000
+
+
+def test_a_window_with_many_queries_is_split(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERIES", 50)
+    vectors = _grouped_vectors(400, 1, 1.0)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, F.lit(True), k=3, recall=1).select("query_id", "vec_id").collect()
+    true = {(q, int(i)) for q in range(400) for i in np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:4]}
+    assert {tuple(r) for r in got} == true and len(got) == len(true)
+
