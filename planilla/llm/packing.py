@@ -60,9 +60,9 @@ def pack(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.
     for i in np.argsort(-lengths, kind="stable").tolist():
         size = int(lengths[i])
         # Moving a sequence from gap g to g - size changes the sum by 2 * (count[g - size] - count[g] + 1);
-        # a full one counts no longer.
-        change = count[: capacity + 1 - size] - count[size:] + 1
-        change[0] = -count[size]
+        # a full one counts no longer, so that one only takes 2 * count[size] - 1 away.
+        change = 2 * (count[: capacity + 1 - size] - count[size:] + 1)
+        change[0] = 1 - 2 * count[size]
         change = np.where(count[size:] > 0, change, np.iinfo(np.int64).max)
         best = int(change.argmin())
         if count[best + size]:

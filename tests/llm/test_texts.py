@@ -215,6 +215,29 @@ def test_remembered_chunks_give_the_library_ids():
         assert got == [x.ids for x in encode.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def _squares_after(gaps, gap, length):
+    """The squared counts of open sequences per gap, once ``length`` lies in one with ``gap``."""
+    left = list(gaps)
+    left.remove(gap)
+    left += [gap - length] if gap > length else []
+    return sum(left.count(g) ** 2 for g in set(left))
+
+
+def test_each_piece_goes_where_the_squared_counts_become_smallest():
+    lengths = np.random.default_rng(8).integers(1, 21, 400)
+    sequence, offset = packing.pack(lengths, 20)
+    room = {}
+    for i in np.argsort(-lengths, kind="stable"):
+        length, own = int(lengths[i]), int(sequence[i])
+        gaps = [g for g in room.values() if g]
+        fitting = {g: _squares_after(gaps, g, length) for g in set(gaps) if g >= length}
+        assert (own in room) == bool(fitting)
+        gap = room.get(own, 20)
+        assert offset[i] == 20 - gap
+        assert not fitting or fitting[gap] == min(fitting.values())
+        room[own] = gap - length
+
+
 def test_packing_is_gapless_and_whole(corpus):
     rows = packing.packed(corpus, with_ids=True).toPandas().sort_values(["sequence_id", "offset"])
     ahead = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
