@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Label tables of more rows than this are joined by a shuffle, not broadcast.
-BROADCAST_ROWS = 5_000_000
+from planilla.llm.storage import small
+
 #: Labelled rows on which the probabilities of a measure are fitted, at most.
 CALIBRATION_ROWS = 40_000
 
@@ -34,8 +34,7 @@ def labels_of(labels: DataFrame, name: str) -> DataFrame:
 
 def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled rows; the labels are broadcast if their number allows."""
-    few = labels.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return rows.join(F.broadcast(labels) if few else labels, "doc_id")
+    return rows.join(small(labels), "doc_id")
 
 
 def fitted(rows: DataFrame, measures: list[str]) -> list[float]:
