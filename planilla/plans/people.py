@@ -13,6 +13,10 @@ from planilla.operators.numbering import ensure_checkpoint_dir
 # Letters in which names may differ.
 NAME_STEPS = 2
 
+# Up to so many names under a key are compared each with each. A name has some
+# hundred shortened forms, so looking those up only pays off beyond that.
+FEW_NAMES = 300
+
 # Capital Latin letters with accents, and the same letters without.
 _ACCENTED = "".join(
     c for c in map(chr, range(0xC0, 0x1F00))
@@ -52,31 +56,43 @@ def _shortened(names: Column) -> Column:
 def similar_names(files: DataFrame, key: str) -> DataFrame:
     """Links (``a``, ``b``) between files alike in ``key`` with names up to two steps apart.
 
-    Two names are that close only if they become equal after leaving out two
-    letters at most of each. So each name is looked up by its shortened forms,
-    and only names that share one are compared. This finds every close pair
-    without comparing all names under a key, also where a placeholder date or
-    number is shared by a large part of all files. Files with equal names are
-    linked through the smallest of them.
+    The names under a key are compared each with each while they are few. Where
+    a placeholder date or number is shared by a large part of all files, each
+    name is looked up by its shortened forms instead: two names are that close
+    only if they become equal after leaving out two letters at most of each. So
+    every close pair is found, and the work grows with the number of names.
+    Files with equal names are linked through the smallest of them.
     """
     known = files.where(F.col(key).isNotNull() & F.col("name").isNotNull())
     firsts = known.groupBy(key, "name").agg(F.min("fichnro").alias("a"))
     copies = known.join(firsts, [key, "name"]).select("a", F.col("fichnro").alias("b"))
     # A key with a single name has no other name to compare.
-    shared = firsts.groupBy(key).agg(F.count(F.lit(1)).alias("_names")).where("_names > 1").select(key)
-    names = firsts.join(shared, key, "left_semi")
-    once = _shortened(F.array("name"))
-    forms = names.withColumn("_once", once).select(
-        F.xxhash64(key).alias("_key"), "a", "name",
-        F.explode(F.array_union(F.array_union(F.array("name"), F.col("_once")), _shortened(F.col("_once")))).alias("_form"),
-    ).select("_key", F.xxhash64("_form").alias("_form"), F.struct("a", "name").alias("file"))
-    left, right = forms.toDF("_key", "_form", "x"), forms.toDF("_key", "_form", "y")
-    close = (
-        left.join(right, ["_key", "_form"])
+    shared = firsts.groupBy(key).agg(F.count(F.lit(1)).alias("_names")).where("_names > 1")
+    names = firsts.join(shared, key).select(
+        F.xxhash64(key).alias("_key"), "_names", F.struct("a", "name").alias("file")
+    )
+    few = names.where(F.col("_names") <= FEW_NAMES).select("_key", "file")
+    name = F.col("file.name")
+    once = _shortened(F.array(name))
+    many = names.where(F.col("_names") > FEW_NAMES).withColumn("_once", once).select(
+        F.explode(F.array_union(F.array_union(F.array(name), F.col("_once")), _shortened(F.col("_once")))).alias("_form"),
+        "_key", "file",
+    ).select(F.xxhash64("_key", "_form").alias("_key"), "file")
+    return copies.unionByName(_close_pairs(few)).unionByName(_close_pairs(many))
+
+
+def _close_pairs(files: DataFrame) -> DataFrame:
+    """Links between files under one ``_key`` with names up to two steps apart.
+
+    The planner takes exploded rows for as few as the names they come from and
+    would collect them for a broadcast; both sides are sorted instead.
+    """
+    left, right = files.toDF("_key", "x").hint("merge"), files.toDF("_key", "y")
+    return (
+        left.join(right, "_key")
         .where((F.col("x.a") < F.col("y.a")) & (F.levenshtein("x.name", "y.name", NAME_STEPS) >= 0))
         .select(F.col("x.a").alias("a"), F.col("y.a").alias("b"))
     )
-    return copies.unionByName(close)
 
 
 def duplicate_person_files(ficha: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from model import OTHER_ON_LEAVE, ON_EVERY_LINE, ON_NORMAL_LINES, Payroll, check
 from planilla import jobs
 from planilla import schemas as S
 from planilla.plans import declaration, filing, statements
-from planilla.plans.people import duplicate_person_files
+from planilla.plans.people import duplicate_person_files, similar_names
 from planilla.sources import inputs, sinks
 from planilla.streaming import alerts
 
@@ -348,6 +348,21 @@ def test_people_with_several_files(spark):
     assert duplicate_person_files(table.limit(0)).count() == 0
 
 
+def test_many_names_under_one_date_are_not_collected(spark, scratch):
+    # Made-up names that share a placeholder date of birth, more than are compared each with each.
+    names = ["".join("ABCDEFG"[(n * k + n // k) % 7] for k in (1, 2, 3, 5, 8, 13)) for n in range(500)]
+    spark.createDataFrame(
+        [("1900-01-01", name, n) for n, name in enumerate(names)], "birth string, name string, fichnro long",
+    ).write.parquet(f"{scratch}/files")
+    links = similar_names(spark.read.parquet(f"{scratch}/files"), "birth")
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2, plan
+    first = {name: n for n, name in reversed([*enumerate(names)])}
+    want = {(first[name], n) for n, name in enumerate(names)}
+    want |= {(a, b) for x, a in first.items() for y, b in first.items() if a < b and _steps(x, y) <= 2}
+    assert len(first) > 300 and {tuple(r) for r in links.collect()} == want
+
+
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_people_of_the_tables(spark, data_root, folder):
     import re
