@@ -1,19 +1,22 @@
 """Incremental slot totals and payslip arrival counts over arriving files.
 
 Fact files (pay items, accumulators) and payslip headers arrive as parquet
-files appended to folders. Structured Streaming reads them as file streams,
-joins the facts to the static payslip and rule tables, and keeps running
-aggregates in its state store; the checkpoint folder makes a restart resume
-without losing or double-counting files.
-
-Results are written in ``update`` mode through ``foreachBatch``: each
-micro-batch appends only the keys it changed to its own ``epoch=N`` folder,
-and readers take each key's value from its latest epoch. A micro-batch
-replayed after a failure recomputes the same values from the same state and
+files appended to folders. Structured Streaming reads them as file streams; the
+checkpoint folder makes a restart resume without losing or double-counting files.
+
+Each micro-batch appends its results to its own ``epoch=N`` folder:
+
+* Slot amounts: facts are joined to the static payslip and rule tables, and each
+  micro-batch writes the sums of its own facts. Readers add up a key's sums. No
+  state is kept for the hundreds of slot totals of every employee, so a
+  micro-batch costs what its own facts cost.
+* Arrival counts: running counts in the state store, in ``update`` mode. Readers
+  take each key's value from its latest epoch.
+
+A micro-batch replayed after a failure computes the same values from the same
 files, so a second copy in its epoch folder changes nothing that readers see.
-Facts of any age are accepted: there is no watermark, so state keeps every
-key (use the RocksDB state store provider on a cluster). Readers scan all
-epochs; a long-running stream would periodically fold old epochs into one.
+Facts of any age are accepted: there is no watermark. Readers scan all epochs; a
+long-running stream would periodically fold old epochs into one.
 """
 
 from __future__ import annotations
@@ -28,9 +31,13 @@ from planilla import schemas as S
 from planilla.functions import columns as C
 from planilla.operators import slots as SL
 from planilla.operators.lines import select_payslips
+from planilla.operators.partitions import dealt_by_size
 from planilla.operators.requests import decode_requests, layout_rules
 from planilla.sources.inputs import Inputs, conform
 
+# Written sums that one task adds up.
+SUMS_PER_TASK = 500_000
+
 SLOT_KEY = ("bpronro", "empleado", "confnrocol")
 ARRIVAL_KEY = ("pronro", "arrival_date")
 
@@ -78,20 +85,26 @@ def start_slot_amount_stream(
     payslips = select_payslips(inputs.cabliq, requests)
     rules = layout_rules(inputs.confrep, requests)
     rows = SL.slot_amount_rows(payslips, det, acu, rules)
-    totals = rows.groupBy(*SLOT_KEY).agg(F.abs(F.sum("valor")).cast(S.MONEY).alias("valor"))
+    write = _epoch_writer(out_path)
+
+    def write_sums(batch: DataFrame, epoch_id: int) -> None:
+        write(batch.groupBy(*SLOT_KEY).agg(F.sum("valor").cast(S.MONEY_SUM).alias("valor")), epoch_id)
+
     return (
-        totals.writeStream.outputMode("update")
+        rows.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_epoch_writer(out_path))
+        .foreachBatch(write_sums)
         .start()
     )
 
 
 def current_slot_amounts(spark: SparkSession, out_path: str) -> DataFrame:
     """The slot totals as of the latest processed micro-batch."""
-    return latest_by_key(spark, out_path, SLOT_KEY).select(
-        "bpronro", "empleado", "confnrocol", C.money(F.col("valor")).alias("valor")
-    )
+    sums = spark.read.parquet(out_path)
+    # One shuffle serves both steps: an epoch's sum counts once, however often it was written.
+    dealt = dealt_by_size(sums, sums, SUMS_PER_TASK, *SLOT_KEY)
+    once = dealt.groupBy(*SLOT_KEY, "epoch").agg(F.max("valor").alias("valor"))
+    return once.groupBy(*SLOT_KEY).agg(C.money(F.abs(F.sum("valor"))).alias("valor"))
 
 
 def start_payslip_arrival_stream(
