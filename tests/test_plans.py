@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from planilla import jobs
+from planilla.operators import slots
 from planilla.plans.declaration import build_report, declaration_lines
 from planilla.sources.inputs import read_inputs
 
@@ -67,3 +69,12 @@ def test_facts_without_a_rule_are_left_out_before_the_shuffle(no_broadcast, data
     plan = _plan(getattr(jobs, name)(no_broadcast, os.path.join(data_root, "sf0.001"))).splitlines()
     (semi,) = (i for i, line in enumerate(plan) if "LeftSemi" in line)
     assert any("hashpartitioning(cliqnro" in line for line in plan[semi - 3 : semi])
+
+
+def _tasks(df) -> int:
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_codes_are_dealt_over_tasks_by_the_number_of_payslips(spark, data_root, monkeypatch):
+    monkeypatch.setattr(slots, "PAYSLIPS_PER_TASK", 500)
+    assert _tasks(jobs.union_codes(spark, os.path.join(data_root, "sf0.01"))) > 8
