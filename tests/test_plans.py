@@ -78,3 +78,8 @@ def _tasks(df) -> int:
 def test_codes_are_dealt_over_tasks_by_the_number_of_payslips(spark, data_root, monkeypatch):
     monkeypatch.setattr(slots, "PAYSLIPS_PER_TASK", 500)
     assert _tasks(jobs.union_codes(spark, os.path.join(data_root, "sf0.01"))) > 8
+
+
+def test_wide_amounts_are_dealt_over_tasks_by_the_number_of_payslips(spark, data_root, monkeypatch):
+    monkeypatch.setattr(slots, "PAYSLIPS_PER_TASK", 500)
+    assert _tasks(jobs.widen_amounts(spark, os.path.join(data_root, "sf0.01"))) > 8
