@@ -241,15 +241,23 @@ def employee_slots(
 ) -> DataFrame:
     """Every batch employee's amount and code slot columns (or the given slots)."""
     amount_slots, code_slots = tuple(amount_slots), tuple(code_slots)
-    # Rules of other slots would only send facts into the shuffle that no column shows.
-    rules = layout_rules(inputs.confrep, requests).where(
-        F.col("confnrocol").isin(*amount_slots, *code_slots)
+    amount_rows, structure_rows, rules = _slot_rows(
+        inputs, requests, payslips, (*amount_slots, *code_slots)
     )
+    return SL.widen_slots(payslips, amount_rows, structure_rows, rules, amount_slots, code_slots)
+
+
+def _slot_rows(
+    inputs: Inputs, requests: DataFrame, payslips: DataFrame, slots: Iterable[int]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Amount rows, structure codes and layout rules of the given slots."""
+    # Rules of other slots would only send facts into the shuffle that no column shows.
+    rules = layout_rules(inputs.confrep, requests).where(F.col("confnrocol").isin(*slots))
     amount_rows = SL.slot_amount_rows(payslips, inputs.detliq, inputs.acu_liq, rules)
     structure_rows = SL.structure_codes_as_of(
         payslips, requests, rules, inputs.his_estructura, inputs.estr_cod, distinct=False
     )
-    return SL.widen_slots(payslips, amount_rows, structure_rows, rules, amount_slots, code_slots)
+    return amount_rows, structure_rows, rules
 
 
 def build_report(
@@ -264,25 +272,28 @@ def build_report(
     requests = selected_requests(inputs, batch_ids)
     payslips = L.select_payslips(inputs.cabliq, requests)
 
-    def checkpointed_slots() -> DataFrame:
-        # Read twice below (failure check and join): checkpointed once to the
-        # session's checkpoint folder, which also cuts the lineage of the fact path.
-        return employee_slots(inputs, requests, payslips).checkpoint(eager=True)
-
-    # The numbered lines and the slot rows are independent materialisations.
-    # Submitting them from two threads lets Spark run both jobs at once, so
-    # one job's tail stages overlap the other's.
+    # The numbered lines and the check of the pension-fund codes are independent.
+    # Submitting them from two threads lets Spark run their jobs at once, so one
+    # job's tail stages overlap the other's.
     with ThreadPoolExecutor(max_workers=2) as pool:
         planned = pool.submit(plan_declaration, inputs, batch_ids, options)
-        slotted = pool.submit(checkpointed_slots)
-        plan, slots = planned.result(), slotted.result()
-    bad_fund = fund_code_failures(slots)
+        checked = pool.submit(unreadable_fund_codes, inputs, requests, payslips)
+        plan, bad_fund = planned.result(), checked.result()
     numbered = withhold(plan.kept, bad_fund)
+    # Lines go to the tasks that widen their employee's slots, so the wide rows are
+    # neither stored nor shuffled. Lines without an employee have been dropped.
+    amount_rows, structure_rows, rules = _slot_rows(
+        inputs, requests, payslips, (*S.AMOUNT_SLOTS, *S.CODE_SLOTS)
+    )
+    amounts = SL.widen_amounts(payslips, amount_rows)
+    codes = SL.widen_chosen_codes(payslips, structure_rows, rules)
     header = valid_requests(plan.requests).select("bpronro", "titulo", "tipo_nomina").join(
         period_labels(plan.requests, options.pad_period), "bpronro"
     )
-    wide = numbered.join(F.broadcast(header), "bpronro").join(
-        slots, ["bpronro", "empleado"], "left"
+    employee = ["bpronro", "empleado"]
+    wide = (
+        numbered.join(F.broadcast(header), "bpronro")
+        .join(amounts, employee, "left").join(codes, employee, "left")
     )
     if options.join_fun_document:
         fun = I.attach_health_contract(inputs.tercero, inputs.ter_doc, True)

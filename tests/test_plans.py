@@ -83,3 +83,11 @@ def test_codes_are_dealt_over_tasks_by_the_number_of_payslips(spark, data_root,
 def test_wide_amounts_are_dealt_over_tasks_by_the_number_of_payslips(spark, data_root, monkeypatch):
     monkeypatch.setattr(slots, "PAYSLIPS_PER_TASK", 500)
     assert _tasks(jobs.widen_amounts(spark, os.path.join(data_root, "sf0.01"))) > 8
+
+
+def test_report_does_not_shuffle_wide_rows(no_broadcast, data_root, monkeypatch):
+    monkeypatch.setattr(slots, "PAYSLIPS_PER_TASK", 50)
+    report = build_report(read_inputs(no_broadcast, os.path.join(data_root, "sf0.001")))
+    text = no_broadcast._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "formatted")
+    shuffles = [part for part in text.split("\n\n") if ") Exchange" in part.strip().split("\n")[0]]
+    assert shuffles and not [part for part in shuffles if "amount_10#" in part]
