@@ -80,6 +80,15 @@ def test_codes_are_dealt_over_tasks_by_the_number_of_payslips(spark, data_root,
     assert _tasks(jobs.union_codes(spark, os.path.join(data_root, "sf0.01"))) > 8
 
 
+@pytest.mark.parametrize("name", ["union_codes", "max_slot_codes"])
+def test_codes_meet_no_shuffle_that_ignores_the_number_of_payslips(no_broadcast, data_root, name):
+    plan = _plan(getattr(jobs, name)(no_broadcast, os.path.join(data_root, "sf0.01")))
+    assert "hashpartitioning(empleado" in plan
+    assert "hashpartitioning(bpronro#" not in "".join(
+        line for line in plan.splitlines() if "empleado" in line
+    )
+
+
 def test_wide_amounts_are_dealt_over_tasks_by_the_number_of_payslips(spark, data_root, monkeypatch):
     monkeypatch.setattr(slots, "PAYSLIPS_PER_TASK", 500)
     assert _tasks(jobs.widen_amounts(spark, os.path.join(data_root, "sf0.01"))) > 8
