@@ -89,6 +89,12 @@ def test_codes_meet_no_shuffle_that_ignores_the_number_of_payslips(no_broadcast,
     )
 
 
+@pytest.mark.parametrize("name", ["map_concepts", "map_accumulators", "restrict_facts"])
+def test_facts_are_joined_by_tasks_that_follow_the_payslips(spark, data_root, monkeypatch, name):
+    monkeypatch.setattr(slots, "JOINED_PER_TASK", 500, raising=False)
+    assert _tasks(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01"))) > 8
+
+
 def test_wide_amounts_are_dealt_over_tasks_by_the_number_of_payslips(spark, data_root, monkeypatch):
     monkeypatch.setattr(slots, "PAYSLIPS_PER_TASK", 500)
     assert _tasks(jobs.widen_amounts(spark, os.path.join(data_root, "sf0.01"))) > 8
