@@ -34,6 +34,7 @@ from planilla.operators.layout import (
     pension_fund_code_error,
 )
 from planilla.operators.numbering import ensure_checkpoint_dir, number_lines
+from planilla.operators.partitions import TASK, BatchTasks
 from planilla.operators.requests import (
     decode_requests,
     layout_rules,
@@ -268,6 +269,9 @@ def build_report(
     ``batch_ids=None`` means every request; an unknown id gives no rows. A
     batch whose pension-fund code would have to be read from a non-numeric
     code fails as a whole, like one with a malformed national id.
+
+    The rows of a batch lie together in as few tasks as can hold them, so they
+    can be written by batch where they are.
     """
     requests = selected_requests(inputs, batch_ids)
     payslips = L.select_payslips(inputs.cabliq, requests)
@@ -285,14 +289,15 @@ def build_report(
     amount_rows, structure_rows, rules = _slot_rows(
         inputs, requests, payslips, (*S.AMOUNT_SLOTS, *S.CODE_SLOTS)
     )
-    amounts = SL.widen_amounts(payslips, amount_rows)
-    codes = SL.widen_chosen_codes(payslips, structure_rows, rules)
+    tasks = BatchTasks.of(payslips, SL.PAYSLIPS_PER_TASK)
+    amounts = SL.widen_amounts(payslips, amount_rows, tasks=tasks)
+    codes = SL.widen_chosen_codes(payslips, structure_rows, rules, tasks=tasks)
     header = valid_requests(plan.requests).select("bpronro", "titulo", "tipo_nomina").join(
         period_labels(plan.requests, options.pad_period), "bpronro"
     )
-    employee = ["bpronro", "empleado"]
+    employee = [TASK, "bpronro", "empleado"]
     wide = (
-        numbered.join(F.broadcast(header), "bpronro")
+        tasks.deal(numbered).join(F.broadcast(header), "bpronro")
         .join(amounts, employee, "left").join(codes, employee, "left")
     )
     if options.join_fun_document:

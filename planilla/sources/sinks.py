@@ -12,7 +12,7 @@
 
 Table rows are range-partitioned on (batch, line number) and sorted before
 writing, so a large batch is written by many tasks and every file holds its
-rows in reading order.
+rows in reading order. Rows that already lie together by batch are only sorted.
 """
 
 from __future__ import annotations
@@ -28,18 +28,22 @@ from pyspark.sql.types import StructType
 BATCH = "bpronro"
 
 
-def _ordered(rows: DataFrame) -> DataFrame:
+def _ordered(rows: DataFrame, by_batch: bool) -> DataFrame:
     keys = [BATCH] + (["num_linea"] if "num_linea" in rows.columns else [])
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return (rows if by_batch else rows.repartitionByRange(*keys)).sortWithinPartitions(*keys)
 
 
-def write_report(rows: DataFrame, path: str, mode: str = "append") -> None:
+def write_report(
+    rows: DataFrame, path: str, mode: str = "append", by_batch: bool = False
+) -> None:
     """Write declaration rows into ``path``, one partition folder per batch.
 
     ``mode='append'`` adds the rows; ``mode='overwrite'`` replaces only the
-    partitions of the batches present in ``rows``.
+    partitions of the batches present in ``rows``. ``by_batch`` says that the rows
+    of a batch already lie together in few tasks, as a built declaration's do;
+    they are then written from there.
     """
-    writer = _ordered(rows).write.partitionBy(BATCH)
+    writer = _ordered(rows, by_batch).write.partitionBy(BATCH)
     if mode == "append":
         writer.mode("append").parquet(path)
     elif mode == "overwrite":

@@ -106,3 +106,11 @@ def test_report_does_not_shuffle_wide_rows(no_broadcast, data_root, monkeypatch)
     text = no_broadcast._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "formatted")
     shuffles = [part for part in text.split("\n\n") if ") Exchange" in part.strip().split("\n")[0]]
     assert shuffles and not [part for part in shuffles if "amount_10#" in part]
+
+
+def test_rows_of_a_batch_lie_in_few_tasks(spark, data_root, monkeypatch):
+    monkeypatch.setattr(slots, "PAYSLIPS_PER_TASK", 500)
+    report = build_report(read_inputs(spark, os.path.join(data_root, "sf0.01")))
+    places = report.select(F.spark_partition_id().alias("task"), "bpronro").distinct().collect()
+    tasks, batches = ({r[c] for r in places} for c in ("task", "bpronro"))
+    assert len(tasks) > 8 and len(places) < len(tasks) + len(batches)
