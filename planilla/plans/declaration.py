@@ -295,17 +295,18 @@ def build_report(
     header = valid_requests(plan.requests).select("bpronro", "titulo", "tipo_nomina").join(
         period_labels(plan.requests, options.pad_period), "bpronro"
     )
+    if options.join_fun_document:
+        # People meet the narrow lines; wide rows would have to be shuffled to them.
+        fun = I.attach_health_contract(inputs.tercero, inputs.ter_doc, True)
+        numbered = numbered.join(fun.withColumnRenamed("ternro", "empleado"), "empleado", "left")
+    else:
+        # Without the correction every line prints '0' as its contract number.
+        numbered = numbered.withColumn("NumFun", F.lit("0"))
     employee = [TASK, "bpronro", "empleado"]
     wide = (
         tasks.deal(numbered).join(F.broadcast(header), "bpronro")
         .join(amounts, employee, "left").join(codes, employee, "left")
     )
-    if options.join_fun_document:
-        fun = I.attach_health_contract(inputs.tercero, inputs.ter_doc, True)
-        wide = wide.join(fun.withColumnRenamed("ternro", "empleado"), "empleado", "left")
-    else:
-        # Without the correction every line prints '0' as its contract number.
-        wide = wide.withColumn("NumFun", F.lit("0"))
     return wide.select(*layout_columns(options))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from planilla import jobs
 from planilla.operators import slots
-from planilla.plans.declaration import build_report, declaration_lines
+from planilla.plans.declaration import build_corrected_report, build_report, declaration_lines
 from planilla.sources.inputs import read_inputs
 
 
@@ -108,6 +108,13 @@ def test_report_does_not_shuffle_wide_rows(no_broadcast, data_root, monkeypatch)
     assert shuffles and not [part for part in shuffles if "amount_10#" in part]
 
 
+def test_corrected_report_does_not_shuffle_wide_rows(no_broadcast, data_root):
+    report = build_corrected_report(read_inputs(no_broadcast, os.path.join(data_root, "sf0.001")))
+    text = no_broadcast._jvm.PythonSQLUtils.explainString(report._jdf.queryExecution(), "formatted")
+    shuffles = [part for part in text.split("\n\n") if ") Exchange" in part.strip().split("\n")[0]]
+    assert shuffles and not [part for part in shuffles if "amount_10#" in part or "RentTotImp#" in part]
+
+
 def test_rows_of_a_batch_lie_in_few_tasks(spark, data_root, monkeypatch):
     monkeypatch.setattr(slots, "PAYSLIPS_PER_TASK", 500)
     report = build_report(read_inputs(spark, os.path.join(data_root, "sf0.01")))
