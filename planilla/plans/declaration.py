@@ -239,13 +239,17 @@ def employee_slots(
     payslips: DataFrame,
     amount_slots: Iterable[int] = S.AMOUNT_SLOTS,
     code_slots: Iterable[int] = S.CODE_SLOTS,
+    tasks: BatchTasks | None = None,
 ) -> DataFrame:
-    """Every batch employee's amount and code slot columns (or the given slots)."""
+    """Every batch employee's amount and code slot columns (or the given slots).
+
+    With ``tasks`` the rows lie in those and name theirs.
+    """
     amount_slots, code_slots = tuple(amount_slots), tuple(code_slots)
     amount_rows, structure_rows, rules = _slot_rows(
         inputs, requests, payslips, (*amount_slots, *code_slots)
     )
-    return SL.widen_slots(payslips, amount_rows, structure_rows, rules, amount_slots, code_slots)
+    return SL.widen_slots(payslips, amount_rows, structure_rows, rules, amount_slots, code_slots, tasks)
 
 
 def _slot_rows(
@@ -289,7 +293,7 @@ def build_report(
     amount_rows, structure_rows, rules = _slot_rows(
         inputs, requests, payslips, (*S.AMOUNT_SLOTS, *S.CODE_SLOTS)
     )
-    tasks = BatchTasks.of(payslips, SL.PAYSLIPS_PER_TASK)
+    tasks = SL.employee_tasks(payslips)
     amounts = SL.widen_amounts(payslips, amount_rows, tasks=tasks)
     codes = SL.widen_chosen_codes(payslips, structure_rows, rules, tasks=tasks)
     header = valid_requests(plan.requests).select("bpronro", "titulo", "tipo_nomina").join(

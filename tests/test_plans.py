@@ -8,6 +8,7 @@ row may pass through Python, and scans must read only the columns they need.
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,16 @@ def test_rows_of_a_batch_lie_in_few_tasks(spark, data_root, monkeypatch):
     places = report.select(F.spark_partition_id().alias("task"), "bpronro").distinct().collect()
     tasks, batches = ({r[c] for r in places} for c in ("task", "bpronro"))
     assert len(tasks) > 8 and len(places) < len(tasks) + len(batches)
+
+
+def _shuffles(df) -> list[str]:
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [part for part in text.split("\n\n") if ") Exchange" in part.strip().split("\n")[0]]
+
+
+@pytest.mark.parametrize("name", [
+    "leave_line_amounts", "unemployment_insurance", "pension_fund_totals",
+])
+def test_slot_columns_are_not_shuffled_to_their_lines(no_broadcast, data_root, name):
+    shuffles = _shuffles(getattr(jobs, name)(no_broadcast, os.path.join(data_root, "sf0.001")))
+    assert shuffles and not [part for part in shuffles if re.search(r"(amount|code)_\d+#", part)]
