@@ -18,7 +18,9 @@ from planilla import schemas as S
 from planilla.functions import columns as C
 from planilla.operators import layout as LY
 from planilla.operators import lines as L
+from planilla.operators import slots as SL
 from planilla.operators.numbering import ensure_checkpoint_dir
+from planilla.operators.partitions import TASK
 from planilla.plans import declaration as D
 from planilla.sources.inputs import Inputs
 
@@ -110,21 +112,22 @@ def reconciliation(inputs: Inputs) -> DataFrame:
 
     Lines are counted per employee and movement before they meet the slot
     columns, so an employee's amounts are joined once, however many lines show
-    them.
+    them. They are counted in the tasks that build those columns, so the wide
+    rows are neither stored nor shuffled.
     """
-    ensure_checkpoint_dir(inputs.cabliq.sparkSession)
     requests = D.selected_requests(inputs)
     payslips = L.select_payslips(inputs.cabliq, requests)
-    slots = D.employee_slots(inputs, requests, payslips, code_slots=(11, 26)).checkpoint()  # read twice
+    tasks = SL.employee_tasks(payslips)
+    slots = D.employee_slots(inputs, requests, payslips, code_slots=(11, 26), tasks=tasks)
+    employee = [TASK, "bpronro", "empleado"]
     lines = (
-        D.declared_lines(inputs).groupBy("bpronro", "ternro", "CodmovPer")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("bpronro", F.col("ternro").alias("empleado"))
-        .agg(F.collect_list(F.struct("CodmovPer", "n")).alias("_lines"))
+        tasks.deal(D.declared_lines(inputs).withColumnRenamed("ternro", "empleado"))
+        .groupBy(*employee, "CodmovPer").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*employee).agg(F.collect_list(F.struct("CodmovPer", "n")).alias("_lines"))
     )
     rows = (
-        D.withhold(slots, D.fund_code_failures(slots))
-        .join(lines, ["bpronro", "empleado"], "left")
+        D.withhold(slots, D.unreadable_fund_codes(inputs, requests, payslips))
+        .join(lines, employee, "left")
         .select("*", F.posexplode_outer("_lines").alias("_place", "_line"))
         .withColumn("orden", F.col("_line.CodmovPer"))
     )
@@ -204,15 +207,17 @@ def rectification_changes(inputs: Inputs, filing_days: int = FILING_DAYS) -> Dat
         F.col("_until").isNull() | (F.col("cliqfec") <= F.col("_until"))
     ).select("bpronro", "cliqnro", "pronro", "empleado")
 
-    slots = D.employee_slots(inputs, sides, payslips, code_slots=(11, 26)).checkpoint()  # read twice
-    failed = D.fund_code_failures(slots).unionByName(
+    tasks = SL.employee_tasks(payslips)
+    slots = D.employee_slots(inputs, sides, payslips, code_slots=(11, 26), tasks=tasks)
+    failed = D.unreadable_fund_codes(inputs, sides, payslips).unionByName(
         D.undeclarable_ids(payslips, inputs.proceso, inputs.tercero, inputs.ter_doc)
     )
+    employee = [TASK, "bpronro", "empleado"]
     lines = (
-        D.withhold(D.identified_lines(inputs, payslips), failed)
-        .groupBy("bpronro", "empleado", "orden", "fechadesde", "fechahasta")
+        tasks.deal(D.withhold(D.identified_lines(inputs, payslips), failed))
+        .groupBy(*employee, "orden", "fechadesde", "fechahasta")
         .agg(F.count(F.lit(1)).alias("lines"))
-        .join(slots, ["bpronro", "empleado"], "left")
+        .join(slots, employee, "left")
     )
     items = {"lines": F.col("lines"), "CodAFP": LY.pension_fund_code_value()} | LY.amount_columns()
     line = ("pair", "ternro", "CodmovPer", "fechadesde", "fechahasta")

@@ -130,7 +130,7 @@ def _shuffles(df) -> list[str]:
 
 
 @pytest.mark.parametrize("name", [
-    "leave_line_amounts", "unemployment_insurance", "pension_fund_totals",
+    "leave_line_amounts", "unemployment_insurance", "pension_fund_totals", "declaration_reconciliation",
 ])
 def test_slot_columns_are_not_shuffled_to_their_lines(no_broadcast, data_root, name):
     shuffles = _shuffles(getattr(jobs, name)(no_broadcast, os.path.join(data_root, "sf0.001")))
