@@ -16,6 +16,7 @@ from planilla import schemas as S
 from planilla.operators import layout as LY
 from planilla.operators import lines as L
 from planilla.operators import slots as SL
+from planilla.operators.partitions import TASK, dealt_by_size
 from planilla.operators.requests import layout_rules
 from planilla.plans import declaration as D
 from planilla.plans.timeline import calendar_range, month_starts
@@ -87,12 +88,15 @@ def contribution_totals(inputs: Inputs) -> DataFrame:
     and for each subtotal over one, two or all three of them, where NULL stands
     for all. ``employees`` counts distinct people.
 
-    Entries are first added up per person, so each of the eight groupings meets
-    one row per person, institution and month.
+    All entries of a person lie in one task, which adds them up for each of the
+    eight groupings. The groups then count their people without a shuffle of
+    everybody's rows, and no task grows with the payroll.
     """
     requests = D.sound_requests(inputs)
     payslips = latest_payslips(inputs.cabliq, requests)
     slots = [s for several in OWED_SLOTS.values() for s in several]
+    declared = L.select_payslips(inputs.cabliq, requests)
+    tasks = SL.employee_tasks(declared)
     amounts = SL.widen_amounts(
         payslips,
         SL.slot_amount_rows(
@@ -100,9 +104,10 @@ def contribution_totals(inputs: Inputs) -> DataFrame:
             layout_rules(inputs.confrep, requests).where(F.col("confnrocol").isin(*slots)),
         ),
         slots,
+        tasks,
     )
     # An employee's fund is that of the whole batch, also where a later batch takes over some payslips.
-    funds = D.employee_slots(inputs, requests, L.select_payslips(inputs.cabliq, requests), (26,), (26, 75, 96))
+    funds = D.employee_slots(inputs, requests, declared, (26,), (26, 75, 96), tasks)
     institution = {
         "pension": plain_number(LY.pension_fund_code_value()),
         "health": F.coalesce(LY.Cd(75), F.lit("0")),
@@ -114,18 +119,29 @@ def contribution_totals(inputs: Inputs) -> DataFrame:
     }
     header = requests.select("bpronro", "empresa", F.trunc(F.to_date("fecha_hasta"), "month").alias("month"))
     entries = (
-        amounts.join(funds, ["bpronro", "empleado"]).join(F.broadcast(header), "bpronro")
+        amounts.join(funds, [TASK, "bpronro", "empleado"]).join(F.broadcast(header), "bpronro")
         .select("empresa", "month", "empleado", F.explode(F.array(*[
             F.struct(F.lit(k).alias("kind"), institution[k].alias("institution"), owed[k].cast(S.MONEY_SUM).alias("amount"))
             for k in OWED_SLOTS
         ])).alias("e"))
         .select("empresa", "month", "empleado", "e.*")
-        .groupBy("kind", "empresa", "institution", "month", "empleado").agg(F.sum("amount").alias("amount"))
     )
     over = ("empresa", "institution", "month")
-    groupings = [["kind", *some] for n in range(4) for some in itertools.combinations(over, n)]
-    return entries.groupingSets(groupings, "kind", *over).agg(
-        F.countDistinct("empleado").alias("employees"), F.sum("amount").cast(S.MONEY_SUM).alias("amount")
+    groupings = [some for n in range(4) for some in itertools.combinations(over, n)]
+    shown = F.array(*[
+        # The grouping's number tells a subtotal's NULL from a missing company.
+        F.struct(F.lit(i).alias("grouping"), *[F.when(F.lit(c in some), F.col(c)).alias(c) for c in over])
+        for i, some in enumerate(groupings)
+    ])
+    group = ["kind", "grouping", *over]
+    return (
+        dealt_by_size(entries, payslips, SL.PAYSLIPS_PER_TASK, "empleado")
+        .select("kind", "empleado", "amount", F.explode(shown).alias("g"))
+        .select("kind", "g.*", "empleado", "amount")
+        .groupBy(*group, "empleado").agg(F.sum("amount").alias("amount"))
+        .groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("employees"), F.sum("amount").cast(S.MONEY_SUM).alias("amount"))
+        .drop("grouping")
     )
 
 

@@ -131,7 +131,14 @@ def _shuffles(df) -> list[str]:
 
 @pytest.mark.parametrize("name", [
     "leave_line_amounts", "unemployment_insurance", "pension_fund_totals", "declaration_reconciliation",
+    "contribution_totals",
 ])
 def test_slot_columns_are_not_shuffled_to_their_lines(no_broadcast, data_root, name):
     shuffles = _shuffles(getattr(jobs, name)(no_broadcast, os.path.join(data_root, "sf0.001")))
     assert shuffles and not [part for part in shuffles if re.search(r"(amount|code)_\d+#", part)]
+
+
+def test_people_are_counted_for_all_subtotals_in_tasks_that_follow_the_payslips(no_broadcast, data_root):
+    shuffles = _shuffles(jobs.contribution_totals(no_broadcast, os.path.join(data_root, "sf0.001")))
+    per_person = [part for part in shuffles if "institution#" in part and "empleado#" in part]
+    assert per_person and all("REPARTITION_BY_NUM" in part for part in per_person)
