@@ -142,3 +142,9 @@ def test_people_are_counted_for_all_subtotals_in_tasks_that_follow_the_payslips(
     shuffles = _shuffles(jobs.contribution_totals(no_broadcast, os.path.join(data_root, "sf0.001")))
     per_person = [part for part in shuffles if "institution#" in part and "empleado#" in part]
     assert per_person and all("REPARTITION_BY_NUM" in part for part in per_person)
+
+
+def test_repeated_lines_are_sought_in_tasks_that_follow_the_payslips(no_broadcast, data_root):
+    shuffles = _shuffles(jobs.declaration_prefiling_check(no_broadcast, os.path.join(data_root, "sf0.001")))
+    lines = [part for part in shuffles if "DV#" in part]
+    assert lines and all("REPARTITION_BY_NUM" in part for part in lines)
